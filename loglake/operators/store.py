@@ -128,16 +128,24 @@ def month_filter(months: list[tuple[int | None, int | None]]) -> Column:
 # ---------------------------------------------------------------- writing
 
 
-def layout_for_write(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition on (year, month, Time, Item) and sort within partitions.
+def range_by_key(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition on (Time, Item).
 
-    A hot month is split over several tasks (range boundaries fall inside it), and
-    every written file is sorted by Time and Item.
+    Each task holds a contiguous stretch of time, so it writes few month folders,
+    and a hot month is split over several tasks.  The partitioning also satisfies a
+    window or grouping on (Time, Item), so a merge before the write adds no shuffle.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, "year", "month", "Time", "Item").sortWithinPartitions(
-        "year", "month", "Time", "Item"
-    )
+    return df.repartitionByRange(n, "Time", "Item")
+
+
+def sort_for_write(df: DataFrame) -> DataFrame:
+    """Local sort so that every written file is ordered by Time and Item within its month."""
+    return df.sortWithinPartitions("year", "month", "Time", "Item")
+
+
+def layout_for_write(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    return sort_for_write(range_by_key(df, partitions))
 
 
 def write_partitioned(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
@@ -231,9 +239,7 @@ def compact(spark: SparkSession, store: str, target_bytes: int = 128 * 1024 * 10
         total_files = sum(max(1, -(-s // target_bytes)) for s in sizes.values())
         rows = read_store(spark, store)
         # Range partitioning gives each month about as many tasks (files) as its size calls for.
-        laid = rows.repartitionByRange(max(1, total_files), "year", "month", "Time", "Item").sortWithinPartitions(
-            "year", "month", "Time", "Item"
-        )
+        laid = layout_for_write(rows, max(1, total_files))
         attempt = new_attempt(store, stamp)
         stage(spark, laid, store, stamp, attempt)
     return commit(spark, store, stamp, attempt)

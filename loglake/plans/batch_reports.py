@@ -137,7 +137,7 @@ BATCH_VALUE_CONFLICTS_SQL = """
 WITH b AS (SELECT DISTINCT ON (arrival) strptime(Time, '%Y/%m/%d %H:%M:%S') AS Time, Item, Value, arrival FROM batch_readings)
 SELECT Time, Item, count(DISTINCT arrival) AS versions,
        list_sort(list_distinct(list(Value) FILTER (WHERE Value IS NOT NULL))) AS "values",
-       bool_or(Value IS NULL) AS has_null, arg_min(Value, arrival) AS first_value
+       bool_or(Value IS NULL) AS has_null, list(Value ORDER BY arrival)[1] AS first_value
 FROM b GROUP BY Time, Item
 HAVING count(DISTINCT Value) + CAST(bool_or(Value IS NULL) AS INTEGER) > 1
 """

@@ -112,9 +112,8 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, run_at:
     existing = st.read_store(spark, store)
     if st.has_data(spark, store):
         existing = existing.where(st.month_filter(months))
-    versions = tag_versions(existing, saved)
-    laid = st.layout_for_write(versions)
-    merged = newest_wins(laid).select(*STORE_COLUMNS)
+    versions = st.range_by_key(tag_versions(existing, saved))
+    merged = st.sort_for_write(newest_wins(versions).select(*STORE_COLUMNS))
     st.stage(spark, merged, store, run_at, attempt)
     return st.commit(spark, store, run_at, attempt)
 

@@ -62,7 +62,7 @@ def all_versions_newest(store: DataFrame, batch: DataFrame) -> DataFrame:
     """Every store row and every raw batch row as versions; greatest stamp, then batch, then lowest arrival."""
     raw = with_partitions(parse_times(batch)).select(*STORE_COLUMNS, "arrival")
     old = store.select(*STORE_COLUMNS).withColumn("arrival", F.lit(None).cast("long")).withColumn("is_new", F.lit(0))
-    versions = with_partitions(old.unionByName(raw.withColumn("is_new", F.lit(1))))
+    versions = old.unionByName(raw.withColumn("is_new", F.lit(1)))
     return newest_wins(versions, [F.col("arrival").asc_nulls_last()]).select(*STORE_COLUMNS)
 
 
@@ -72,12 +72,12 @@ def latest_version_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_VERSION_PER_KEY_SQL = """
-SELECT Time, Item, Value, source_file, created_at, CAST(year(Time) AS INTEGER) AS year,
-       CAST(month(Time) AS INTEGER) AS month FROM (
+SELECT Time, Item, Value, source_file, created_at, year, month FROM (
   SELECT *, row_number() OVER (PARTITION BY Time, Item ORDER BY created_at DESC, is_new DESC, arrival ASC NULLS LAST) AS rn
-  FROM (SELECT Time, Item, Value, source_file, created_at, NULL::BIGINT AS arrival, 0 AS is_new FROM store_readings
+  FROM (SELECT Time, Item, Value, source_file, created_at, year, month, NULL::BIGINT AS arrival, 0 AS is_new FROM store_readings
         UNION ALL
-        SELECT strptime(Time, '%Y/%m/%d %H:%M:%S'), Item, Value, source_file, created_at, arrival, 1 FROM batch_readings))
+        SELECT t, Item, Value, source_file, created_at, CAST(year(t) AS INTEGER), CAST(month(t) AS INTEGER), arrival, 1
+        FROM (SELECT *, strptime(Time, '%Y/%m/%d %H:%M:%S') AS t FROM batch_readings)))
 WHERE rn = 1
 """
 
