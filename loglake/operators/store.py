@@ -183,6 +183,11 @@ def stage(spark: SparkSession, merged: DataFrame, store: str, run_at: str, attem
     _write_text(spark, f"{run_folder(store, run_at)}/{READY}", attempt)
 
 
+def staged_months(spark: SparkSession, attempt: str) -> list[str]:
+    """Month folders ('year=Y/month=M') staged in an attempt and not yet swapped in."""
+    return _partition_dirs(spark, f"{attempt}/new")
+
+
 def swap_month(spark: SparkSession, store: str, attempt: str, part: str) -> None:
     """Move one staged month into place; the old folder moves aside.  Idempotent."""
     src = f"{attempt}/new/{part}"

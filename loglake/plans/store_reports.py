@@ -501,3 +501,250 @@ UNION ALL
 SELECT 'bad_stamp', Time, Item, created_at FROM s
  WHERE created_at IS NOT NULL AND NOT regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
 """
+
+
+# ------------------------------------------------------------------ sigma_clip_outliers
+
+
+def sigma_clip(store: DataFrame, k: float = 3.0) -> DataFrame:
+    """Iterative k-sigma clipping per channel until a pass removes nothing.
+
+    The kept set of a channel is always an interval of its values, so the state
+    is one small row per channel (bounds and statistics).  Each pass is one
+    distributed aggregation over the persisted numeric values joined with the
+    active channels' bounds; only the number of still-active channels returns to
+    the driver.  Channels that converged drop out of later passes.
+    """
+    from pyspark import StorageLevel
+
+    x = number_value("Value")
+    vals = store.select("Item", x.alias("x")).where(F.col("x").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = vals.groupBy("Item").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"), F.stddev_pop("x").alias("s")
+    )
+    state = stats.select(
+        "Item",
+        F.col("n").alias("n_total"),
+        "n",
+        "m",
+        "s",
+        F.lit(1).alias("iterations"),
+        F.lit(False).alias("done"),
+        F.lit(None).cast("double").alias("lo"),
+        F.lit(None).cast("double").alias("hi"),
+    ).checkpoint()
+    while not state.where(~F.col("done")).isEmpty():
+        active = state.where(~F.col("done"))
+        bounds = active.select(
+            "Item",
+            F.greatest("lo", F.col("m") - k * F.col("s")).alias("lo2"),
+            F.least("hi", F.col("m") + k * F.col("s")).alias("hi2"),
+        )
+        kept = vals.join(bounds, "Item").where((F.col("x") >= F.col("lo2")) & (F.col("x") <= F.col("hi2")))
+        nxt = kept.groupBy("Item").agg(
+            F.count(F.lit(1)).alias("n2"), F.avg("x").alias("m2"), F.stddev_pop("x").alias("s2")
+        )
+        upd = active.join(bounds, "Item").join(nxt, "Item", "left")
+        same = F.coalesce(F.col("n2"), F.lit(0)) == F.col("n")
+        upd = upd.select(
+            "Item",
+            "n_total",
+            F.when(same, F.col("n")).otherwise(F.col("n2")).alias("n"),
+            F.when(same, F.col("m")).otherwise(F.col("m2")).alias("m"),
+            F.when(same, F.col("s")).otherwise(F.col("s2")).alias("s"),
+            F.when(same, F.col("iterations")).otherwise(F.col("iterations") + 1).alias("iterations"),
+            same.alias("done"),
+            F.col("lo2").alias("lo"),
+            F.col("hi2").alias("hi"),
+        )
+        state = state.where(F.col("done")).unionByName(upd).checkpoint()
+    vals.unpersist()
+    return state.select(
+        "Item",
+        "n_total",
+        F.col("n").alias("n_kept"),
+        (F.col("n_total") - F.col("n")).alias("n_removed"),
+        F.col("iterations").cast("int").alias("iterations"),
+        F.col("m").alias("mean_value"),
+        F.col("s").alias("sd_value"),
+    )
+
+
+def sigma_clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, three-sigma clipping repeated until no value is removed, with the clean statistics."""
+    return sigma_clip(_store(spark, data_dir))
+
+
+# ------------------------------------------------------------------ models fitted per channel
+
+
+def anomaly_scores(store: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+    """Robust z-score of every numeric reading against its channel's median and MAD.
+
+    The model per channel is (median, MAD) from approximate percentiles (partial
+    aggregation, so a hot channel is no problem); readings are scored by a join
+    with that one-row-per-channel model.  ``score`` is |x - median| / (1.4826 * MAD);
+    a channel with MAD 0 scores 0 at its median and null elsewhere.
+    """
+    x = number_value("Value")
+    vals = store.select("Time", "Item", "Value", x.alias("x")).where(F.col("x").isNotNull())
+    med = vals.groupBy("Item").agg(F.percentile_approx("x", 0.5, accuracy).alias("median"))
+    dev = vals.join(med, "Item").withColumn("d", F.abs(F.col("x") - F.col("median")))
+    mad = dev.groupBy("Item").agg(F.percentile_approx("d", 0.5, accuracy).alias("mad"))
+    scale = F.col("mad") * F.lit(1.4826)
+    scored = dev.join(mad, "Item").withColumn(
+        "score", F.when(scale > 0, F.col("d") / scale).when(F.col("d") == 0, F.lit(0.0))
+    )
+    return scored.select(
+        "Time", "Item", "Value", F.col("x").alias("value"), "median", "mad", "score",
+        F.coalesce(F.col("score") > threshold, F.col("d") > 0).alias("is_anomaly"),
+    )
+
+
+def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric reading's anomaly score against a robust model of its channel's history."""
+    return anomaly_scores(_store(spark, data_dir))
+
+
+def hourly_forecast(store: DataFrame, history_days: int = 28) -> DataFrame:
+    """Next-day hourly mean per numeric channel from an hour-of-day profile.
+
+    Per channel, the last ``history_days`` days before its latest reading are
+    reduced to hourly means; the forecast for each hour of the following day is
+    the mean of that hour of day over the history (seasonal average), falling back
+    to the channel's mean over the history for hours never seen.
+    """
+    x = number_value("Value")
+    vals = store.where(F.col("Time").isNotNull()).select("Item", "Time", x.alias("x")).where(F.col("x").isNotNull())
+    last = vals.groupBy("Item").agg(F.max("Time").alias("last_time"))
+    recent = vals.join(last, "Item").where(
+        F.col("Time") > F.col("last_time") - F.expr(f"INTERVAL {history_days} DAYS")
+    )
+    hourly_means = recent.groupBy("Item", F.date_trunc("hour", "Time").alias("h")).agg(F.avg("x").alias("hm"))
+    profile = hourly_means.groupBy("Item", F.hour("h").alias("hod")).agg(
+        F.avg("hm").alias("profile"), F.count(F.lit(1)).alias("days_seen")
+    )
+    overall = hourly_means.groupBy("Item").agg(F.avg("hm").alias("level"), F.count(F.lit(1)).alias("n_hours"))
+    next_day = last.select(
+        "Item",
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"),
+        F.date_add(F.to_date("last_time"), 1).alias("day"),
+    )
+    out = next_day.join(profile, ["Item", "hod"], "left").join(overall, "Item")
+    return out.select(
+        "Item",
+        (F.col("day").cast("timestamp_ntz") + F.make_interval(hours=F.col("hod"))).alias("hour"),
+        F.coalesce("profile", "level").alias("forecast"),
+        F.coalesce("days_seen", F.lit(0)).alias("days_seen"),
+        "n_hours",
+    )
+
+
+def value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each numeric channel's hourly mean for the day after its latest reading."""
+    return hourly_forecast(_store(spark, data_dir))
+
+
+def profile_clusters(store: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """Channels grouped by the shape of their daily profile with k-means.
+
+    A channel's profile is its mean numeric value per hour of day, standardised
+    across the 24 hours (hours without data take the channel mean), so channels
+    with the same daily shape cluster together whatever their unit or level.
+    The clustering runs in Spark ML on one row per channel.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    x = number_value("Value")
+    vals = store.where(F.col("Time").isNotNull()).select("Item", F.hour("Time").alias("hod"), x.alias("x"))
+    by_hour = vals.where(F.col("x").isNotNull()).groupBy("Item", "hod").agg(F.avg("x").alias("hm"))
+    per_item = by_hour.groupBy("Item").agg(
+        F.map_from_entries(F.collect_list(F.struct("hod", "hm"))).alias("hm"),
+        F.avg("hm").alias("mu"),
+        F.stddev_pop("hm").alias("sd"),
+        F.count(F.lit(1)).alias("hours_seen"),
+    )
+    vec = F.transform(
+        F.sequence(F.lit(0), F.lit(23)),
+        lambda h: F.when(
+            F.col("sd") > 0, (F.coalesce(F.element_at(F.col("hm"), h), F.col("mu")) - F.col("mu")) / F.col("sd")
+        ).otherwise(F.lit(0.0)),
+    )
+    feats = per_item.select("Item", "hours_seen", array_to_vector(vec).alias("features"))
+    n_items = feats.count()
+    if n_items == 0:
+        return feats.select("Item", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"), "hours_seen")
+    model = KMeans(k=max(1, min(k, n_items)), seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
+    centers = model.clusterCenters()
+    pred = model.transform(feats)
+    center_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+    dist = F.sqrt(
+        F.aggregate(
+            F.zip_with(vector_to_array("features"), F.element_at(center_col, F.col("cluster") + 1), lambda a, b: (a - b) * (a - b)),
+            F.lit(0.0),
+            lambda acc, v: acc + v,
+        )
+    )
+    return pred.select("Item", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"), "hours_seen")
+
+
+def channel_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels with similar daily value profiles, to find duplicated or mislabelled sensors."""
+    return profile_clusters(_store(spark, data_dir))
+
+
+def level_shifts(store: DataFrame, span_days: int = 14, min_score: float = 3.0) -> DataFrame:
+    """Days where a channel's level or spread shifts between the spans before and after.
+
+    Readings are first reduced to one row per channel and day (count, sum, sum of
+    squares); the before/after comparison runs over that small table with row
+    windows per channel.  ``score`` is the mean shift in pooled standard deviations,
+    and ``spread_ratio`` the ratio of standard deviations.  A day is reported when
+    its score is at least ``min_score`` and the largest within ``span_days`` either side.
+    """
+    x = number_value("Value")
+    vals = store.where(F.col("Time").isNotNull()).select("Item", F.to_date("Time").alias("day"), x.alias("x"))
+    daily = vals.where(F.col("x").isNotNull()).groupBy("Item", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx")
+    )
+    order = Window.partitionBy("Item").orderBy("day")
+    before = order.rowsBetween(-span_days, -1)
+    after = order.rowsBetween(0, span_days - 1)
+
+    def moments(w):
+        n = F.sum("n").over(w)
+        mean = F.sum("sx").over(w) / n
+        var = F.greatest(F.sum("sxx").over(w) / n - mean * mean, F.lit(0.0))
+        return n, mean, var
+
+    nb, mb, vb = moments(before)
+    na, ma, va = moments(after)
+    pooled = F.sqrt((vb * nb + va * na) / (nb + na))
+    scored = daily.select(
+        "Item",
+        "day",
+        nb.alias("n_before"),
+        na.alias("n_after"),
+        mb.alias("mean_before"),
+        ma.alias("mean_after"),
+        F.sqrt(vb).alias("sd_before"),
+        F.sqrt(va).alias("sd_after"),
+        F.when(pooled > 0, F.abs(ma - mb) / pooled).alias("score"),
+    ).where((F.col("n_before") >= 3) & (F.col("n_after") >= 3))
+    peak = F.max("score").over(Window.partitionBy("Item").orderBy("day").rowsBetween(-span_days, span_days))
+    return (
+        scored.withColumns(
+            {
+                "spread_ratio": F.when(F.col("sd_before") > 0, F.col("sd_after") / F.col("sd_before")),
+                "_peak": peak,
+            }
+        )
+        .where((F.col("score") >= min_score) & (F.col("score") == F.col("_peak")))
+        .drop("_peak")
+    )
+
+
+def changepoint_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days where a channel's level or spread shifts, such as a sensor replacement or recalibration."""
+    return level_shifts(_store(spark, data_dir))
