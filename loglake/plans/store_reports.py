@@ -7,6 +7,8 @@ the same result sits beside it (``*_SQL``); tests compare the two.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -694,14 +696,19 @@ def channel_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_clusters(_store(spark, data_dir))
 
 
-def level_shifts(store: DataFrame, span_days: int = 14, min_score: float = 3.0) -> DataFrame:
+def level_shifts(
+    store: DataFrame, span_days: int = 14, min_t: float = 6.0, min_ratio: float = 3.0, min_points: int = 10
+) -> DataFrame:
     """Days where a channel's level or spread shifts between the spans before and after.
 
     Readings are first reduced to one row per channel and day (count, sum, sum of
     squares); the before/after comparison runs over that small table with row
-    windows per channel.  ``score`` is the mean shift in pooled standard deviations,
-    and ``spread_ratio`` the ratio of standard deviations.  A day is reported when
-    its score is at least ``min_score`` and the largest within ``span_days`` either side.
+    windows per channel (``span_days`` days with data on each side).
+    ``level_t`` is the mean shift over its standard error (Welch), ``spread_ratio``
+    the ratio of standard deviations after/before.  ``score`` scales both so that 1
+    is the reporting threshold (``min_t`` or ``min_ratio``); a day is reported when
+    its score is at least 1, both sides hold ``min_points`` readings, and the score is
+    the largest within ``span_days`` rows either side.
     """
     x = number_value("Value")
     vals = store.where(F.col("Time").isNotNull()).select("Item", F.to_date("Time").alias("day"), x.alias("x"))
@@ -720,8 +727,7 @@ def level_shifts(store: DataFrame, span_days: int = 14, min_score: float = 3.0)
 
     nb, mb, vb = moments(before)
     na, ma, va = moments(after)
-    pooled = F.sqrt((vb * nb + va * na) / (nb + na))
-    scored = daily.select(
+    stats = daily.select(
         "Item",
         "day",
         nb.alias("n_before"),
@@ -730,19 +736,23 @@ def level_shifts(store: DataFrame, span_days: int = 14, min_score: float = 3.0)
         ma.alias("mean_after"),
         F.sqrt(vb).alias("sd_before"),
         F.sqrt(va).alias("sd_after"),
-        F.when(pooled > 0, F.abs(ma - mb) / pooled).alias("score"),
-    ).where((F.col("n_before") >= 3) & (F.col("n_after") >= 3))
-    peak = F.max("score").over(Window.partitionBy("Item").orderBy("day").rowsBetween(-span_days, span_days))
-    return (
-        scored.withColumns(
-            {
-                "spread_ratio": F.when(F.col("sd_before") > 0, F.col("sd_after") / F.col("sd_before")),
-                "_peak": peak,
-            }
-        )
-        .where((F.col("score") >= min_score) & (F.col("score") == F.col("_peak")))
-        .drop("_peak")
+    ).where((F.col("n_before") >= min_points) & (F.col("n_after") >= min_points))
+    se = F.sqrt(F.col("sd_before") ** 2 / F.col("n_before") + F.col("sd_after") ** 2 / F.col("n_after"))
+    ratio = F.when(F.col("sd_before") > 0, F.col("sd_after") / F.col("sd_before"))
+    scored = stats.withColumns(
+        {
+            "level_t": F.when(se > 0, F.abs(F.col("mean_after") - F.col("mean_before")) / se),
+            "spread_ratio": ratio,
+        }
+    ).withColumn(
+        "score",
+        F.greatest(
+            F.coalesce(F.col("level_t") / F.lit(min_t), F.lit(0.0)),
+            F.coalesce(F.abs(F.log(F.col("spread_ratio"))) / F.lit(math.log(min_ratio)), F.lit(0.0)),
+        ),
     )
+    peak = F.max("score").over(Window.partitionBy("Item").orderBy("day").rowsBetween(-span_days, span_days))
+    return scored.withColumn("_peak", peak).where((F.col("score") >= 1.0) & (F.col("score") == F.col("_peak"))).drop("_peak")
 
 
 def changepoint_detection(spark: SparkSession, data_dir: str) -> DataFrame:
