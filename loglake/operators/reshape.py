@@ -25,7 +25,7 @@ def _file_label(df_path: Column, member: Column) -> Column:
     return F.concat(df_path, F.when(member.isNotNull(), F.concat(F.lit("!"), member)).otherwise(F.lit("")))
 
 
-def with_layout(sources: DataFrame, drop_last: str = "always") -> DataFrame:
+def with_layout(sources: DataFrame, drop_last: str = "always", strict: bool = True) -> DataFrame:
     """Per decoded file: header columns plus ``width`` (fields of the first body line),
     ``last_kept`` (last kept field position), ``data_lines`` (non-empty lines after line 3)
     and ``keys`` checked for collisions.  Computed on the file's own row, no shuffle.
@@ -49,14 +49,21 @@ def with_layout(sources: DataFrame, drop_last: str = "always") -> DataFrame:
             (F.get(F.col("hdr_ids"), last_field) == "") & (F.get(F.col("hdr_names"), last_field) == "")
         )
         last_kept = F.when(named, last_field).otherwise(F.col("width") - 2)
-    checked_keys = F.when(
-        F.size(F.array_distinct("keys")) < F.size("keys"),
-        F.raise_error(F.concat(F.lit("header keys collide after numbering in "), label)),
-    ).otherwise(F.col("keys"))
-    return df.withColumns({"keys": checked_keys, "last_kept": F.coalesce(last_kept, F.lit(0))})
+    collide = F.size(F.array_distinct("keys")) < F.size("keys")
+    if strict:
+        checked_keys = F.when(
+            collide, F.raise_error(F.concat(F.lit("header keys collide after numbering in "), label))
+        ).otherwise(F.col("keys"))
+        return df.withColumns({"keys": checked_keys, "last_kept": F.coalesce(last_kept, F.lit(0))})
+    return df.withColumns(
+        {
+            "file_error": F.when(collide, F.lit("header keys collide")),
+            "last_kept": F.coalesce(last_kept, F.lit(0)),
+        }
+    )
 
 
-def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always") -> DataFrame:
+def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always", strict: bool = True) -> DataFrame:
     """Long readings of decoded export texts, null cells included, before any dedup.
 
     ``sources`` has the columns of :func:`loglake.sources.exports.export_sources`;
@@ -68,9 +75,11 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always") -> D
     A file whose numbered keys still collide fails the job with its name.
 
     Adds ``origin`` and ``member_no`` to :data:`READING_COLUMNS` so that callers can
-    order rows by arrival.
+    order rows by arrival.  With ``strict=False`` nothing fails: an ``error`` column
+    names a key collision or an over-long line instead, for callers that quarantine.
     """
-    df = with_layout(sources, drop_last).select(
+    extra = [] if strict else ["file_error"]
+    df = with_layout(sources, drop_last, strict).select(
         "origin",
         "path",
         "member",
@@ -80,10 +89,16 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always") -> D
         "n_header",
         "keys",
         "last_kept",
+        *extra,
         F.posexplode("lines").alias("pos", "line"),
     ).where((F.col("pos") >= 3) & (F.col("line") != ""))
     df = df.withColumn("cells", csv_cells(F.col("line")))
     too_long = F.size("cells") > F.col("width")
+    error = (
+        F.coalesce(F.col("file_error"), F.when(too_long, F.lit("line longer than the first body line")))
+        if not strict
+        else None
+    )
     fields = F.when(
         F.col("last_kept") >= 1,
         F.transform(
@@ -96,7 +111,8 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always") -> D
             ),
         ),
     ).otherwise(F.array().cast("array<struct<Item:string,Value:string>>"))
-    time_text = F.when(
+    cell0 = F.nullif(F.get(F.col("cells"), 0), F.lit(""))
+    time_text = cell0 if not strict else F.when(
         too_long,
         F.raise_error(
             F.concat(
@@ -106,7 +122,7 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always") -> D
                 _file_label(F.col("path"), F.col("member")),
             )
         ),
-    ).otherwise(F.nullif(F.get(F.col("cells"), 0), F.lit("")))
+    ).otherwise(cell0)
     df = df.select(
         "origin",
         "path",
@@ -115,6 +131,7 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always") -> D
         "source_file",
         (F.col("pos") + 1).cast("int").alias("line_no"),
         time_text.alias("Time"),
+        *([error.alias("error")] if error is not None else []),
         F.inline(fields),
     )
     return df.select(
@@ -128,6 +145,7 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always") -> D
         "Value",
         "source_file",
         F.lit(run_at).alias("created_at"),
+        *([] if strict else ["error"]),
     )
 
 

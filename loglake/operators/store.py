@@ -34,45 +34,45 @@ READY = "_READY"
 # ---------------------------------------------------------------- file system helpers
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _jvm_fs(spark, path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _jvm_fs(spark, path)
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = hadoop_fs(spark, path)
     fs.mkdirs(p)
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _jvm_fs(spark, src)
-    _, d = _jvm_fs(spark, dst)
+def move_path(spark: SparkSession, src: str, dst: str) -> None:
+    fs, s = hadoop_fs(spark, src)
+    _, d = hadoop_fs(spark, dst)
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
 
-def _delete_tree(spark: SparkSession, path: str) -> None:
-    fs, p = _jvm_fs(spark, path)
+def delete_tree(spark: SparkSession, path: str) -> None:
+    fs, p = hadoop_fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _jvm_fs(spark, path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = hadoop_fs(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _jvm_fs(spark, path)
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = hadoop_fs(spark, path)
     stream = fs.open(p)
     jvm = spark.sparkContext._jvm
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -85,9 +85,9 @@ def _read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(lines)
 
 
-def _partition_dirs(spark: SparkSession, root: str) -> list[str]:
+def partition_dirs(spark: SparkSession, root: str) -> list[str]:
     """Relative 'year=Y/month=M' folders below ``root``."""
-    fs, p = _jvm_fs(spark, root)
+    fs, p = hadoop_fs(spark, root)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm
@@ -104,7 +104,7 @@ def _partition_dirs(spark: SparkSession, root: str) -> list[str]:
 
 def has_data(spark: SparkSession, store: str) -> bool:
     """True when the store holds at least one Parquet file in a partition folder."""
-    return bool(_partition_dirs(spark, store))
+    return bool(partition_dirs(spark, store))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -168,9 +168,9 @@ def run_folder(store: str, run_at: str) -> str:
 def pending_attempt(spark: SparkSession, store: str, run_at: str) -> str | None:
     """The staged attempt of an interrupted run that reached its ready marker, if any."""
     marker = f"{run_folder(store, run_at)}/{READY}"
-    if not _exists(spark, marker):
+    if not path_exists(spark, marker):
         return None
-    return _read_text(spark, marker).strip() or None
+    return read_text(spark, marker).strip() or None
 
 
 def new_attempt(store: str, run_at: str) -> str:
@@ -180,31 +180,31 @@ def new_attempt(store: str, run_at: str) -> str:
 def stage(spark: SparkSession, merged: DataFrame, store: str, run_at: str, attempt: str) -> None:
     """Write the merged months of a run into its attempt folder and mark it ready."""
     write_partitioned(merged, f"{attempt}/new")
-    _write_text(spark, f"{run_folder(store, run_at)}/{READY}", attempt)
+    write_text(spark, f"{run_folder(store, run_at)}/{READY}", attempt)
 
 
 def staged_months(spark: SparkSession, attempt: str) -> list[str]:
     """Month folders ('year=Y/month=M') staged in an attempt and not yet swapped in."""
-    return _partition_dirs(spark, f"{attempt}/new")
+    return partition_dirs(spark, f"{attempt}/new")
 
 
 def swap_month(spark: SparkSession, store: str, attempt: str, part: str) -> None:
     """Move one staged month into place; the old folder moves aside.  Idempotent."""
     src = f"{attempt}/new/{part}"
-    if not _exists(spark, src):
+    if not path_exists(spark, src):
         return
     dst = f"{store.rstrip('/')}/{part}"
-    if _exists(spark, dst):
-        _rename(spark, dst, f"{attempt}/replaced/{part}")
-    _rename(spark, src, dst)
+    if path_exists(spark, dst):
+        move_path(spark, dst, f"{attempt}/replaced/{part}")
+    move_path(spark, src, dst)
 
 
 def commit(spark: SparkSession, store: str, run_at: str, attempt: str) -> list[str]:
     """Swap in every staged month of the attempt, then drop the run's folder.  Returns the months."""
-    parts = _partition_dirs(spark, f"{attempt}/new")
+    parts = partition_dirs(spark, f"{attempt}/new")
     for part in parts:
         swap_month(spark, store, attempt, part)
-    _delete_tree(spark, run_folder(store, run_at))
+    delete_tree(spark, run_folder(store, run_at))
     return parts
 
 
@@ -232,10 +232,10 @@ def compact(spark: SparkSession, store: str, target_bytes: int = 128 * 1024 * 10
     stamp = run_at or f"compact-{uuid.uuid4().hex}"
     attempt = pending_attempt(spark, store, stamp)
     if attempt is None:
-        parts = _partition_dirs(spark, store)
+        parts = partition_dirs(spark, store)
         if not parts:
             return []
-        fs, _ = _jvm_fs(spark, store)
+        fs, _ = hadoop_fs(spark, store)
         jvm = spark.sparkContext._jvm
         sizes = {}
         for part in parts:

@@ -101,6 +101,17 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, run_at:
     pending = st.pending_attempt(spark, store, run_at)
     if pending is not None:
         return st.commit(spark, store, run_at, pending)
+    attempt = stage_merge(spark, batch, store, run_at)
+    if attempt is None:
+        return []
+    return st.commit(spark, store, run_at, attempt)
+
+
+def stage_merge(spark: SparkSession, batch: DataFrame, store: str, run_at: str) -> str | None:
+    """Write the merged months of a batch into a new attempt of the run and mark it ready.
+
+    Returns the attempt folder, or None for an empty batch (nothing is staged).
+    """
     attempt = st.new_attempt(store, run_at)
     batch_path = f"{attempt}/batch"
     batch.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(batch_path)
@@ -108,14 +119,14 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, run_at:
     # Distinct calendar months of the batch: bounded by the calendar, not by the data.
     months = [(r["year"], r["month"]) for r in saved.select("year", "month").distinct().collect()]
     if not months:
-        return []
+        return None
     existing = st.read_store(spark, store)
     if st.has_data(spark, store):
         existing = existing.where(st.month_filter(months))
     versions = st.range_by_key(tag_versions(existing, saved))
     merged = st.sort_for_write(newest_wins(versions).select(*STORE_COLUMNS))
     st.stage(spark, merged, store, run_at, attempt)
-    return st.commit(spark, store, run_at, attempt)
+    return attempt
 
 
 def ingest(

@@ -8,11 +8,14 @@ as entries and never opened.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,10 @@ from pyspark.sql import types as T
 from loglake.schema import DEFAULT_PATTERNS, ENCODINGS
 from loglake.sources.decode import decode_bytes
 
+# Functions of this module run inside Python workers; shipping them by value means
+# executors need only pyspark, pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ENTRY_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType()),

@@ -10,15 +10,22 @@ Python worker (in Arrow batches) for the fallback codecs.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglake.schema import ENCODINGS
 
+# Functions of this module run inside Python workers; shipping them by value means
+# executors need only pyspark, pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Names used in reports, mapped to Python codec names.
 PYTHON_CODECS = {"utf8": "utf-8", "shift-jis": "shift_jis", "cp932": "cp932"}
 

@@ -21,12 +21,14 @@ def export_sources(
     patterns: Sequence[str] = DEFAULT_PATTERNS,
     encodings: Sequence[str] = ENCODINGS,
     recursive: bool = False,
+    with_mtime: bool = False,
 ) -> DataFrame:
     """Selected loose CSV files and archive members with their encoding and text.
 
     ``origin`` is 'loose' or 'member'; ``path`` is the file's or the archive's
     path; ``member`` and ``member_no`` are null for loose files.  Files that no
-    encoding decodes keep a row with null ``encoding`` and ``text``.
+    encoding decodes keep a row with null ``encoding`` and ``text``.  With
+    ``with_mtime`` the file's (or archive's) ``modification_time`` is added.
     """
     loose = decode_content(select_loose_csv(files, folder, patterns, recursive), encodings).select(
         F.lit("loose").alias("origin"),
@@ -48,4 +50,8 @@ def export_sources(
         "has_bom",
         "text",
     )
-    return loose.unionByName(members)
+    both = loose.unionByName(members)
+    if with_mtime:
+        # One listing row per path: the join adds a column, never rows.
+        both = both.join(files.select("path", "modification_time"), "path", "left")
+    return both
