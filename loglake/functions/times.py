@@ -10,23 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-
-
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, TIME_PATTERN, i).cast("int")
+# Seconds above 59 are refused by the pattern: make_timestamp would roll 60 into the next minute.
+TIME_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2}):([0-5]?\d)$"
 
 
 def parse_time(text: Column | str) -> Column:
-    """Naive timestamp of a time text; null when the text is null or not a valid time."""
+    """Naive timestamp of a time text; null when the text is null or not a valid time.
+
+    One pattern match validates the layout and one split yields the six fields;
+    a text that does not match gets a null year, so the timestamp is null.  The
+    match sits inside one argument rather than around the whole expression, which
+    lets code generation compute the split once per row.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    ok = t.rlike(TIME_PATTERN)
-    sec = _part(t, 6)
-    ts = F.try_make_timestamp_ntz(
-        _part(t, 1), _part(t, 2), _part(t, 3), _part(t, 4), _part(t, 5), sec
-    )
-    # make_timestamp accepts a seconds value of 60 (rolling into the next minute); a clock text does not.
-    return F.when(ok & (sec < 60), ts)
+    parts = F.split(t, "[/ :]", 6)
+    year = F.when(t.rlike(TIME_PATTERN), F.get(parts, 0).try_cast("int"))
+    return F.try_make_timestamp_ntz(year, *[F.get(parts, i).try_cast("int") for i in range(1, 6)])
 
 
 def time_is_valid(text: Column | str) -> Column:

@@ -52,7 +52,9 @@ def _fallback_udf(encodings: Sequence[str]):
         pairs = [decode_bytes(b, encs) if b is not None else (None, None) for b in content]
         return pd.DataFrame({"encoding": [p[0] for p in pairs], "text": [p[1] for p in pairs]})
 
-    return fallback
+    # Marked nondeterministic so that Catalyst evaluates it exactly once per row and
+    # never duplicates it below filters inferred from later steps.
+    return fallback.asNondeterministic()
 
 
 def has_bom(content: Column) -> Column:

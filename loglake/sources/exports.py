@@ -10,7 +10,33 @@ from pyspark.sql import functions as F
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS
 from loglake.sources.archives import archive_members
 from loglake.sources.decode import decode_content
-from loglake.sources.files import select_archives, select_loose_csv
+from loglake.sources.files import in_folder, matches_any, select_archives, select_loose_csv
+from loglake.functions.text import base_name
+
+def candidates(files: DataFrame, folder: str, patterns: Sequence[str], recursive: bool) -> DataFrame:
+    """Listing rows that can be selected at all: matching CSV files and archives in the folder."""
+    name = base_name(F.col("path"))
+    return files.where(
+        in_folder(F.col("path"), folder, recursive)
+        & ((name.endswith(".csv") & matches_any(name, patterns)) | name.endswith(".zip"))
+    )
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Spread a listing held in fewer partitions than the cluster has cores.
+
+    A listing table stored in one Parquet row group arrives as a single partition,
+    so one task would decode and explode every file.  Such small listings are dealt
+    round-robin over four tasks per core, which evens out skewed file sizes; a
+    listing that is already split (a folder scan, or a large table) is left as it
+    is and never re-shuffled.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(4 * cores)
+
 
 SOURCE_COLUMNS = ["origin", "path", "member", "member_no", "source_file", "encoding", "has_bom", "text"]
 
@@ -30,6 +56,7 @@ def export_sources(
     encoding decodes keep a row with null ``encoding`` and ``text``.  With
     ``with_mtime`` the file's (or archive's) ``modification_time`` is added.
     """
+    files = spread(candidates(files, folder, patterns, recursive))
     loose = decode_content(select_loose_csv(files, folder, patterns, recursive), encodings).select(
         F.lit("loose").alias("origin"),
         "path",
