@@ -12,6 +12,7 @@ from loglake.sources.archives import archive_members
 from loglake.sources.decode import decode_content
 from loglake.sources.files import in_folder, matches_any, select_archives, select_loose_csv
 from loglake.functions.text import base_name
+from loglake.sources.tables import spread_small
 
 def candidates(files: DataFrame, folder: str, patterns: Sequence[str], recursive: bool) -> DataFrame:
     """Listing rows that can be selected at all: matching CSV files and archives in the folder."""
@@ -31,11 +32,7 @@ def spread(files: DataFrame) -> DataFrame:
     listing that is already split (a folder scan, or a large table) is left as it
     is and never re-shuffled.
     """
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(4 * cores)
+    return spread_small(files)
 
 
 SOURCE_COLUMNS = ["origin", "path", "member", "member_no", "source_file", "encoding", "has_bom", "text"]
