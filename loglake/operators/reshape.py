@@ -21,8 +21,9 @@ READING_COLUMNS = ["path", "member", "line_no", "Time", "Item", "Value", "source
 DROP_LAST_MODES = ("always", "if_unnamed")
 
 
-def _file_label(df_path: Column, member: Column) -> Column:
-    return F.concat(df_path, F.when(member.isNotNull(), F.concat(F.lit("!"), member)).otherwise(F.lit("")))
+def _file_label(path: Column, member: Column) -> Column:
+    """'path' for a loose file, 'path!member' for an archive member, as error messages name them."""
+    return F.concat(path, F.when(member.isNotNull(), F.concat(F.lit("!"), member)).otherwise(F.lit("")))
 
 
 def with_layout(sources: DataFrame, drop_last: str = "always", strict: bool = True) -> DataFrame:

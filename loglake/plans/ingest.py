@@ -138,9 +138,12 @@ def ingest(
 ) -> dict:
     """The whole job: load the selected export files into the store, newest ingestion winning.
 
-    ``files`` is a file listing or a folder path.  Returns the run stamp and the
-    month folders rewritten.  An empty batch leaves the store untouched; a
-    malformed time fails the run before the store is touched.
+    ``files`` is a file listing or a folder path.  Returns the run stamp, the month
+    folders rewritten and the run summary (files and archives found, members
+    matched, files loaded and skipped, rows read and kept) as a small DataFrame
+    that is computed only when used.  An empty batch leaves the store untouched; a
+    malformed time fails the run before the store is touched; undecodable files are
+    skipped and counted in the summary.
     """
     if isinstance(files, str):
         opts = options or LoadOptions(folder=files)
@@ -150,4 +153,6 @@ def ingest(
     stamp = run_at or now_stamp()
     batch = read_export_batch(files, stamp, opts)
     months = merge_into_store(spark, batch, store, stamp)
-    return {"run_at": stamp, "months": months}
+    from loglake.plans.exports import summarize_run
+
+    return {"run_at": stamp, "months": months, "summary": summarize_run(files, stamp, opts)}

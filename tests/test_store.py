@@ -192,6 +192,11 @@ def test_ingest_folder(spark, tmp_path):
     assert got[(T(2025, 3, 22, 13, 0, 4), "1001<|>身長①<|>cm")] == ("2.0", "20250324_USER.csv")
     assert not any(k[1].startswith("9<|>") or k[1].startswith("1<|>a") for k in got)
     assert result["months"] == ["year=2025/month=3"]
+    summary = {r["metric"]: r["count"] for r in result["summary"].collect()}
+    assert summary["files_skipped"] == 1
+    assert summary["csv_files_matched"] == 4
+    assert summary["members_matched"] == 1
+    assert summary["archive_csv_members"] == 2
 
 
 def test_malformed_time_fails_and_store_is_unchanged(spark, tmp_path):
