@@ -222,29 +222,53 @@ def write_store(df: DataFrame, store: str) -> None:
     write_partitioned(layout_for_write(df), store)
 
 
+def month_of(part: str) -> tuple[int | None, int | None]:
+    """(year, month) of a 'year=Y/month=M' folder; the default partition name stands for null."""
+    y, m = (seg.split("=", 1)[1] for seg in part.split("/"))
+
+    def as_int(v: str) -> int | None:
+        return None if v.startswith("__HIVE_DEFAULT") else int(v)
+
+    return as_int(y), as_int(m)
+
+
 def compact(spark: SparkSession, store: str, target_bytes: int = 128 * 1024 * 1024, run_at: str | None = None) -> list[str]:
-    """Rewrite every partition into fewer, larger files sorted by Time and Item; rows never change.
+    """Rewrite months held in too many files into files near ``target_bytes``, sorted by Time and Item.
 
-    Files per month follow the month's current size on disk divided by the target;
-    each month is swapped in whole, so readers never see it missing or doubled
-    after the commit.
+    A month needs compaction when it has more data files than its size calls for
+    (size / target, at least one).  Only those months are read (partition pruning)
+    and rewritten; rows never change.  Each month is swapped in whole, so readers
+    never see it missing or doubled after the commit.  Returns the months rewritten.
     """
     stamp = run_at or f"compact-{uuid.uuid4().hex}"
     attempt = pending_attempt(spark, store, stamp)
     if attempt is None:
-        parts = partition_dirs(spark, store)
-        if not parts:
-            return []
         fs, _ = hadoop_fs(spark, store)
         jvm = spark.sparkContext._jvm
-        sizes = {}
-        for part in parts:
-            summary = fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{part}"))
-            sizes[part] = int(summary.getLength())
-        total_files = sum(max(1, -(-s // target_bytes)) for s in sizes.values())
-        rows = read_store(spark, store)
-        # Range partitioning gives each month about as many tasks (files) as its size calls for.
-        laid = layout_for_write(rows, max(1, total_files))
+        todo: dict[int, int] = {}
+        for part in partition_dirs(spark, store):
+            folder = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{part}")
+            summary = fs.getContentSummary(folder)
+            files = [st for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")]
+            needed = max(1, -(-int(summary.getLength()) // target_bytes))
+            if len(files) > needed:
+                y, m = month_of(part)
+                todo[-1 if y is None else y * 100 + m] = needed
+        if not todo:
+            return []
+        months = [(None, None) if k == -1 else (k // 100, k % 100) for k in todo]
+        rows = read_store(spark, store).where(month_filter(months))
+        # Each month's rows are hashed into as many buckets as its size calls for; a bucket
+        # lands in one task, so a month gets at most that many files.  One entry per month.
+        key = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(-1))
+        per_month = F.create_map(*[F.lit(v) for kv in todo.items() for v in kv])
+        bucket = F.pmod(F.xxhash64("Time", "Item"), F.element_at(per_month, key))
+        laid = (
+            rows.withColumn("_b", bucket)
+            .repartition(sum(todo.values()), "year", "month", "_b")
+            .drop("_b")
+            .sortWithinPartitions("year", "month", "Time", "Item")
+        )
         attempt = new_attempt(store, stamp)
         stage(spark, laid, store, stamp, attempt)
     return commit(spark, store, stamp, attempt)

@@ -125,9 +125,13 @@ def test_compaction_keeps_rows(spark, tmp_path):
     st.write_partitioned(st.layout_for_write(df), path, max_records_per_file=10)
     before = as_set(st.read_store(spark, path))
     n_before = len([f for f in snapshot(path) if f.endswith(".parquet")])
-    st.compact(spark, path)
+    assert len(st.compact(spark, path)) == 3
     assert as_set(st.read_store(spark, path)) == before
-    assert len([f for f in snapshot(path) if f.endswith(".parquet")]) < n_before
+    after = snapshot(path)
+    assert len([f for f in after if f.endswith(".parquet")]) <= 3 < n_before
+    # A compact store is left alone.
+    assert st.compact(spark, path) == []
+    assert snapshot(path) == after
 
 
 def test_positions_are_a_dense_ranking(spark):
