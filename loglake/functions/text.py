@@ -34,14 +34,15 @@ def csv_cells(line: Column | str) -> Column:
     """Fields of one CSV line.
 
     A double-quoted field may hold commas; doubled quotes inside it stand for one.
-    Lines without a quote take the plain split, which is the common case.
+    Lines without a quote take the plain split and skip the unquoting, which is the
+    common case.
     """
     ln = _c(line)
-    raw = F.when(F.instr(ln, '"') > 0, F.split(ln, _UNQUOTED_COMMA, -1)).otherwise(F.split(ln, ",", -1))
-    return F.transform(
-        raw,
+    quoted = F.transform(
+        F.split(ln, _UNQUOTED_COMMA, -1),
         lambda c: F.when(
             c.startswith('"') & c.endswith('"') & (F.length(c) >= 2),
             F.replace(F.substr(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(c),
     )
+    return F.when(F.instr(ln, '"') > 0, quoted).otherwise(F.split(ln, ",", -1))

@@ -179,3 +179,24 @@ def test_value_types(spark, data_root, scale):
             t = "string"
         want.add(k + (t, len(nn)))
     assert {tuple(r) for r in exports.value_type_inference(spark, d).collect()} == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_layout_changes(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    per_logger = defaultdict(list)
+    for s in brute.sources(d):
+        origin, path, member, _, name, enc, text = s
+        m = DAY.match(name)
+        if origin != "loose" or enc is None or not m:
+            continue
+        keys, _, _ = brute.header_keys(text)
+        per_logger[m.group(2)].append((m.group(1), path, set(keys)))
+    want = set()
+    for logger, files in per_logger.items():
+        files.sort()
+        for (_, prev_path, prev), (_, path, cur) in zip(files, files[1:]):
+            if cur != prev:
+                want.add((logger, path, prev_path, tuple(sorted(cur - prev)), tuple(sorted(prev - cur))))
+    got = {(r[0], r[1], r[2], tuple(r[3]), tuple(r[4])) for r in exports.header_layout_changes(spark, d).collect()}
+    assert got == want

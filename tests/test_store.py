@@ -222,3 +222,20 @@ def test_recursive_option_reads_subfolders(spark, tmp_path):
     files = list_files(spark, inbox)
     with pytest.raises(Exception, match="malformed time"):
         read_export_batch(files, "s", LoadOptions(folder=inbox, recursive=True)).collect()
+
+
+def test_key_collision_is_reported_and_fails_the_load(spark, tmp_path):
+    from loglake.plans.exports import build_header_keys
+    from loglake.operators.headers import key_collisions
+
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    # Header made up for the test: units a, a, a_1 under one id and name.
+    with open(inbox + "/20250401_L1_USER.csv", "w") as f:
+        f.write(",7,7,7,\n,x,x,x,\n,a,a,a_1,\n2025/04/01 00:00:00,1,2,3,\n")
+    files = list_files(spark, inbox)
+    opts = LoadOptions(folder=inbox)
+    rows = [tuple(r) for r in key_collisions(build_header_keys(files, opts)).collect()]
+    assert rows == [(inbox + "/20250401_L1_USER.csv", None, "7<|>x<|>a_1", [2, 3])]
+    with pytest.raises(Exception, match="header keys collide.*20250401_L1_USER.csv"):
+        read_export_batch(files, "s", opts).collect()
