@@ -17,7 +17,7 @@ from loglake.functions.values import INTEGER_PATTERN, NUMBER_PATTERN
 from loglake.operators.headers import header_keys as _header_keys
 from loglake.operators.headers import key_collisions
 from loglake.operators.normalize import parse_times
-from loglake.operators.reshape import READING_COLUMNS, body_time_texts, with_layout
+from loglake.operators.reshape import READING_COLUMNS, body_time_texts, to_readings, with_layout
 from loglake.plans.ingest import LoadOptions, arrival_order, export_readings, read_export_batch
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS
 from loglake.sources.archives import archive_counts, archive_entries, member_listing
@@ -370,3 +370,47 @@ def late_files(files: DataFrame, folder: str = DEFAULT_FOLDER, min_lag_days: int
 def late_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day files that landed long after the day they cover, the source of late corrections."""
     return late_files(_files(spark, data_dir))
+
+
+# ------------------------------------------------------------------ preflight
+
+
+def flag_problem_files(readings: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings of files that load cleanly, one row per file a load would refuse and why).
+
+    ``readings`` come from a non-failing reshape (an ``error`` column instead of a
+    failure); a file is refused for an encoding no codec decodes, a malformed
+    time, a line longer than its first body line, or header keys that collide.
+    ``first_line`` is the first offending line (null for file-level reasons).
+    """
+    parsed = readings.withColumn("_t", parse_time(F.col("Time")))
+    bad_row = F.col("error").isNotNull() | (F.col("Time").isNotNull() & F.col("_t").isNull())
+    bad_files = (
+        parsed.where(bad_row)
+        .groupBy("path", "member", "source_file")
+        .agg(
+            F.min_by(F.coalesce(F.col("error"), F.lit("malformed time")), F.col("line_no")).alias("reason"),
+            F.min("line_no").alias("first_line"),
+        )
+    )
+    rejected = sources.where(F.col("encoding").isNull()).select(
+        "path", "member", "source_file", F.lit("encoding").alias("reason"), F.lit(None).cast("int").alias("first_line")
+    )
+    good = parsed.join(
+        bad_files.select("path", "member"),
+        (parsed.path == bad_files.path) & parsed.member.eqNullSafe(bad_files.member),
+        "left_anti",
+    ).drop("error")
+    return good, bad_files.unionByName(rejected)
+
+
+def preflight(files: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Every selected file or member a load would refuse, with the reason and first offending line."""
+    sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive)
+    readings = to_readings(sources, RUN_AT, options.drop_last, strict=False)
+    return flag_problem_files(readings, sources)[1]
+
+
+def preflight_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected export files that would stop or be skipped by a load, and why, before running it."""
+    return preflight(_files(spark, data_dir))

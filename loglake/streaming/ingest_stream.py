@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglake.functions.times import parse_time
 from loglake.operators import store as st
 from loglake.operators.normalize import keep_one, with_partitions
 from loglake.operators.reshape import to_readings
+from loglake.plans.exports import flag_problem_files
 from loglake.plans.ingest import LoadOptions, merge_into_store, now_stamp
 from loglake.schema import FILES_SCHEMA, STORE_COLUMNS
 from loglake.sources.exports import export_sources
@@ -82,25 +82,7 @@ def file_batch(files: DataFrame, stamp: str, options: LoadOptions = LoadOptions(
     readings = to_readings(sources, stamp, options.drop_last, strict=False)
     mtimes = sources.select("path", "modification_time").distinct()
     readings = readings.join(mtimes, "path", "left")
-    parsed = readings.withColumn("_t", parse_time(F.col("Time")))
-    bad_row = F.col("error").isNotNull() | (F.col("Time").isNotNull() & F.col("_t").isNull())
-    bad_files = (
-        parsed.where(bad_row)
-        .groupBy("path", "member", "source_file")
-        .agg(
-            F.first(F.coalesce(F.col("error"), F.lit("malformed time"))).alias("reason"),
-            F.min("line_no").alias("first_line"),
-        )
-    )
-    rejected = sources.where(F.col("encoding").isNull()).select(
-        "path", "member", "source_file", F.lit("encoding").alias("reason"), F.lit(None).cast("int").alias("first_line")
-    )
-    quarantined = bad_files.unionByName(rejected)
-    good = parsed.join(
-        bad_files.select("path", "member"),
-        (parsed.path == bad_files.path) & parsed.member.eqNullSafe(bad_files.member),
-        "left_anti",
-    )
+    good, quarantined = flag_problem_files(readings, sources)
     order = [
         F.col("modification_time").desc_nulls_last(),
         F.col("path").desc(),

@@ -239,3 +239,29 @@ def test_key_collision_is_reported_and_fails_the_load(spark, tmp_path):
     assert rows == [(inbox + "/20250401_L1_USER.csv", None, "7<|>x<|>a_1", [2, 3])]
     with pytest.raises(Exception, match="header keys collide.*20250401_L1_USER.csv"):
         read_export_batch(files, "s", opts).collect()
+
+
+def test_preflight_lists_every_file_a_load_refuses(spark, tmp_path):
+    from loglake.plans.exports import preflight
+
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    # Files made up for the test, each broken in one way, plus one clean file.
+    bodies = {
+        "20250401_A_USER.csv": ",1\n,a\n,-\n2025/04/01 00:00:00,1,\n",
+        "20250402_A_USER.csv": ",1\n,a\n,-\n2025/04/02 00:00:00,1,\n2025/02/30 00:00:00,1,\n",
+        "20250403_A_USER.csv": ",1\n,a\n,-\n2025/04/03 00:00:00,1,\n2025/04/03 00:00:01,1,2,3\n",
+        "20250404_A_USER.csv": ",7,7,7\n,x,x,x\n,a,a,a_1\n2025/04/04 00:00:00,1,2,3,\n",
+    }
+    for name, text in bodies.items():
+        with open(f"{inbox}/{name}", "w") as f:
+            f.write(text)
+    with open(f"{inbox}/20250405_A_USER.csv", "wb") as f:
+        f.write(b",\x81 \n,a\n,-\n")
+    got = {(r["source_file"], r["reason"], r["first_line"]) for r in preflight(list_files(spark, inbox), LoadOptions(folder=inbox)).collect()}
+    assert got == {
+        ("20250402_A_USER.csv", "malformed time", 5),
+        ("20250403_A_USER.csv", "line longer than the first body line", 5),
+        ("20250404_A_USER.csv", "header keys collide", 4),
+        ("20250405_A_USER.csv", "encoding", None),
+    }
