@@ -13,8 +13,13 @@ def spread_small(df: DataFrame) -> DataFrame:
     where each row is a whole file to decode and explode; tables that are already
     split are returned unchanged, so large inputs are never re-shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if parts >= cores:
         return df
     return df.repartition(4 * cores)
 

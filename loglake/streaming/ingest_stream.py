@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,12 +77,20 @@ def batch_stamp(base: str, batch_id: int) -> str:
     return (t + dt.timedelta(microseconds=batch_id)).strftime(STAMP_FORMAT)
 
 
-def file_batch(files: DataFrame, stamp: str, options: LoadOptions = LoadOptions()) -> tuple[DataFrame, DataFrame]:
-    """(store rows to apply, quarantined files) for one micro-batch of listing rows."""
+def file_batch(
+    files: DataFrame, stamp: str, options: LoadOptions = LoadOptions(), keep: list | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(store rows to apply, quarantined files) for one micro-batch of listing rows.
+
+    The decoded readings are persisted (memory, then disk) because both results
+    read them; they are appended to ``keep`` so the caller can release them.
+    """
     sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive, with_mtime=True)
     readings = to_readings(sources, stamp, options.drop_last, strict=False)
     mtimes = sources.select("path", "modification_time").distinct()
-    readings = readings.join(mtimes, "path", "left")
+    readings = readings.join(mtimes, "path", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    if keep is not None:
+        keep.append(readings)
     good, quarantined = flag_problem_files(readings, sources)
     order = [
         F.col("modification_time").desc_nulls_last(),
@@ -99,11 +108,16 @@ def apply_batch_fn(
 ) -> Callable[[DataFrame, int], None]:
     def apply(files: DataFrame, batch_id: int) -> None:
         stamp = batch_stamp(base, batch_id)
-        rows, quarantined = file_batch(files, stamp, options)
-        quarantined.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{quarantine}/batch_id={batch_id}"
-        )
-        merge_into_store(spark, rows, store, stamp)
+        cached: list[DataFrame] = []
+        try:
+            rows, quarantined = file_batch(files, stamp, options, cached)
+            quarantined.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+                f"{quarantine}/batch_id={batch_id}"
+            )
+            merge_into_store(spark, rows, store, stamp)
+        finally:
+            for df in cached:
+                df.unpersist()
 
     return apply
 
