@@ -21,7 +21,7 @@ from loglake.operators.reshape import to_readings
 from loglake.operators.upsert import newest_wins, tag_versions
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS, STORE_COLUMNS
 from loglake.sources.exports import export_sources
-from loglake.sources.files import list_files
+from loglake.sources.files import list_files, selection_glob
 
 
 def now_stamp() -> str:
@@ -88,7 +88,7 @@ def read_export_batch_from_folder(
 ) -> DataFrame:
     """As :func:`read_export_batch`, listing the files of a real folder."""
     opts = options or LoadOptions(folder=folder)
-    return read_export_batch(list_files(spark, folder), run_at, opts)
+    return read_export_batch(list_files(spark, folder, selection_glob(opts.patterns)), run_at, opts)
 
 
 def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, run_at: str) -> list[str]:
@@ -147,7 +147,7 @@ def ingest(
     """
     if isinstance(files, str):
         opts = options or LoadOptions(folder=files)
-        files = list_files(spark, files)
+        files = list_files(spark, files, selection_glob(opts.patterns))
     else:
         opts = options or LoadOptions()
     stamp = run_at or now_stamp()

@@ -37,6 +37,20 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     )
 
 
+_GLOB_SPECIAL = set("\\*?[]{},")
+
+
+def selection_glob(patterns: Sequence[str]) -> str:
+    """A file-name glob that keeps CSV names holding a pattern, and archives.
+
+    Given to the folder scan as ``pathGlobFilter``, it stops Spark from reading the
+    bytes of files the name filter would drop; the exact selection still runs
+    afterwards.  Glob metacharacters in patterns are escaped.
+    """
+    esc = ["".join("\\" + ch if ch in _GLOB_SPECIAL else ch for ch in p) for p in patterns]
+    return "{" + ",".join([f"*{p}*.csv" for p in esc] + ["*.zip"]) + "}"
+
+
 def normalize_folder(folder: str) -> str:
     return folder if folder.endswith("/") else folder + "/"
 

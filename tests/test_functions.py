@@ -112,3 +112,13 @@ def test_encoding_order():
     assert decode_bytes(b"\x81\x20") == (None, None)
     assert decode_bytes("温度".encode("utf-8")) == ("utf8", "温度")
     assert decode_bytes(b"") == ("utf8", "")
+
+
+def test_selection_glob_reads_only_candidates(spark, tmp_path):
+    from loglake.sources.files import list_files, selection_glob
+
+    for name in ["a_USER.csv", "b_Cond.csv", "c.zip", "d_USER.txt", "e_user.csv"]:
+        (tmp_path / name).write_text("x")
+    assert selection_glob(["USER", "a*b"]) == "{*USER*.csv,*a\\*b*.csv,*.zip}"
+    got = sorted(r["path"].rsplit("/", 1)[-1] for r in list_files(spark, str(tmp_path), selection_glob(["USER"])).collect())
+    assert got == ["a_USER.csv", "c.zip"]
