@@ -265,3 +265,14 @@ def test_preflight_lists_every_file_a_load_refuses(spark, tmp_path):
         ("20250404_A_USER.csv", "header keys collide", 4),
         ("20250405_A_USER.csv", "encoding", None),
     }
+
+
+def test_command_line_entry(spark, tmp_path):
+    from loglake.cli import main
+
+    inbox = str(tmp_path / "inbox")
+    write_inbox(inbox)
+    store = str(tmp_path / "store")
+    out = main(["--input", inbox, "--store", store, "--run-at", "2025-04-01T00:00:00.000000"])
+    assert out["months"] == ["year=2025/month=3"]
+    assert out["summary"]["rows_kept"] == st.read_store(spark, store).count()
