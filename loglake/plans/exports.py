@@ -18,7 +18,7 @@ from loglake.operators.headers import header_keys as _header_keys
 from loglake.operators.headers import key_collisions
 from loglake.operators.normalize import parse_times
 from loglake.operators.reshape import READING_COLUMNS, body_time_texts, to_readings, with_layout
-from loglake.plans.ingest import LoadOptions, arrival_order, export_readings, read_export_batch
+from loglake.plans.ingest import LoadOptions, export_readings, read_export_batch
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS
 from loglake.sources.archives import archive_counts, archive_entries, member_listing
 from loglake.sources.exports import export_sources

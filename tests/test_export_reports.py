@@ -4,7 +4,7 @@ import datetime as dt
 import io
 import re
 import zipfile
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
