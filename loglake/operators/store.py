@@ -115,16 +115,25 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def month_filter(months: list[tuple[int | None, int | None]]) -> Column:
-    """Partition filter for a list of (year, month) pairs, the null pair included."""
+    """Partition filter for a list of (year, month) pairs; pairs with a null part match it exactly."""
     keys = sorted({y * 100 + m for y, m in months if y is not None and m is not None})
     cond = F.lit(False)
     if keys:
         cond = (F.col("year") * 100 + F.col("month")).isin(keys)
-    if any(y is None or m is None for y, m in months):
-        cond = cond | (F.col("year").isNull() & F.col("month").isNull())
+    for y, m in sorted({p for p in months if p[0] is None or p[1] is None}, key=repr):
+        cond = cond | (F.col("year").eqNullSafe(F.lit(y).cast("int")) & F.col("month").eqNullSafe(F.lit(m).cast("int")))
     return cond
 
 
+def month_key(year: Column, month: Column) -> Column:
+    """Text key of a (year, month) pair in which either part may be null."""
+    return F.concat_ws("/", F.coalesce(year.cast("string"), F.lit("-")), F.coalesce(month.cast("string"), F.lit("-")))
+
+
+def month_key_text(year: int | None, month: int | None) -> str:
+    return f"{'-' if year is None else year}/{'-' if month is None else month}"
+
+
 # ---------------------------------------------------------------- writing
 
 
@@ -245,23 +254,21 @@ def compact(spark: SparkSession, store: str, target_bytes: int = 128 * 1024 * 10
     if attempt is None:
         fs, _ = hadoop_fs(spark, store)
         jvm = spark.sparkContext._jvm
-        todo: dict[int, int] = {}
+        todo: dict[tuple[int | None, int | None], int] = {}
         for part in partition_dirs(spark, store):
             folder = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{part}")
             summary = fs.getContentSummary(folder)
             files = [st for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")]
             needed = max(1, -(-int(summary.getLength()) // target_bytes))
             if len(files) > needed:
-                y, m = month_of(part)
-                todo[-1 if y is None else y * 100 + m] = needed
+                todo[month_of(part)] = needed
         if not todo:
             return []
-        months = [(None, None) if k == -1 else (k // 100, k % 100) for k in todo]
-        rows = read_store(spark, store).where(month_filter(months))
+        rows = read_store(spark, store).where(month_filter(list(todo)))
         # Each month's rows are hashed into as many buckets as its size calls for; a bucket
         # lands in one task, so a month gets at most that many files.  One entry per month.
-        key = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(-1))
-        per_month = F.create_map(*[F.lit(v) for kv in todo.items() for v in kv])
+        key = month_key(F.col("year"), F.col("month"))
+        per_month = F.create_map(*[F.lit(v) for (y, m), n in todo.items() for v in (month_key_text(y, m), n)])
         bucket = F.pmod(F.xxhash64("Time", "Item"), F.element_at(per_month, key))
         laid = (
             rows.withColumn("_b", bucket)
