@@ -18,7 +18,7 @@ from loglake.operators.headers import header_keys as _header_keys
 from loglake.operators.headers import key_collisions
 from loglake.operators.normalize import parse_times
 from loglake.operators.reshape import READING_COLUMNS, body_time_texts, to_readings, with_layout
-from loglake.plans.ingest import LoadOptions, export_readings, read_export_batch
+from loglake.plans.ingest import LoadOptions, dedup_readings, export_readings, read_export_batch
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS
 from loglake.sources.archives import archive_counts, archive_entries, member_listing
 from loglake.sources.exports import export_sources
@@ -249,19 +249,36 @@ def export_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_manifest(_files(spark, data_dir))
 
 
-def summarize_run(files: DataFrame, run_at: str = RUN_AT, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """Counts of one load, one row per metric, zeros included."""
+SUMMARY_METRICS = [
+    "csv_files_matched",
+    "archives_found",
+    "archive_csv_members",
+    "members_matched",
+    "files_loaded",
+    "members_loaded",
+    "files_skipped",
+    "rows_read",
+    "rows_kept",
+]
+
+
+def summary_of(
+    files: DataFrame,
+    sources: DataFrame,
+    readings: DataFrame,
+    batch: DataFrame,
+    options: LoadOptions = LoadOptions(),
+) -> DataFrame:
+    """Counts of one load from its listing, decoded sources, readings and batch; one row per metric."""
     spark = files.sparkSession
-    loose = select_loose_csv(files, options.folder, options.patterns, options.recursive)
     archives = select_archives(files, options.folder, options.recursive)
-    counts = archive_counts(archives)
-    members = member_listing(archives, options.patterns)
-    sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive)
     parts = [
-        loose.select(F.lit("csv_files_matched").alias("metric"), F.lit(1).alias("n")),
+        select_loose_csv(files, options.folder, options.patterns, options.recursive).select(
+            F.lit("csv_files_matched").alias("metric"), F.lit(1).alias("n")
+        ),
         archives.select(F.lit("archives_found").alias("metric"), F.lit(1).alias("n")),
-        counts.select(F.lit("archive_csv_members").alias("metric"), F.col("csv_members").alias("n")),
-        members.select(F.lit("members_matched").alias("metric"), F.lit(1).alias("n")),
+        archive_counts(archives).select(F.lit("archive_csv_members").alias("metric"), F.col("csv_members").alias("n")),
+        member_listing(archives, options.patterns).select(F.lit("members_matched").alias("metric"), F.lit(1).alias("n")),
         sources.select(
             F.when(F.col("encoding").isNull(), "files_skipped")
             .when(F.col("origin") == "loose", "files_loaded")
@@ -269,22 +286,26 @@ def summarize_run(files: DataFrame, run_at: str = RUN_AT, options: LoadOptions =
             .alias("metric"),
             F.lit(1).alias("n"),
         ),
-        export_readings(files, run_at, options).select(F.lit("rows_read").alias("metric"), F.lit(1).alias("n")),
-        read_export_batch(files, run_at, options).select(F.lit("rows_kept").alias("metric"), F.lit(1).alias("n")),
+        readings.select(F.lit("rows_read").alias("metric"), F.lit(1).alias("n")),
+        batch.select(F.lit("rows_kept").alias("metric"), F.lit(1).alias("n")),
     ]
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    names = [
-        "csv_files_matched", "archives_found", "archive_csv_members", "members_matched",
-        "files_loaded", "members_loaded", "files_skipped", "rows_read", "rows_kept",
-    ]
     # The metric names are a fixed list of nine rows.
-    all_metrics = spark.createDataFrame([(n,) for n in names], "metric string")
+    all_metrics = spark.createDataFrame([(n,) for n in SUMMARY_METRICS], "metric string")
     agg = df.groupBy("metric").agg(F.sum("n").cast("long").alias("count"))
     return all_metrics.join(agg, "metric", "left").select("metric", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+def summarize_run(files: DataFrame, run_at: str = RUN_AT, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Counts of one load, one row per metric, zeros included."""
+    sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive)
+    readings = to_readings(sources, run_at, options.drop_last)
+    batch = dedup_readings(readings, options.keep, options.value_type)
+    return summary_of(files, sources, readings, batch, options)
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and archives found, members matched, files loaded and skipped, rows read and kept."""
     return summarize_run(_files(spark, data_dir))

@@ -151,8 +151,10 @@ def ingest(
     else:
         opts = options or LoadOptions()
     stamp = run_at or now_stamp()
-    batch = read_export_batch(files, stamp, opts)
+    sources = export_sources(files, opts.folder, opts.patterns, opts.encodings, opts.recursive)
+    readings = to_readings(sources, stamp, opts.drop_last)
+    batch = dedup_readings(readings, opts.keep, opts.value_type)
     months = merge_into_store(spark, batch, store, stamp)
-    from loglake.plans.exports import summarize_run
+    from loglake.plans.exports import summary_of
 
-    return {"run_at": stamp, "months": months, "summary": summarize_run(files, stamp, opts)}
+    return {"run_at": stamp, "months": months, "summary": summary_of(files, sources, readings, batch, opts)}
