@@ -45,3 +45,30 @@ def require_time(text: Column | str, context: Column | None = None) -> Column:
     if context is not None:
         msg = F.concat(msg, F.lit(" in "), F.coalesce(context, F.lit("?")))
     return F.when(t.isNotNull() & parsed.isNull(), F.raise_error(msg)).otherwise(parsed)
+
+
+def _c(x: Column | str) -> Column:
+    return F.col(x) if isinstance(x, str) else x
+
+
+def trunc_hour(ts: Column | str) -> Column:
+    """A wall-clock time cut to the hour, without passing through any time zone.
+
+    ``date_trunc`` would return a zone-aware timestamp, so in a daylight-saving
+    session a reading at 02:30 on the spring-forward day would land at 03:00.
+    """
+    t = _c(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def trunc_minute(ts: Column | str) -> Column:
+    """A wall-clock time cut to the minute, without passing through any time zone."""
+    t = _c(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a wall-clock time, counting every day as 86,400 seconds."""
+    t = _c(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)

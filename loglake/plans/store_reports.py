@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import item_parts
+from loglake.functions.times import epoch_seconds, trunc_hour
 from loglake.functions.values import number_value
 from loglake.operators.series import forward_fill, previous_row, run_ids
 from loglake.sources.tables import read_table
@@ -58,7 +59,7 @@ FROM (SELECT *, {_NUM} AS num FROM store_readings) GROUP BY Item, year, month
 def hourly(store: DataFrame) -> DataFrame:
     num = number_value("Value")
     df = store.where(F.col("Time").isNotNull()).select(
-        "Item", F.date_trunc("hour", "Time").cast("timestamp_ntz").alias("hour"), "Time", num.alias("x")
+        "Item", trunc_hour("Time").alias("hour"), "Time", num.alias("x")
     ).where(F.col("x").isNotNull())
     return df.groupBy("Item", "hour").agg(
         F.count(F.lit(1)).alias("n"),
@@ -136,9 +137,9 @@ FROM store_readings WHERE Time IS NOT NULL
 def gaps(store: DataFrame, gap_seconds: int = 86400) -> DataFrame:
     df = store.where(F.col("Time").isNotNull()).select("Item", "Time")
     p = previous_row(df, "Item", "Time", ["Time"])
-    secs = (F.unix_micros(F.col("Time").cast("timestamp")) - F.unix_micros(F.col("prev_Time").cast("timestamp"))) / 1_000_000
+    secs = epoch_seconds("Time") - epoch_seconds("prev_Time")
     return p.where(F.col("prev_Time").isNotNull()).select(
-        "Item", F.col("prev_Time").alias("gap_start"), F.col("Time").alias("gap_end"), secs.cast("long").alias("gap_seconds_found")
+        "Item", F.col("prev_Time").alias("gap_start"), F.col("Time").alias("gap_end"), secs.alias("gap_seconds_found")
     ).where(F.col("gap_seconds_found") > gap_seconds)
 
 
@@ -219,7 +220,7 @@ FROM s WHERE Value IS NOT NULL GROUP BY Item, run_id HAVING count(*) >= 5
 
 def drift(store: DataFrame) -> DataFrame:
     num = number_value("Value")
-    days = F.unix_micros(F.col("Time").cast("timestamp")) / F.lit(86_400_000_000.0)
+    days = epoch_seconds("Time") / F.lit(86400.0)
     df = store.where(F.col("Time").isNotNull()).select("Item", F.year("Time").alias("year"), "Time", num.alias("y"), days.alias("x"))
     df = df.where(F.col("y").isNotNull())
     return (
@@ -622,7 +623,7 @@ def hourly_forecast(store: DataFrame, history_days: int = 28) -> DataFrame:
     recent = vals.join(last, "Item").where(
         F.col("Time") > F.col("last_time") - F.expr(f"INTERVAL {history_days} DAYS")
     )
-    hourly_means = recent.groupBy("Item", F.date_trunc("hour", "Time").alias("h")).agg(F.avg("x").alias("hm"))
+    hourly_means = recent.groupBy("Item", trunc_hour("Time").alias("h")).agg(F.avg("x").alias("hm"))
     profile = hourly_means.groupBy("Item", F.hour("h").alias("hod")).agg(
         F.avg("hm").alias("profile"), F.count(F.lit(1)).alias("days_seen")
     )
@@ -635,7 +636,7 @@ def hourly_forecast(store: DataFrame, history_days: int = 28) -> DataFrame:
     out = next_day.join(profile, ["Item", "hod"], "left").join(overall, "Item")
     return out.select(
         "Item",
-        (F.col("day").cast("timestamp_ntz") + F.make_interval(hours=F.col("hod"))).alias("hour"),
+        F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hod"), F.lit(0), F.lit(0)).alias("hour"),
         F.coalesce("profile", "level").alias("forecast"),
         F.coalesce("days_seen", F.lit(0)).alias("days_seen"),
         "n_hours",

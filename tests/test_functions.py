@@ -122,3 +122,37 @@ def test_selection_glob_reads_only_candidates(spark, tmp_path):
     assert selection_glob(["USER", "a*b"]) == "{*USER*.csv,*a\\*b*.csv,*.zip}"
     got = sorted(r["path"].rsplit("/", 1)[-1] for r in list_files(spark, str(tmp_path), selection_glob(["USER"])).collect())
     assert got == ["a_USER.csv", "c.zip"]
+
+
+def test_wall_clock_helpers_ignore_daylight_saving(spark):
+    from loglake.functions.times import epoch_seconds, trunc_hour, trunc_minute
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(
+            "SELECT timestamp_ntz'2024-03-10 02:30:45' AS t, timestamp_ntz'2024-03-10 01:59:59' AS a, "
+            "timestamp_ntz'2024-03-10 03:00:00' AS b"
+        )
+        r = df.select(
+            trunc_hour("t").alias("h"), trunc_minute("t").alias("m"), (epoch_seconds("b") - epoch_seconds("a")).alias("d"),
+            epoch_seconds("t").alias("e"),
+        ).first()
+        assert r["h"] == dt.datetime(2024, 3, 10, 2, 0)
+        assert r["m"] == dt.datetime(2024, 3, 10, 2, 30)
+        assert r["d"] == 3601
+        assert r["e"] == int((dt.datetime(2024, 3, 10, 2, 30, 45) - dt.datetime(1970, 1, 1)).total_seconds())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hourly_report_keeps_wall_clock_in_any_session_zone(spark):
+    from loglake.plans.store_reports import hourly
+    from loglake.schema import STORE_SCHEMA
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(dt.datetime(2024, 3, 10, 2, 30), "a", "1.0", "f", "s", 2024, 3)]
+        r = hourly(spark.createDataFrame(rows, STORE_SCHEMA)).first()
+        assert r["hour"] == dt.datetime(2024, 3, 10, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
