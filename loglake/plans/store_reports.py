@@ -548,7 +548,8 @@ def sigma_clip(store: DataFrame, k: float = 3.0) -> DataFrame:
             F.count(F.lit(1)).alias("n2"), F.avg("x").alias("m2"), F.stddev_pop("x").alias("s2")
         )
         upd = active.join(bounds, "Item").join(nxt, "Item", "left")
-        same = F.coalesce(F.col("n2"), F.lit(0)) == F.col("n")
+        # Nothing kept only happens with non-finite bounds (infinite values); the channel then stops.
+        same = F.col("n2").isNull() | (F.col("n2") == F.col("n"))
         upd = upd.select(
             "Item",
             "n_total",

@@ -167,3 +167,12 @@ def test_stuck_runs_cross_days(spark):
     rows += [(T(2024, 1, 8, 1, 0, 0), "a", None, "f", "s", 2024, 1), (T(2024, 1, 9, 1, 0, 0), "a", "5", "f", "s", 2024, 1)]
     got = [tuple(r) for r in sr.stuck_runs(spark.createDataFrame(rows, STORE_SCHEMA), 5).collect()]
     assert got == [("a", T(2024, 1, 1, 23), T(2024, 1, 7, 23), "5", 7)]
+
+
+def test_sigma_clip_with_infinite_values_keeps_every_channel(spark):
+    # Values made up for the test: an overflowing number next to ordinary ones.
+    rows = [(dt.datetime(2024, 1, 1, 0, 0, i), "c", v, "f", "s", 2024, 1) for i, v in enumerate(["1", "2", "1e999", "3"])]
+    rows += [(dt.datetime(2024, 1, 1, 0, 0, 9), "d", "5", "f", "s", 2024, 1)]
+    got = {r["Item"]: r for r in sr.sigma_clip(spark.createDataFrame(rows, STORE_SCHEMA)).collect()}
+    assert set(got) == {"c", "d"}
+    assert got["c"]["n_total"] == 4 and got["d"]["n_kept"] == 1
