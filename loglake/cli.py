@@ -27,7 +27,6 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--recursive", action="store_true", help="also select CSV files in subfolders")
     p.add_argument("--drop-last", choices=["always", "if_unnamed"], default="always")
     p.add_argument("--keep", choices=["first", "last"], default="first")
-    p.add_argument("--value-type", choices=["string", "double"], default="string")
     p.add_argument("--run-at", help="run stamp (ISO-8601); defaults to now, in UTC")
     return p.parse_args(argv)
 
@@ -41,7 +40,6 @@ def main(argv: list[str] | None = None) -> dict:
         recursive=args.recursive,
         drop_last=args.drop_last,
         keep=args.keep,
-        value_type=args.value_type,
     )
     result = ingest(spark, args.input, args.store, args.run_at, options)
     summary = {r["metric"]: r["count"] for r in result["summary"].collect()}

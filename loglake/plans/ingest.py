@@ -150,6 +150,8 @@ def ingest(
         files = list_files(spark, files, selection_glob(opts.patterns))
     else:
         opts = options or LoadOptions()
+    if opts.value_type != "string":
+        raise ValueError("the store keeps values as source text; read typed values with read_export_batch")
     stamp = run_at or now_stamp()
     sources = export_sources(files, opts.folder, opts.patterns, opts.encodings, opts.recursive)
     readings = to_readings(sources, stamp, opts.drop_last)

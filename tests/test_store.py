@@ -276,3 +276,8 @@ def test_command_line_entry(spark, tmp_path):
     out = main(["--input", inbox, "--store", store, "--run-at", "2025-04-01T00:00:00.000000"])
     assert out["months"] == ["year=2025/month=3"]
     assert out["summary"]["rows_kept"] == st.read_store(spark, store).count()
+
+
+def test_store_keeps_text_values(spark, tmp_path):
+    with pytest.raises(ValueError, match="source text"):
+        ingest(spark, str(tmp_path), str(tmp_path / "store"), options=LoadOptions(folder=str(tmp_path), value_type="double"))
