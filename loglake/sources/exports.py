@@ -28,7 +28,7 @@ def spread(files: DataFrame) -> DataFrame:
 
     A listing table stored in one Parquet row group arrives as a single partition,
     so one task would decode and explode every file.  Such small listings are dealt
-    round-robin over four tasks per core, which evens out skewed file sizes; a
+    round-robin over two tasks per core, which evens out skewed file sizes; a
     listing that is already split (a folder scan, or a large table) is left as it
     is and never re-shuffled.
     """

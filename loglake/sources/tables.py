@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def spread_small(df: DataFrame) -> DataFrame:
-    """Deal a table that arrives in fewer partitions than the cluster has cores over 4 x cores.
+    """Deal a table that arrives in fewer partitions than the cluster has cores over 2 x cores.
 
     A small table stored as one Parquet row group is read by a single task, and every
     step up to the first shuffle would run there.  This pays off for file listings,
@@ -21,7 +21,7 @@ def spread_small(df: DataFrame) -> DataFrame:
         return df
     if parts >= cores:
         return df
-    return df.repartition(4 * cores)
+    return df.repartition(2 * cores)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
