@@ -101,16 +101,16 @@ def test_interrupted_run_is_finished_by_a_restart(spark, store, tmp_path):
         (T(2024, 2, 1, 0, 0, 1), "a", "y", "g.csv", "2024-06-01T00:00:00", 2024, 2),
         (T(2024, 3, 1, 0, 0, 1), "a", "z", "g.csv", "2024-06-01T00:00:00", 2024, 3),
     ])
-    reference = str(tmp_path / "reference")
-    st.write_store(rows(spark, STORE_ROWS), reference)
-    merge_into_store(spark, batch, reference, "run-4")
+    uninterrupted = str(tmp_path / "uninterrupted")
+    st.write_store(rows(spark, STORE_ROWS), uninterrupted)
+    merge_into_store(spark, batch, uninterrupted, "run-4")
     attempt = stage_merge(spark, batch, store, "run-4")
     months = st.staged_months(spark, attempt)
     assert len(months) == 3
     # The first run stops after one month was swapped in.
     st.swap_month(spark, store, attempt, months[0])
     merge_into_store(spark, batch, store, "run-4")
-    assert as_set(st.read_store(spark, store)) == as_set(st.read_store(spark, reference))
+    assert as_set(st.read_store(spark, store)) == as_set(st.read_store(spark, uninterrupted))
 
 
 def test_empty_batch_leaves_store_alone(spark, store):
