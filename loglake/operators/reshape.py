@@ -64,7 +64,9 @@ def with_layout(sources: DataFrame, drop_last: str = "always", strict: bool = Tr
     )
 
 
-def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always", strict: bool = True) -> DataFrame:
+def to_readings(
+    sources: DataFrame, run_at: str, drop_last: str = "always", strict: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """Long readings of decoded export texts, null cells included, before any dedup.
 
     ``sources`` has the columns of :func:`loglake.sources.exports.export_sources`;
@@ -78,7 +80,9 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always", stri
     Adds ``origin`` and ``member_no`` to :data:`READING_COLUMNS` so that callers can
     order rows by arrival.  With ``strict=False`` nothing fails: an ``error`` column
     names a key collision or an over-long line instead, for callers that quarantine.
+    ``carry`` names further per-file columns of ``sources`` to keep on every reading.
     """
+    carry = list(carry)
     extra = [] if strict else ["file_error"]
     df = with_layout(sources, drop_last, strict).select(
         "origin",
@@ -91,6 +95,7 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always", stri
         "keys",
         "last_kept",
         *extra,
+        *carry,
         F.posexplode("lines").alias("pos", "line"),
     ).where((F.col("pos") >= 3) & (F.col("line") != ""))
     df = df.withColumn("cells", csv_cells(F.col("line")))
@@ -133,6 +138,7 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always", stri
         (F.col("pos") + 1).cast("int").alias("line_no"),
         time_text.alias("Time"),
         *([error.alias("error")] if error is not None else []),
+        *carry,
         F.inline(fields),
     )
     return df.select(
@@ -147,6 +153,7 @@ def to_readings(sources: DataFrame, run_at: str, drop_last: str = "always", stri
         "source_file",
         F.lit(run_at).alias("created_at"),
         *([] if strict else ["error"]),
+        *carry,
     )
 
 

@@ -86,9 +86,8 @@ def file_batch(
     read them; they are appended to ``keep`` so the caller can release them.
     """
     sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive, with_mtime=True)
-    readings = to_readings(sources, stamp, options.drop_last, strict=False)
-    mtimes = sources.select("path", "modification_time").distinct()
-    readings = readings.join(mtimes, "path", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    readings = to_readings(sources, stamp, options.drop_last, strict=False, carry=["modification_time"])
+    readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
     if keep is not None:
         keep.append(readings)
     good, quarantined = flag_problem_files(readings, sources)
