@@ -119,6 +119,8 @@ def stage_merge(spark: SparkSession, batch: DataFrame, store: str, run_at: str)
     # Distinct calendar months of the batch: bounded by the calendar, not by the data.
     months = [(r["year"], r["month"]) for r in saved.select("year", "month").distinct().collect()]
     if not months:
+        # Nothing to merge: drop the attempt folder this call just made.
+        st.delete_tree(spark, attempt)
         return None
     existing = st.read_store(spark, store)
     if st.has_data(spark, store):

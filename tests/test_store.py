@@ -117,6 +117,7 @@ def test_empty_batch_leaves_store_alone(spark, store):
     before = snapshot(store)
     assert merge_into_store(spark, rows(spark, []), store, "run-5") == []
     assert snapshot(store) == before
+    assert not os.path.exists(st.run_folder(store, "run-5")) or os.listdir(st.run_folder(store, "run-5")) == []
 
 
 def test_compaction_keeps_rows(spark, tmp_path):
