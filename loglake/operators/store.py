@@ -174,12 +174,18 @@ def run_folder(store: str, run_at: str) -> str:
     return f"{store.rstrip('/')}/{RUNS}/{run_id(store, run_at)}"
 
 
-def pending_attempt(spark: SparkSession, store: str, run_at: str) -> str | None:
-    """The staged attempt of an interrupted run that reached its ready marker, if any."""
+def _marker(spark: SparkSession, store: str, run_at: str) -> list[str] | None:
+    """Lines of a run's ready marker: the attempt folder, then the staged months."""
     marker = f"{run_folder(store, run_at)}/{READY}"
     if not path_exists(spark, marker):
         return None
-    return read_text(spark, marker).strip() or None
+    return [ln for ln in read_text(spark, marker).splitlines() if ln.strip()]
+
+
+def pending_attempt(spark: SparkSession, store: str, run_at: str) -> str | None:
+    """The staged attempt of an interrupted run that reached its ready marker, if any."""
+    lines = _marker(spark, store, run_at)
+    return lines[0].strip() if lines else None
 
 
 def new_attempt(store: str, run_at: str) -> str:
@@ -187,9 +193,14 @@ def new_attempt(store: str, run_at: str) -> str:
 
 
 def stage(spark: SparkSession, merged: DataFrame, store: str, run_at: str, attempt: str) -> None:
-    """Write the merged months of a run into its attempt folder and mark it ready."""
+    """Write the merged months of a run into its attempt folder and mark it ready.
+
+    The marker names the attempt and its months, so a restart can finish the swap
+    and still report every month of the run.
+    """
     write_partitioned(merged, f"{attempt}/new")
-    write_text(spark, f"{run_folder(store, run_at)}/{READY}", attempt)
+    months = staged_months(spark, attempt)
+    write_text(spark, f"{run_folder(store, run_at)}/{READY}", "\n".join([attempt, *months]))
 
 
 def staged_months(spark: SparkSession, attempt: str) -> list[str]:
@@ -209,21 +220,13 @@ def swap_month(spark: SparkSession, store: str, attempt: str, part: str) -> None
 
 
 def commit(spark: SparkSession, store: str, run_at: str, attempt: str) -> list[str]:
-    """Swap in every staged month of the attempt, then drop the run's folder.  Returns the months."""
-    parts = partition_dirs(spark, f"{attempt}/new")
+    """Swap in every staged month of the attempt, then drop the run's folder.  Returns all months of the run."""
+    lines = _marker(spark, store, run_at) or [attempt]
+    parts = staged_months(spark, attempt)
     for part in parts:
         swap_month(spark, store, attempt, part)
     delete_tree(spark, run_folder(store, run_at))
-    return parts
-
-
-def replace_months(spark: SparkSession, merged: DataFrame, store: str, run_at: str) -> list[str]:
-    """Stage and commit merged rows for the months they hold; finishes an interrupted run first."""
-    attempt = pending_attempt(spark, store, run_at)
-    if attempt is None:
-        attempt = new_attempt(store, run_at)
-        stage(spark, merged, store, run_at, attempt)
-    return commit(spark, store, run_at, attempt)
+    return sorted(set(parts) | set(lines[1:]))
 
 
 def write_store(df: DataFrame, store: str) -> None:

@@ -109,7 +109,7 @@ def test_interrupted_run_is_finished_by_a_restart(spark, store, tmp_path):
     assert len(months) == 3
     # The first run stops after one month was swapped in.
     st.swap_month(spark, store, attempt, months[0])
-    merge_into_store(spark, batch, store, "run-4")
+    assert merge_into_store(spark, batch, store, "run-4") == months
     assert as_set(st.read_store(spark, store)) == as_set(st.read_store(spark, uninterrupted))
 
 
