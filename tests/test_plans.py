@@ -55,3 +55,16 @@ def test_store_report_reads_only_needed_columns(spark, data_root):
     p = plan(sr.monthly_item_stats(spark, f"{data_root}/sf0.001"))
     schema = [ln for ln in p.splitlines() if ln.startswith("ReadSchema")][0]
     assert "source_file" not in schema and "created_at" not in schema and "Time" not in schema
+
+
+def test_channel_scans_window_by_channel_and_day(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    for df in (sr.forward_fill_readings(spark, d), sr.reading_gaps(spark, d), sr.stuck_value_runs(spark, d)):
+        windows = [ln for ln in plan(df).splitlines() if ln.startswith("Arguments:") and "windowspecdefinition(" in ln]
+        assert windows
+        for ln in windows:
+            # "Arguments: [functions], [partition keys], [order keys]"
+            partition_keys, order_keys = ln.rsplit("], [", 2)[-2:]
+            # Readings are windowed per (Item, day); a window per Item alone runs over the
+            # one-row-per-day summary, ordered by day.
+            assert "_seg" in partition_keys or order_keys.startswith("_seg")
