@@ -194,7 +194,7 @@ def ingest_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_value_types(readings: DataFrame) -> DataFrame:
     """Narrowest type per file and channel: empty, integer (64-bit), double or string."""
     v = F.col("Value")
-    is_int = v.rlike(INTEGER_PATTERN) & F.expr("try_cast(Value AS BIGINT)").isNotNull()
+    is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
     is_num = v.rlike(NUMBER_PATTERN)
     agg = readings.groupBy("path", "member", "Item").agg(
         F.count(v).alias("non_null"),
