@@ -134,11 +134,9 @@ def header_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_changes(files: DataFrame, folder: str = DEFAULT_FOLDER, patterns: Sequence[str] = DEFAULT_PATTERNS) -> DataFrame:
     """Per logger, day files whose key set differs from the logger's previous day file."""
     loose = select_loose_csv(files, folder, patterns).where(F.col("source_file").rlike(DAY_FILE_PATTERN))
-    opts = LoadOptions(folder=folder, patterns=patterns)
-    keys = _header_keys(export_sources(loose.drop("source_file", "depth"), opts.folder, opts.patterns, opts.encodings))
-    decoded = export_sources(loose.drop("source_file", "depth"), opts.folder, opts.patterns, opts.encodings).where(
-        F.col("encoding").isNotNull() & F.col("member").isNull()
-    )
+    sources = export_sources(loose.drop("source_file", "depth"), folder, patterns, ENCODINGS)
+    keys = _header_keys(sources)
+    decoded = sources.where(F.col("encoding").isNotNull() & F.col("member").isNull())
     per_file = decoded.select("path").join(
         keys.groupBy("path").agg(F.array_distinct(F.collect_list("key")).alias("keyset")), "path", "left"
     ).select(
