@@ -26,14 +26,18 @@ def _file_label(path: Column, member: Column) -> Column:
     return F.concat(path, F.when(member.isNotNull(), F.concat(F.lit("!"), member)).otherwise(F.lit("")))
 
 
-def with_layout(sources: DataFrame, drop_last: str = "always", strict: bool = True) -> DataFrame:
+def with_layout(
+    sources: DataFrame, drop_last: str = "always", strict: bool = True, keep_undecoded: bool = False
+) -> DataFrame:
     """Per decoded file: header columns plus ``width`` (fields of the first body line),
     ``last_kept`` (last kept field position), ``data_lines`` (non-empty lines after line 3)
     and ``keys`` checked for collisions.  Computed on the file's own row, no shuffle.
+    Undecoded rows are dropped unless ``keep_undecoded``.
     """
     if drop_last not in DROP_LAST_MODES:
         raise ValueError(f"drop_last must be one of {DROP_LAST_MODES}")
-    df = with_header_columns(sources.where(F.col("text").isNotNull()))
+    decoded = sources if keep_undecoded else sources.where(F.col("text").isNotNull())
+    df = with_header_columns(decoded)
     label = _file_label(F.col("path"), F.col("member"))
     body = F.filter(F.slice(F.col("lines"), 4, F.greatest(F.size("lines"), F.lit(1))), lambda ln: ln != "")
     df = df.withColumns(

@@ -216,20 +216,14 @@ def value_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_manifest(files: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
     """One line per selected file or member: origin, decoding, status and what it contributes.
 
-    Line and reading counts come from each file's own row (no explode): readings
-    = data lines x kept fields.
+    Line and reading counts come from each file's own row in one pass (no explode,
+    no join): readings = data lines x kept fields.
     """
     sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive)
-    layout = with_layout(sources, options.drop_last).select(
-        "path", "member", "data_lines", F.when(F.col("data_lines") > 0, F.greatest("last_kept", F.lit(0))).otherwise(0).alias("channels")
-    )
-    base = sources.select("origin", "path", "member", "member_no", "encoding")
-    # Both sides are one row per file; the join key is the file identity.
-    joined = base.join(layout, (base.path == layout.path) & base.member.eqNullSafe(layout.member), "left").select(
-        base.origin, base.path, base.member, base.member_no, base.encoding, layout.data_lines, layout.channels
-    )
+    layout = with_layout(sources, options.drop_last, keep_undecoded=True)
     loaded = F.col("encoding").isNotNull()
-    return joined.select(
+    channels = F.when(F.col("data_lines") > 0, F.greatest("last_kept", F.lit(0))).otherwise(0)
+    return layout.select(
         "origin",
         "path",
         "member",
@@ -237,8 +231,8 @@ def file_manifest(files: DataFrame, options: LoadOptions = LoadOptions()) -> Dat
         "encoding",
         F.when(loaded, "loaded").otherwise("skipped").alias("status"),
         F.when(loaded, F.col("data_lines")).alias("data_lines"),
-        F.when(loaded, F.col("channels").cast("int")).alias("channels"),
-        F.when(loaded, F.col("data_lines") * F.col("channels")).cast("long").alias("readings"),
+        F.when(loaded, channels.cast("int")).alias("channels"),
+        F.when(loaded, F.col("data_lines") * channels).cast("long").alias("readings"),
     )
 
 
