@@ -22,7 +22,7 @@ from loglake.plans.ingest import LoadOptions, dedup_readings, export_readings, r
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS
 from loglake.sources.archives import archive_counts, archive_entries, member_listing
 from loglake.sources.exports import export_sources
-from loglake.sources.files import in_folder, select_archives, select_loose_csv
+from loglake.sources.files import in_folder, matches_any, select_archives, select_loose_csv
 from loglake.sources.tables import read_table
 
 # Fixed run stamp of the named queries, later than every stamp in a stored history.
@@ -269,8 +269,19 @@ def summary_of(
             F.lit("csv_files_matched").alias("metric"), F.lit(1).alias("n")
         ),
         archives.select(F.lit("archives_found").alias("metric"), F.lit(1).alias("n")),
-        archive_counts(archives).select(F.lit("archive_csv_members").alias("metric"), F.col("csv_members").alias("n")),
-        member_listing(archives, options.patterns).select(F.lit("members_matched").alias("metric"), F.lit(1).alias("n")),
+        # One pass over the archives' entry lists gives both member counts.
+        archive_entries(archives).select(
+            F.explode(
+                F.array(
+                    F.when(F.col("member").endswith(".csv"), F.lit("archive_csv_members")),
+                    F.when(
+                        F.col("member").endswith(".csv") & ~F.col("is_dir") & matches_any(F.col("member"), options.patterns),
+                        F.lit("members_matched"),
+                    ),
+                )
+            ).alias("metric"),
+            F.lit(1).alias("n"),
+        ).where(F.col("metric").isNotNull()),
         sources.select(
             F.when(F.col("encoding").isNull(), "files_skipped")
             .when(F.col("origin") == "loose", "files_loaded")
