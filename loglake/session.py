@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,19 +31,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  The
-    library never invents a machine-local folder: on a cluster every executor must
-    see the same path.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Only a
+    session that runs in one process and names neither gets a temporary folder; on a
+    cluster every executor must see the same path, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder that every executor can reach"
-        )
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    context = spark.sparkContext
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="loglake-"))
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
