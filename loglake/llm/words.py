@@ -38,8 +38,9 @@ def seeds(n: int, salt: int) -> np.ndarray:
 BYTES = np.arange(256)
 #: Bytes between words: ASCII white space.
 WHITE_SPACE = (BYTES == 32) | ((BYTES >= 9) & (BYTES <= 13))
-#: A number for each byte, with A-Z as a-z.
-BYTE_NUMBERS = seeds(256, 1)[np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES)]
+#: A number for each byte, and the same with A-Z as a-z.
+CASED = seeds(256, 1)
+LOWERED = CASED[np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES)]
 
 
 @cache
@@ -78,10 +79,10 @@ def find_words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = WHITE
     return np.flatnonzero(word[1:] & (~word[:-1] | cut)), np.flatnonzero(word[:-1] & (~word[1:] | cut))
 
 
-def running_hash(data: np.ndarray) -> np.ndarray:
+def running_hash(data: np.ndarray, numbers: np.ndarray = LOWERED) -> np.ndarray:
     """Sums from which hash_ranges takes the number of any range of data."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_NUMBERS[data] * powers(_room(len(data)))[0][: len(data)], out=total[1:])
+    np.cumsum(numbers[data] * powers(_room(len(data)))[0][: len(data)], out=total[1:])
     return total
 
 
