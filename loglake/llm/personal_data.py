@@ -197,3 +197,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
     rest = F.aggregate(by_start, begin, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
+def strict_finds(text: Column) -> Column:
+    """What is in a strict form in a text, as an array of kind, start and stop."""
+    return F.concat(*(F.transform(spans, _spanned(place)) for place, spans in enumerate(strict_spans(text).values())))
