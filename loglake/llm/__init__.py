@@ -12,5 +12,11 @@
 - ``top_vectors``: exact search for the highest inner products.
 
 ``queries`` applies them to the tables of a data folder.  Steps that Spark's functions cannot express run as
-vectorised NumPy code on Arrow batches; executors need this package on their path (``--py-files``).
+vectorised NumPy code on Arrow batches. Their functions travel with the tasks, so executors need no copy of this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,6 @@ number with a chance of about 2**-60; callers that compare sets of words or shin
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,15 +42,20 @@ CASED = seeds(256, 1)
 LOWERED = CASED[np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES)]
 
 
-@cache
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash's base and of its inverse, for positions below size."""
-    out = []
-    for base in (BASE, INVERSE):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+class Powers(dict):
+    """Powers of the hash's base and of its inverse, for positions below a size. Computed in each task, never sent to it."""
+
+    def __missing__(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        steps = np.full((2, size), [[BASE], [INVERSE]], np.uint64)
+        steps[:, 0] = 1
+        self[size] = tuple(np.multiply.accumulate(steps, axis=1))
+        return self[size]
+
+    def __reduce__(self) -> tuple:
+        return Powers, ()
+
+
+POWERS = Powers()
 
 
 def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,13 +86,13 @@ def find_words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = WHITE
 def running_hash(data: np.ndarray, numbers: np.ndarray = LOWERED) -> np.ndarray:
     """Sums from which hash_ranges takes the number of any range of data."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(numbers[data] * powers(_room(len(data)))[0][: len(data)], out=total[1:])
+    np.cumsum(numbers[data] * POWERS[_room(len(data))][0][: len(data)], out=total[1:])
     return total
 
 
 def hash_ranges(total: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The number of each range of bytes, whatever its place."""
-    down = powers(_room(len(total) - 1))[1]
+    down = POWERS[_room(len(total) - 1)][1]
     return mix((total[stops] - total[starts]) * down[starts] + (stops - starts).astype(np.uint64))
 
 
