@@ -9,6 +9,8 @@ from loglake.schema import SEP
 
 # SEP as a regular expression.
 SEP_PATTERN = r"<\|>"
+# The time column's base key: it gets no channel, but a channel headed like it is a repeat.
+TIME_BASE = f"{SEP}Time{SEP}"
 
 
 def _c(x: Column | str) -> Column:
@@ -21,14 +23,12 @@ def numbered_keys(bases: Column) -> Column:
     The first use of a base stays bare; its k-th repeat becomes ``base_k``.  The
     count of earlier equal entries is taken per position, so no shuffle is needed.
     """
-    return F.transform(
-        bases,
-        lambda b, i: F.when(
-            F.size(F.filter(F.slice(bases, 1, i), lambda x: x == b)) == 0, b
-        ).otherwise(
-            F.concat(b, F.lit("_"), F.size(F.filter(F.slice(bases, 1, i), lambda x: x == b)).cast("string"))
-        ),
-    )
+
+    def numbered(base: Column, i: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(bases, 1, i), lambda x: x == base)) + (base == TIME_BASE).cast("int")
+        return F.when(earlier == 0, base).otherwise(F.concat(base, F.lit("_"), earlier.cast("string")))
+
+    return F.transform(bases, numbered)
 
 
 def header_bases(ids: Column, names: Column, units: Column) -> Column:

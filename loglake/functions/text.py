@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 # Unicode white space at either end, as Python's str.strip removes it (tabs and U+3000 included).
 _EDGE_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
-# A comma outside double quotes: an even number of quotes follows it up to the end of the line.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted from its first character, or plain text in which quotes mean nothing.  No part gives
+# back what it has taken, so lines with thousands of quoted fields need no deep stack.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"([^,]*+)$'
 
 
 def _c(x: Column | str) -> Column:
@@ -33,16 +35,16 @@ def base_name(path: Column | str) -> Column:
 def csv_cells(line: Column | str) -> Column:
     """Fields of one CSV line.
 
-    A double-quoted field may hold commas; doubled quotes inside it stand for one.
-    Lines without a quote take the plain split and skip the unquoting, which is the
-    common case.
+    A field that starts with a double quote may hold commas, and doubled quotes inside it
+    stand for one.  Quotes elsewhere are plain text, as is one that is never closed.
+    Lines without a quote take the plain split, which is the common case.
     """
     ln = _c(line)
     quoted = F.transform(
-        F.split(ln, _UNQUOTED_COMMA, -1),
+        F.regexp_extract_all(F.concat(F.lit(","), ln), F.lit(_FIELD), F.lit(1)),
         lambda c: F.when(
-            c.startswith('"') & c.endswith('"') & (F.length(c) >= 2),
-            F.replace(F.substr(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"')),
+            c.rlike(_QUOTED),
+            F.concat(F.replace(F.regexp_extract(c, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(c, _QUOTED, 2)),
         ).otherwise(c),
     )
     return F.when(F.instr(ln, '"') > 0, quoted).otherwise(F.split(ln, ",", -1))

@@ -122,17 +122,14 @@ def to_readings(
         ),
     ).otherwise(F.array().cast("array<struct<Item:string,Value:string>>"))
     cell0 = F.nullif(F.get(F.col("cells"), 0), F.lit(""))
-    time_text = cell0 if not strict else F.when(
-        too_long,
-        F.raise_error(
-            F.concat(
-                F.lit("body line "),
-                (F.col("pos") + 1).cast("string"),
-                F.lit(" is longer than the first body line in "),
-                _file_label(F.col("path"), F.col("member")),
-            )
-        ),
-    ).otherwise(cell0)
+    if strict:  # part of what every reading is made from, so that no choice of columns skips the check
+        message = F.concat(
+            F.lit("body line "),
+            (F.col("pos") + 1).cast("string"),
+            F.lit(" is longer than the first body line in "),
+            _file_label(F.col("path"), F.col("member")),
+        )
+        fields = F.when(too_long, F.raise_error(message)).otherwise(fields)
     df = df.select(
         "origin",
         "path",
@@ -140,7 +137,7 @@ def to_readings(
         "member_no",
         "source_file",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        time_text.alias("Time"),
+        cell0.alias("Time"),
         *([error.alias("error")] if error is not None else []),
         *carry,
         F.inline(fields),

@@ -4,17 +4,19 @@ Writes go through a staged, month-scoped commit so that a run stopped at any
 point can be finished by running it again with the same arguments:
 
 1. the merged rows of every touched month are written to
-   ``<store>/_runs/<run id>/<attempt>/new`` (a hidden folder, ignored by readers);
-2. a ``_READY`` marker names that attempt;
+   ``<store>/_runs/<run id>/<attempt>/new`` (a hidden folder);
+2. a ``_READY`` marker that names the attempt appears, by a rename.  This is the
+   switch: from now on :func:`read_store` takes all months of the run from there;
 3. each touched month folder is swapped in: the old folder (if any) moves aside
    into the run folder, the new one moves into place;
 4. the run folder is removed.
 
-A restart that finds ``_READY`` only finishes step 3 for the months still
-waiting; without it, the store is untouched and the run is simply redone.  Only
-the months of the batch are read and rewritten; all other partitions keep their
-files.  Folder moves use the Hadoop FileSystem of the store path; they are
-atomic per folder on HDFS and local disks, not on object stores.
+So :func:`read_store` sees either none or all of a run, and no month missing or
+doubled in between.  Without the marker the run never happened and is simply
+redone.  With it, whoever writes next first finishes step 3, whatever stamp it
+runs under.  Only the months of the batch are read and rewritten; all other
+partitions keep their files.  Moves use the Hadoop FileSystem of the store path;
+they are atomic on HDFS and local disks, not on object stores.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from loglake.schema import STORE_COLUMNS, STORE_SCHEMA
 
 RUNS = "_runs"
 READY = "_READY"
+FINISHED = "_FINISHED"
 
 
 # ---------------------------------------------------------------- file system helpers
@@ -102,16 +105,35 @@ def partition_dirs(spark: SparkSession, root: str) -> list[str]:
 # ---------------------------------------------------------------- reading
 
 
+def waiting_months(spark: SparkSession, store: str) -> list[tuple[str, list[str]]]:
+    """Folders of ready runs, oldest first, with their month folders not yet swapped in."""
+    found = []
+    for run in ready_runs(spark, store):
+        new = f"{_marker(spark, run)[0]}/new"
+        if parts := partition_dirs(spark, new):
+            found.append((new, parts))
+    return found
+
+
 def has_data(spark: SparkSession, store: str) -> bool:
-    """True when the store holds at least one Parquet file in a partition folder."""
-    return bool(partition_dirs(spark, store))
+    """True when the store holds at least one month, in place or waiting to be swapped in."""
+    return bool(partition_dirs(spark, store) or waiting_months(spark, store))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The store as a DataFrame with the fixed schema; empty when the folder holds no data."""
-    if not has_data(spark, store):
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
+    """The store as a DataFrame with the fixed schema; empty when the folder holds no data.
+
+    Months of a run that is ready but not yet in place are read from where they wait.
+    """
+    waiting = waiting_months(spark, store)
+    if partition_dirs(spark, store):
+        rows = spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
+    else:
+        rows = spark.createDataFrame([], STORE_SCHEMA)
+    for new, parts in waiting:
+        stale = F.coalesce(month_filter([month_of(part) for part in parts]), F.lit(False))
+        rows = rows.where(~stale).unionAll(spark.read.schema(STORE_SCHEMA).parquet(new).select(*STORE_COLUMNS))
+    return rows
 
 
 def month_filter(months: list[tuple[int | None, int | None]]) -> Column:
@@ -144,8 +166,9 @@ def range_by_key(df: DataFrame, partitions: int | None = None) -> DataFrame:
     and a hot month is split over several tasks.  The partitioning also satisfies a
     window or grouping on (Time, Item), so a merge before the write adds no shuffle.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, "Time", "Item")
+    if partitions:
+        return df.repartitionByRange(partitions, "Time", "Item")
+    return df.repartitionByRange("Time", "Item")  # adaptive execution joins small ranges, so small merges write few files
 
 
 def sort_for_write(df: DataFrame) -> DataFrame:
@@ -174,18 +197,26 @@ def run_folder(store: str, run_at: str) -> str:
     return f"{store.rstrip('/')}/{RUNS}/{run_id(store, run_at)}"
 
 
-def _marker(spark: SparkSession, store: str, run_at: str) -> list[str] | None:
-    """Lines of a run's ready marker: the attempt folder, then the staged months."""
-    marker = f"{run_folder(store, run_at)}/{READY}"
+def _marker(spark: SparkSession, run: str) -> list[str] | None:
+    """Lines of a run folder's ready marker: the attempt folder, then the staged months."""
+    marker = f"{run}/{READY}"
     if not path_exists(spark, marker):
         return None
-    return [ln for ln in read_text(spark, marker).splitlines() if ln.strip()]
+    return [ln.strip() for ln in read_text(spark, marker).splitlines() if ln.strip()]
+
+
+def ready_runs(spark: SparkSession, store: str) -> list[str]:
+    """Folders of runs with a ready marker, oldest first."""
+    fs, _ = hadoop_fs(spark, store)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{RUNS}/*/{READY}"))
+    marked = sorted((m.getModificationTime(), m.getPath().getParent().toString()) for m in found or [])
+    return [run for _, run in marked]
 
 
 def pending_attempt(spark: SparkSession, store: str, run_at: str) -> str | None:
     """The staged attempt of an interrupted run that reached its ready marker, if any."""
-    lines = _marker(spark, store, run_at)
-    return lines[0].strip() if lines else None
+    lines = _marker(spark, run_folder(store, run_at))
+    return lines[0] if lines else None
 
 
 def new_attempt(store: str, run_at: str) -> str:
@@ -200,7 +231,8 @@ def stage(spark: SparkSession, merged: DataFrame, store: str, run_at: str, attem
     """
     write_partitioned(merged, f"{attempt}/new")
     months = staged_months(spark, attempt)
-    write_text(spark, f"{run_folder(store, run_at)}/{READY}", "\n".join([attempt, *months]))
+    write_text(spark, f"{attempt}/marker", "\n".join([attempt, *months]))
+    move_path(spark, f"{attempt}/marker", f"{run_folder(store, run_at)}/{READY}")
 
 
 def staged_months(spark: SparkSession, attempt: str) -> list[str]:
@@ -221,7 +253,7 @@ def swap_month(spark: SparkSession, store: str, attempt: str, part: str) -> None
 
 def commit(spark: SparkSession, store: str, run_at: str, attempt: str) -> list[str]:
     """Swap in every staged month of the attempt, then drop the run's folder.  Returns all months of the run."""
-    lines = _marker(spark, store, run_at) or [attempt]
+    lines = _marker(spark, run_folder(store, run_at)) or [attempt]
     parts = staged_months(spark, attempt)
     for part in parts:
         swap_month(spark, store, attempt, part)
@@ -229,6 +261,22 @@ def commit(spark: SparkSession, store: str, run_at: str, attempt: str) -> list[s
     return sorted(set(parts) | set(lines[1:]))
 
 
+def finish_other_runs(spark: SparkSession, store: str, run_at: str) -> None:
+    """Put the months of every ready run in place, oldest first, but for the run with this stamp.
+
+    Every writer calls this before it reads the store.  The folders of such runs stay,
+    with the files that were replaced; only their markers change.
+    """
+    own = run_id(store, run_at)
+    for run in ready_runs(spark, store):
+        if run.rstrip("/").endswith(own):
+            continue
+        attempt = _marker(spark, run)[0]
+        for part in staged_months(spark, attempt):
+            swap_month(spark, store, attempt, part)
+        move_path(spark, f"{run}/{READY}", f"{attempt}/{FINISHED}")
+
+
 def write_store(df: DataFrame, store: str) -> None:
     """Write store rows as a fresh partitioned store (the folder must not exist)."""
     write_partitioned(layout_for_write(df), store)
@@ -253,6 +301,7 @@ def compact(spark: SparkSession, store: str, target_bytes: int = 128 * 1024 * 10
     never see it missing or doubled after the commit.  Returns the months rewritten.
     """
     stamp = run_at or f"compact-{uuid.uuid4().hex}"
+    finish_other_runs(spark, store, stamp)
     attempt = pending_attempt(spark, store, stamp)
     if attempt is None:
         fs, _ = hadoop_fs(spark, store)

@@ -420,12 +420,16 @@ def flag_problem_files(readings: DataFrame, sources: DataFrame) -> tuple[DataFra
     rejected = sources.where(F.col("encoding").isNull()).select(
         "path", "member", "source_file", F.lit("encoding").alias("reason"), F.lit(None).cast("int").alias("first_line")
     )
+    # Colliding keys stop a load even where no body line follows.
+    headers = with_layout(sources, strict=False).where(F.col("file_error").isNotNull() & (F.col("data_lines") == 0)).select(
+        "path", "member", "source_file", F.col("file_error").alias("reason"), F.lit(None).cast("int").alias("first_line")
+    )
     good = parsed.join(
         bad_files.select("path", "member"),
         (parsed.path == bad_files.path) & parsed.member.eqNullSafe(bad_files.member),
         "left_anti",
     ).drop("error")
-    return good, bad_files.unionByName(rejected)
+    return good, bad_files.unionByName(rejected).unionByName(headers)
 
 
 def preflight(files: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:

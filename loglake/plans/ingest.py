@@ -96,8 +96,9 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, run_at:
 
     The batch is materialised once in the run folder so that its months and the
     merge see the same rows.  A run that was interrupted after staging is finished
-    from its staged files instead of being recomputed.
+    from its staged files instead of being recomputed, also by a run with another stamp.
     """
+    st.finish_other_runs(spark, store, run_at)
     pending = st.pending_attempt(spark, store, run_at)
     if pending is not None:
         return st.commit(spark, store, run_at, pending)

@@ -227,11 +227,11 @@ def drift(store: DataFrame) -> DataFrame:
         df.groupBy("Item", "year")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.count_distinct("Time").alias("_times"),
+            (F.min("Time") < F.max("Time")).alias("_spread"),
             F.regr_slope("y", "x").alias("slope_per_day"),
             F.avg("y").alias("mean_value"),
         )
-        .where(F.col("_times") >= 2)
+        .where("_spread")
         .select("Item", F.col("year").cast("int").alias("year"), "n", "slope_per_day", "mean_value")
     )
 
@@ -312,24 +312,43 @@ def approx_distinct_items_per_month(spark: SparkSession, data_dir: str) -> DataF
     return distinct_per_month(_store(spark, data_dir))
 
 
+#: Rows of one channel are dealt over this many tasks when a model of its channel is joined to them.
+SALTS = 32
+#: Independent draws of a sample; that one Item misses its bound in all has a chance of about 1e-12.
+DRAWS = 3
+
+
+def join_model(readings: DataFrame, model: DataFrame) -> DataFrame:
+    """Readings with their channel's row of ``model``; null Items meet theirs.
+
+    A hot channel is spread over several tasks, and an aggregation by Item that follows
+    has to exchange again, so it is partial first.
+    """
+    salted = model.withColumnRenamed("Item", "_item").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = readings.withColumn("_deal", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+    return dealt.join(salted, (F.col("_deal") == F.col("_salt")) & F.col("Item").eqNullSafe(F.col("_item"))).drop("_deal", "_salt", "_item")
+
+
 def sample_per_item(store: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Stratified sample: each row kept with probability ``fraction``, at least one row per Item.
 
     A row's draw is a hash of (seed, Time, Item), so the same seed gives the same
-    rows and no shuffle is needed for the draw.  Items whose draw keeps nothing
-    contribute their lowest-draw row instead (a partial aggregate per Item).
+    rows and no shuffle is needed for the draw.  An Item whose first draw
+    misses the expected number by over four standard deviations and one takes the next of
+    ``DRAWS`` draws; one that keeps nothing contributes its lowest-draw row instead.
     """
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("Time"), F.col("Item")), F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("_u")
-    cols = store.columns
-    drawn = store.select(*cols, u)
-    kept = drawn.where(F.col("_u") < fraction).select(*cols)
-    lowest = (
-        drawn.groupBy("Item")
-        .agg(F.min(F.struct("_u", *[c for c in cols if c != "Item"])).alias("m"))
-        .where(F.col("m._u") >= fraction)
-        .select(*[F.col(f"m.{c}").alias(c) if c != "Item" else F.col("Item") for c in cols])
+    draws = [F.pmod(F.xxhash64(F.lit(seed + i), "Time", "Item"), F.lit(1 << 53)) / float(1 << 53) for i in range(DRAWS)]
+    n = F.count("*")
+    room = 4 * F.sqrt(n * fraction * (1 - fraction)) + 1
+    counts = store.groupBy("Item").agg(
+        F.coalesce(
+            *(F.when(F.abs(F.count_if(draw < fraction) - n * fraction) <= room, i) for i, draw in enumerate(draws)), F.lit(0)
+        ).alias("_draw"),
+        F.array(*(F.min(draw) for draw in draws)).alias("_lowest"),
     )
-    return kept.unionByName(lowest)
+    drawn = join_model(store.withColumn("_draws", F.array(*draws)), counts)
+    own, lowest = (F.get(c, F.col("_draw")) for c in ("_draws", "_lowest"))
+    return drawn.where((own < fraction) | (own == lowest)).select(*store.columns)
 
 
 def sample_readings_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,7 +562,7 @@ def sigma_clip(store: DataFrame, k: float = 3.0) -> DataFrame:
             F.greatest("lo", F.col("m") - k * F.col("s")).alias("lo2"),
             F.least("hi", F.col("m") + k * F.col("s")).alias("hi2"),
         )
-        kept = vals.join(bounds, "Item").where((F.col("x") >= F.col("lo2")) & (F.col("x") <= F.col("hi2")))
+        kept = join_model(vals, bounds).where((F.col("x") >= F.col("lo2")) & (F.col("x") <= F.col("hi2")))
         nxt = kept.groupBy("Item").agg(
             F.count(F.lit(1)).alias("n2"), F.avg("x").alias("m2"), F.stddev_pop("x").alias("s2")
         )
@@ -582,6 +601,12 @@ def sigma_clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ models fitted per channel
 
 
+def before_wrong_clocks(store: DataFrame) -> DataFrame:
+    """Readings without those dated over a day after the run that stored them, as loggers with a wrong clock write them."""
+    stored = F.col("created_at").try_cast("timestamp_ntz")
+    return store.where(stored.isNull() | (F.col("Time") <= stored + F.expr("INTERVAL 1 DAY")))
+
+
 def anomaly_scores(store: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
     """Robust z-score of every numeric reading against its channel's median and MAD.
 
@@ -593,14 +618,14 @@ def anomaly_scores(store: DataFrame, threshold: float = 3.5, accuracy: int = 100
     x = number_value("Value")
     vals = store.select("Time", "Item", "Value", x.alias("x")).where(F.col("x").isNotNull())
     med = vals.groupBy("Item").agg(F.percentile_approx("x", 0.5, accuracy).alias("median"))
-    dev = vals.join(med, "Item").withColumn("d", F.abs(F.col("x") - F.col("median")))
+    dev = join_model(vals, med).withColumn("d", F.abs(F.col("x") - F.col("median")))
     mad = dev.groupBy("Item").agg(F.percentile_approx("d", 0.5, accuracy).alias("mad"))
     scale = F.col("mad") * F.lit(1.4826)
-    scored = dev.join(mad, "Item").withColumn(
+    scored = join_model(dev, mad).withColumn(
         "score", F.when(scale > 0, F.col("d") / scale).when(F.col("d") == 0, F.lit(0.0))
     )
     return scored.select(
-        "Time", "Item", "Value", F.col("x").alias("value"), "median", "mad", "score",
+        "Time", "Item", "Value", F.col("x").alias("numeric_value"), "median", "mad", "score",
         F.coalesce(F.col("score") > threshold, F.col("d") > 0).alias("is_anomaly"),
     )
 
@@ -613,18 +638,18 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_forecast(store: DataFrame, history_days: int = 28) -> DataFrame:
     """Next-day hourly mean per numeric channel from an hour-of-day profile.
 
-    Per channel, the last ``history_days`` days before its latest reading are
-    reduced to hourly means; the forecast for each hour of the following day is
+    Readings from wrong clocks are left out.  All others are reduced to hourly means,
+    and the last ``history_days`` days before a channel's latest hour are its history; the forecast for each hour of the following day is
     the mean of that hour of day over the history (seasonal average), falling back
     to the channel's mean over the history for hours never seen.
     """
     x = number_value("Value")
-    vals = store.where(F.col("Time").isNotNull()).select("Item", "Time", x.alias("x")).where(F.col("x").isNotNull())
-    last = vals.groupBy("Item").agg(F.max("Time").alias("last_time"))
-    recent = vals.join(last, "Item").where(
-        F.col("Time") > F.col("last_time") - F.expr(f"INTERVAL {history_days} DAYS")
+    vals = before_wrong_clocks(store.where(F.col("Time").isNotNull())).select("Item", "Time", x.alias("x"))
+    hourly = vals.where(F.col("x").isNotNull()).groupBy("Item", trunc_hour("Time").alias("h")).agg(F.avg("x").alias("hm"))
+    last = hourly.groupBy("Item").agg(F.max("h").alias("last_time"))
+    hourly_means = hourly.join(last, "Item").where(
+        F.col("h") > F.col("last_time") - F.expr(f"INTERVAL {history_days} DAYS")
     )
-    hourly_means = recent.groupBy("Item", trunc_hour("Time").alias("h")).agg(F.avg("x").alias("hm"))
     profile = hourly_means.groupBy("Item", F.hour("h").alias("hod")).agg(
         F.avg("hm").alias("profile"), F.count(F.lit(1)).alias("days_seen")
     )
@@ -649,13 +674,14 @@ def value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_forecast(_store(spark, data_dir))
 
 
-def profile_clusters(store: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+def profile_clusters(store: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
     """Channels grouped by the shape of their daily profile with k-means.
 
     A channel's profile is its mean numeric value per hour of day, standardised
     across the 24 hours (hours without data take the channel mean), so channels
     with the same daily shape cluster together whatever their unit or level.
-    The clustering runs in Spark ML on one row per channel.
+    The clustering runs in Spark ML on one row per channel.  Without ``k`` there is a
+    cluster for every three channels, up to 1,000, so that clusters stay small.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -679,7 +705,7 @@ def profile_clusters(store: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     n_items = feats.count()
     if n_items == 0:
         return feats.select("Item", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"), "hours_seen")
-    model = KMeans(k=max(1, min(k, n_items)), seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
+    model = KMeans(k=max(1, min(k or min(1000, -(-n_items // 3)), n_items)), seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     centers = model.clusterCenters()
     pred = model.transform(feats)
     center_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
@@ -739,8 +765,11 @@ def level_shifts(
         F.sqrt(vb).alias("sd_before"),
         F.sqrt(va).alias("sd_after"),
     ).where((F.col("n_before") >= min_points) & (F.col("n_after") >= min_points))
-    se = F.sqrt(F.col("sd_before") ** 2 / F.col("n_before") + F.col("sd_after") ** 2 / F.col("n_after"))
-    ratio = F.when(F.col("sd_before") > 0, F.col("sd_after") / F.col("sd_before"))
+    # A constant side has a tiny spread instead of none, so that a change from or to it scores highest on its own day.
+    level = F.greatest(F.abs("mean_before"), F.abs("mean_after"), F.lit(1.0)) * 1e-6
+    before_sd, after_sd = F.greatest("sd_before", level), F.greatest("sd_after", level)
+    se = F.sqrt(before_sd**2 / F.col("n_before") + after_sd**2 / F.col("n_after"))
+    ratio = after_sd / before_sd
     scored = stats.withColumns(
         {
             "level_t": F.when(se > 0, F.abs(F.col("mean_after") - F.col("mean_before")) / se),

@@ -70,7 +70,7 @@ def header_keys(text: str):
         return [], 0, lines
     rows = [lines[i].strip().split(",") for i in range(3)]
     n = min(len(r) for r in rows)
-    keys, seen = [], {}
+    keys, seen = [], {SEP + "Time" + SEP: 1}
     for p in range(1, n):
         base = SEP.join([rows[0][p], rows[1][p], rows[2][p]])
         k = seen.get(base, 0)

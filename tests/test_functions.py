@@ -1,5 +1,6 @@
 """Column functions: time parsing, numbers, CSV cells, header keys, white space, encodings."""
 
+import csv
 import datetime as dt
 
 import pytest
@@ -73,10 +74,17 @@ def test_number_value(spark, text, want):
         ('2024/1/1 0:0:0,"1,5",x', ["2024/1/1 0:0:0", "1,5", "x"]),
         ('t,"say ""hi"", ok",2', ["t", 'say "hi", ok', "2"]),
         ('t,"",3', ["t", "", "3"]),
+        ('t,5" pipe,3', ["t", '5" pipe', "3"]),
+        ('t,5" pipe,6" pipe,"a,b"c,', ["t", '5" pipe', '6" pipe', "a,bc", ""]),
+        ('"",,""""', ["", "", '"']),
     ],
 )
 def test_csv_cells(spark, line, want):
-    assert one(spark, csv_cells, line) == want
+    assert one(spark, csv_cells, line) == want == next(csv.reader([line])) or line == ""
+
+
+def test_a_line_of_many_quoted_cells_loads(spark):
+    assert one(spark, csv_cells, ",".join(['"a,""b"""'] * 10_000)) == ['a,"b"'] * 10_000
 
 
 def test_strip_unicode_white_space(spark):

@@ -282,3 +282,44 @@ def test_command_line_entry(spark, tmp_path):
 def test_store_keeps_text_values(spark, tmp_path):
     with pytest.raises(ValueError, match="source text"):
         ingest(spark, str(tmp_path), str(tmp_path / "store"), options=LoadOptions(folder=str(tmp_path), value_type="double"))
+
+
+def other_run(spark, store, stamp):
+    batch = rows(spark, [(T(2024, 2, 1, 0, 0, 30), "b", "5.0", "h.csv", stamp, 2024, 2)])
+    return merge_into_store(spark, batch, store, stamp)
+
+
+@pytest.mark.parametrize("swapped", [0, 1, 2, "half"])
+def test_a_run_stopped_anywhere_is_finished_by_one_with_another_stamp(spark, store, swapped):
+    before = as_set(st.read_store(spark, store))
+    new = [
+        (T(2024, 1, 5), "b", "1", "g.csv", "2024-06-01T00:00:00", 2024, 1),
+        (T(2024, 2, 5), "b", "2", "g.csv", "2024-06-01T00:00:00", 2024, 2),
+    ]
+    attempt = stage_merge(spark, rows(spark, new), store, "2024-06-01T00:00:00")
+    wanted = before | set(new)
+    assert as_set(st.read_store(spark, store)) == wanted  # the marker is the switch
+    months = st.staged_months(spark, attempt)
+    for part in months[: 1 if swapped == "half" else swapped]:
+        if swapped == "half":  # stopped between the two moves of a month
+            st.move_path(spark, f"{store}/{part}", f"{attempt}/replaced/{part}")
+        else:
+            st.swap_month(spark, store, attempt, part)
+        assert as_set(st.read_store(spark, store)) == wanted
+    other_run(spark, store, "2024-07-01T00:00:00")
+    wanted = wanted | {(T(2024, 2, 1, 0, 0, 30), "b", "5.0", "h.csv", "2024-07-01T00:00:00", 2024, 2)}
+    assert as_set(st.read_store(spark, store)) == wanted
+    merge_into_store(spark, rows(spark, new), store, "2024-06-01T00:00:00")
+    assert as_set(st.read_store(spark, store)) == wanted
+
+
+def test_a_small_merge_writes_few_files(spark, tmp_path):
+    path = str(tmp_path / "small")
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        month = [(T(2024, 1, 1 + i % 28, i // 3600, i // 60 % 60, i % 60), f"i{i}", "1", "f", "2024-05-01T00:00:00", 2024, 1) for i in range(5000)]
+        merge_into_store(spark, rows(spark, month), path, "run")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+    assert len([f for f in snapshot(path) if f.endswith(".parquet")]) <= 4
