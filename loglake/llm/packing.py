@@ -52,14 +52,16 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.rows: dict[int, int] = {}
+        self.keys = np.zeros(0, np.uint64)  # sorted
+        self.rows = np.zeros(0, np.int64)  # where the ids of each key's word are
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
+        self.count = 0
         self.add([[SEPARATOR]])
 
     def add(self, words: list[list[int]]) -> None:
         """Append the ids of words; row 0 is the separator."""
-        count = len(self.rows) + bool(self.rows or self.ends[0])
+        count = self.count
         ids = np.array([i for word in words for i in word], np.uint32)
         ends = np.cumsum([len(word) for word in words]) + (self.ends[count - 1] if count else 0)
         while len(self.ids) < ends[-1]:
@@ -68,6 +70,12 @@ class WordTokenizer:
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
         self.ids[ends[-1] - len(ids) : ends[-1]] = ids
         self.ends[count : count + len(words)] = ends
+        self.count += len(words)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where sorted keys are or belong, and which are there."""
+        at = np.searchsorted(self.keys, keys)
+        return at, self.keys[np.minimum(at, len(self.keys) - 1)] == keys if len(self.keys) else np.zeros(len(keys), bool)
 
     def encode_word(self, word: str) -> list[int]:
         plain = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
@@ -82,21 +90,21 @@ class WordTokenizer:
         starts, stops = find_words(data, bounds)
         # Only words that hold a special token's string depend on the case of A-Z.
         numbers = CASED if b"<|" in data.tobytes() else LOWERED
-        distinct, first, at = np.unique(
+        keys, first, word = np.unique(
             hash_ranges(running_hash(data, numbers), starts, stops), return_index=True, return_inverse=True
         )
-        keys = distinct.tolist()
-        if len(self.rows) > REMEMBERED:
+        if len(self.keys) > REMEMBERED:
             self.forget()
-        fresh = [i for i, key in enumerate(keys) if key not in self.rows]
-        if fresh:
-            words = [data[starts[i] : stops[i]].tobytes().decode("utf-8", "replace") for i in first[fresh]]
-            self.add([self.encode_word(word) for word in words])
-            self.rows.update(zip((keys[i] for i in fresh), range(len(self.rows) + 1, len(self.rows) + len(fresh) + 1), strict=True))
-        rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))[at]
+        at, known = self.find(keys)
+        fresh = first[~known]
+        if len(fresh):
+            rows = np.arange(self.count, self.count + len(fresh))
+            self.add([self.encode_word(data[starts[i] : stops[i]].tobytes().decode("utf-8", "replace")) for i in fresh])
+            self.keys, self.rows = (np.insert(old, at[~known], new) for old, new in ((self.keys, keys[~known]), (self.rows, rows)))
+        rows = self.rows[self.find(keys)[0]][word]
         before = np.searchsorted(starts, bounds)  # words before each text
         rows = np.insert(rows, before[1:], 0)
-        lengths = np.diff(self.ends[: len(self.rows) + 1], prepend=0)[rows]
+        lengths = np.diff(self.ends[: self.count], prepend=0)[rows]
         total = np.concatenate(([0], np.cumsum(lengths)))
         shift = self.ends[rows] - total[1:]
         ids = self.ids[np.repeat(shift, lengths) + np.arange(total[-1])]
