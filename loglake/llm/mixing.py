@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from loglake.llm.tables import saved
 
 BLOCK = 500
-#: Words of a shard, about; the number of shards is a power of two.
-SHARD = 20_000_000
+#: Words of a shard, at most: some 30 MB of text, so that a task that reads one needs little memory. The number of shards
+#: is a power of two.
+SHARD = 5_000_000
 
 
 @dataclass

@@ -130,6 +130,7 @@ def _tokenise(path: str, size: int, with_ids: bool):
                     blobs(parts if with_ids else [None] * len(parts)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32", "ids"])
+            pa.default_memory_pool().release_unused()
 
     return tokenise
 
