@@ -4,6 +4,10 @@ Reference points (pivots) are spread over the data. A vector is described by its
 and stands in the inverted list of each of them. Vectors that meet in a list and share at least two pivots are
 candidates; their cosine is then computed exactly. A long list is dealt in blocks to several tasks, every pair of
 blocks meeting in one of them. Each pair counts once, in the list of the lowest pivot that it shares.
+
+Pivots are compared by direction from the centre of the data, as vectors often fill only a narrow cone. How many there
+are depends on the data too: fewer pivots make longer lists, which miss fewer pairs. If even few pivots would miss some,
+all vectors stand in one list and are compared with each other.
 """
 
 from __future__ import annotations
@@ -21,12 +25,16 @@ from pyspark.sql import functions as F
 from loglake.llm.components import as_stars, connected_components
 from loglake.llm.tables import blobs, saved
 
-#: Pivots that describe a vector. At a cosine of 0.95, 99.9% of pairs share two of them (measured in 64 dimensions).
+#: Pivots that describe a vector.
 NEAREST = 8
+#: The part of the pairs just near enough that has to share two of them, and how many pairs are tried for it.
+SHARING = 0.998
+TRIED = 4096
 #: Pivots are as many as twice the square root of the number of vectors, within these limits.
 PIVOTS = (64, 16384)
-#: Pivots keep at least this angle's cosine from each other, so that a dense spot doesn't take them all.
-APART = 0.7
+#: Pivots keep at least the first angle's cosine from each other, so that a dense spot doesn't take them all; where these
+#: are too few, the next angle holds.
+APART = (0.7, 0.9, 0.99, 0.9999)
 BLOCK = 512
 
 
@@ -55,28 +63,61 @@ def commonest_width(vectors: DataFrame, column: str) -> int:
     return top["width"] if top else 0
 
 
-def choose_pivots(vectors: DataFrame, width: int, count: int) -> np.ndarray:
-    """Up to count vectors, taken in the order of a hash of their keys, that keep apart. A bounded sample."""
+def nearest_pivots(values: np.ndarray, centre: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The numbers of the pivots in whose lists unit vectors stand, nearest first."""
+    return np.argsort(-(unit(values - centre) @ pivots.T), axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
+
+
+def just_linked(points: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors: points, and each of them turned towards another point until their cosine is least."""
+    a, b = points[:TRIED], np.roll(points, 1, axis=0)[:TRIED]
+    cosine = (a * b).sum(axis=1, keepdims=True)
+    turned = least * a + math.sqrt(max(0.0, 1 - least * least)) * unit(b - cosine * a)
+    return a, np.where(cosine >= least, b, turned)
+
+
+def choose_pivots(vectors: DataFrame, width: int, count: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centre of the vectors and up to count pivots, directions from there to some of them that keep apart.
+
+    They are chosen from a bounded sample, in the order of a hash of the keys. A single pivot says that all vectors have
+    to be compared, as no choice brings together enough of the pairs whose cosine is least.
+    """
     sample = vectors.orderBy(F.xxhash64("id")).select("vector").limit(4 * count).toArrow().to_batches()
     points = unit(np.concatenate([np.zeros((1, width)), *(matrix(batch.column(0), width)[1] for batch in sample)]))
     points = points[(points != 0).any(axis=1)]
+    centre = points.mean(axis=0) if len(points) else np.zeros(width)
+    left = unit(points - centre)
     chosen = np.zeros((count, width))
     size = 0
-    for point in points:
-        if size < count and not (chosen[:size] @ point > APART).any():
-            chosen[size] = point
-            size += 1
-    return chosen[:size]
-
-
-def _index(pivots: np.ndarray):
+    for apart in APART:
+        passed = []
+        for point in left:
+            if size < count and not (chosen[:size] @ point > apart).any():
+                chosen[size] = point
+                size += 1
+            else:
+                passed.append(point)
+        if size == count or not passed:
+            break
+        left = passed
+    a, b = just_linked(points, least)
+    while size > NEAREST:
+        near, other = (nearest_pivots(v, centre, chosen[:size]) for v in (a, b))
+        shared = sum((near == np.roll(other, k, axis=1)).sum(axis=1) for k in range(NEAREST))
+        if (shared >= 2).mean() >= SHARING:
+            return centre, chosen[:size]
+        size //= 2
+    return centre, np.zeros((1, width))
+
+
+def _index(centre: np.ndarray, pivots: np.ndarray):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, values = matrix(batch.column(1), pivots.shape[1])
             values = unit(values)
             full = (values != 0).any(axis=1)
             at, values = at[full], values[full]
-            near = np.argsort(-(values @ pivots.T), axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
+            near = nearest_pivots(values, centre, pivots)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(near) + 1, dtype=np.int32) * near.shape[1]), pa.array(near.reshape(-1))
             )
@@ -89,8 +130,10 @@ def _index(pivots: np.ndarray):
 def linked_in_list(pivot: int, near: np.ndarray, vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of positions in one pivot's list, lower first, that share another pivot and reach the cosine.
 
-    Pairs that share a pivot below this one are left to its list.
+    Pairs that share a pivot below this one are left to its list. If there is only one pivot, all pairs are compared.
     """
+    if near.shape[1] == 1:
+        return np.nonzero(np.triu(vectors @ vectors.T >= least, 1))
     found = np.zeros((len(near), len(near)), bool)
     owner = np.repeat(np.arange(len(near)), near.shape[1])
     other = near.reshape(-1)
@@ -149,8 +192,9 @@ def near_vector_groups(
         keyed.groupBy(*digest).agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
         "vectors",
     )
-    pivots = choose_pivots(classes, width, min(PIVOTS[1], max(PIVOTS[0], 2 * math.isqrt(classes.count()))))
-    indexed = classes.select("id", "vector").mapInArrow(_index(pivots), "id bigint, vector binary, pivots array<int>")
+    count = min(PIVOTS[1], max(PIVOTS[0], 2 * math.isqrt(classes.count())))
+    index = _index(*choose_pivots(classes, width, count, cosine))
+    indexed = classes.select("id", "vector").mapInArrow(index, "id bigint, vector binary, pivots array<int>")
     described = saved(indexed.join(classes.select("id", "copies"), "id"), "pivot_lists")
     sizes = described.select(F.explode("pivots").alias("pivot")).groupBy("pivot").count()
     # At most one row for each pivot.

@@ -104,6 +104,18 @@ def test_near_vectors(vectors):
     assert all(got[i]["component_id"] == 0 for i in range(290, 300)) and all(r["component_id"] <= i for i, r in got.items())
 
 
+@pytest.mark.parametrize("count,offset", [(2, 3.0), (900, 0.7), (900, 1.0), (900, 3.0)])
+def test_near_vectors_in_a_narrow_cone(spark, count, offset):
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(count, 32)) + offset
+    rows[count // 2 :] = rows[: count // 2] + draw.normal(size=(count // 2, 32)) * 0.2
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    there = (unit @ unit.T >= 0.95).sum() - count
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    found = sum(r["n_links"] for r in near_vectors.near_vector_groups(table, 0.95).collect())
+    assert there >= found >= 0.99 * there > 0
+
+
 def test_top_vectors(vectors):
     values, table = vectors
     whole = np.floor(64 * np.array([v for _, v, _ in values])).astype(int)
