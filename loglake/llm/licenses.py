@@ -5,10 +5,11 @@ MinHash bands, then a template matches if at least ``CONTAINED`` percent of its
 window.
 
 Notices differ greatly in length, so there are two kinds of window. Templates of at least ``LONG`` shingles are looked up
-with windows of that many, every ``STEP`` shingles, in ``BANDS`` bands of one minhash each: the template is in the index
-with all its windows, so an unchanged copy meets one of them in every band, and a window with 80% of a template window's
-shingles misses all bands with a chance of under 2%; a notice has several windows. Shorter templates are looked up with
-windows of one shingle, where every minhash is that shingle and one band is enough.
+with windows of ``WINDOW``, every ``STEP`` shingles and at the end of the text, in ``BANDS`` bands of one minhash each: the
+template is in the index with all its windows, and wherever an unchanged copy stands, it holds a whole window and meets it
+in every band. A window with 80% of a template window's shingles misses all bands with a chance of under 2%; a notice has
+several windows. Shorter templates are looked up with windows of one shingle, where every minhash is that shingle and one
+band is enough.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 WIDTH = 5
 CONTAINED = 80
-LONG = 8
+WINDOW = 8
 STEP = 4
+#: From this length on, a notice holds a whole window at any place in a text.
+LONG = WINDOW + STEP - 1
 BANDS = 4
 #: Templates, and the keys of their windows, travel to every task.
 MOST_TEMPLATE_CHARACTERS = 500_000
@@ -68,7 +71,7 @@ def _minhash(shingles: Column, band: int) -> Column:
 
 
 def windows(shingles: str, size: int, step: int, bands: int) -> Column:
-    """Windows of size shingles, every step: an array of the first shingle's position and the key of each band."""
+    """Windows of size shingles, every step and at the end: an array of the first shingle's position and the key of each band."""
 
     def window(start: Column) -> Column:
         own = F.slice(shingles, start + 1, F.lit(size))
@@ -79,7 +82,7 @@ def windows(shingles: str, size: int, step: int, bands: int) -> Column:
         return F.struct(start.alias("start"), F.array(*keys).alias("keys"))
 
     last = F.size(shingles) - size
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
+    starts = F.when(last >= 0, F.array_union(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)), F.array(last)))
     return F.transform(F.coalesce(starts, F.array().cast("array<int>")), window)
 
 
@@ -98,19 +101,19 @@ def license_notices(
     wanted = with_shingles(spark.createDataFrame(list(templates.items()), "license string, notice string"), F.col("notice"))
     wanted = wanted.select("license", F.array_distinct("shingles").alias("wanted"), "shingles").where(F.size("wanted") > 0)
     long = F.size("shingles") >= LONG
-    looked_up = F.when(long, windows("shingles", LONG, 1, BANDS)).otherwise(windows("shingles", 1, 1, 1))
+    looked_up = F.when(long, windows("shingles", WINDOW, 1, BANDS)).otherwise(windows("shingles", 1, 1, 1))
     index = wanted.select("license", "wanted", F.size("shingles").alias("length"), F.explode(looked_up).alias("window"))
     index = index.select("license", "wanted", "length", F.explode("window.keys").alias("band")).distinct()
 
     source = with_shingles(documents.select(F.col(key).alias("id"), text), F.col(text)).select("id", "shingles")
     known = [row["band"] for row in index.select("band").distinct().collect()]
-    cut = F.concat(windows("shingles", LONG, STEP, BANDS), windows("shingles", 1, 1, 1))
+    cut = F.concat(windows("shingles", WINDOW, STEP, BANDS), windows("shingles", 1, 1, 1))
     # Only windows that retrieve a template leave their document's row.
     retrieved = F.filter(cut, lambda w: F.exists(w["keys"], lambda key: key.isin(known)))
     keyed = source.select("id", "shingles", F.explode(retrieved).alias("window")).select(
         "id", "shingles", "window.start", F.explode("window.keys").alias("band")
     )
-    around = F.slice("shingles", F.greatest(F.col("start") - F.col("length"), F.lit(0)) + 1, 2 * F.col("length") + LONG)
+    around = F.slice("shingles", F.greatest(F.col("start") - F.col("length"), F.lit(0)) + 1, 2 * F.col("length") + WINDOW)
     found = keyed.join(F.broadcast(index), "band").select(
         "id", "license", "start", (F.size(F.array_intersect("wanted", around)) / F.size("wanted")).alias("contained")
     )

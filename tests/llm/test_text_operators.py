@@ -235,6 +235,15 @@ def test_licenses(spark):
     assert got[1, "MIT permission"] == 1 and 0.8 <= got[2, "MIT permission"] < 1
 
 
+def test_unchanged_notices_at_any_place(spark):
+    draw = random.Random(6)
+    prose = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(n)) for n in range(30, 46) for _ in range(20)]
+    rows = [(f"{name} {after} {i}", f"{before} {notice} {'x ' * after}") for name, notice in licenses.NOTICES.items() for after in (0, 3) for i, before in enumerate(prose)]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id string, text string")).where("contained = 1")
+    got = {r["doc_id"] for r in found.collect() if r["doc_id"].startswith(f"{r['license']} ")}
+    assert got == {i for i, _ in rows}
+
+
 def test_empty_tables(spark):
     documents, vectors = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], VECTORS)
     turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
