@@ -30,8 +30,6 @@ from loglake.llm.words import hash_words, pieces
 
 #: Previous words with a restaurant of their own, besides the start of a text.
 CONTEXTS = 30
-#: Texts, about, from which these are chosen; everything else is learned from all texts.
-CONTEXT_SAMPLE = 2000
 FREQUENT = 1 << 17
 STRENGTH = 1.0
 PASSES = 3
@@ -208,9 +206,7 @@ class WordModel:
 
 def train(texts: DataFrame) -> WordModel:
     """Learn from a column of texts."""
-    known = texts.count()
-    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(1, known // CONTEXT_SAMPLE))) == 0)
-    frequent = some.mapInArrow(_count(None), "entry bigint, n bigint").where(F.col("entry") != int(END))
+    frequent = texts.mapInArrow(_count(None), "entry bigint, n bigint").where(F.col("entry") != int(END))
     top = frequent.groupBy("entry").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "entry").limit(CONTEXTS).collect()
     contexts = np.sort(np.array([END, *(row["entry"] & (2**64 - 1) for row in top)], np.uint64))
     counts = texts.mapInArrow(_count(contexts), "entry bigint, n bigint")

@@ -152,6 +152,12 @@ def test_word_model(spark, documents, texts, monkeypatch):
         assert gains + share == pytest.approx(1)
 
 
+def test_contexts_are_the_commonest_words_of_all_texts(spark):
+    texts = spark.createDataFrame([(f"w{i}", i) for i in range(40) for _ in range(170 - i)], "text string, place int")
+    common = texts.where("place < 30").select("text").mapInArrow(word_model._count(None), "entry bigint, n bigint").collect()
+    assert set(word_model.train(texts.select("text")).contexts.astype(np.int64)) == {r["entry"] for r in common}
+
+
 def test_languages(documents, texts):
     got = {r["doc_id"]: r for r in languages.told_languages(documents, fold(3) == 1).collect()}
     held = [(got[i]["lang_pred"], lang) for i, _, lang in texts if lang and got[i]["held_out"]]
