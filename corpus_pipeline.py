@@ -3,7 +3,8 @@
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 A stage is a function of the session, the documents and the data folder. All but the last return documents with the same
-columns. Documents with a null doc_id pass all stages; where a doc_id repeats, one of its documents stays.
+columns. Documents with a null doc_id are never dropped as near copies or for their language. Where a doc_id repeats, each
+of its documents is judged by its own text, so one of equal documents stays, and all that differ.
 """
 
 from __future__ import annotations
@@ -17,39 +18,51 @@ from loglake.llm.languages import UNKNOWN, told_languages
 from loglake.llm.mixing import mixed
 from loglake.llm.near_texts import near_text_groups
 from loglake.llm.packing import packed_sequences
-from loglake.llm.personal_data import personal_data, redacted, strict_finds
+from loglake.llm.personal_data import personal_data, redacted
 from loglake.llm.queries import SEQUENCE, tokenizer_file
 from loglake.llm.tables import saved
 from loglake.sources.tables import read_table
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is in ids, and those without one."""
-    return docs.where("doc_id is not null").join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns).unionAll(
-        docs.where("doc_id is null")
-    )
+#: Tells rows apart within a stage, as a doc_id may repeat.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """docs with a number of its own for each row, written so that it lasts."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
+def keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents whose number is in rows, and those without a doc_id; without their numbers."""
+    kept = docs.where("doc_id is not null").join(rows.select(ROW), ROW, "left_semi").select(docs.columns)
+    return kept.unionAll(docs.where("doc_id is null")).drop(ROW)
 
 
 def keep_told_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: without a letter, or where no language is likelier than all others together."""
-    told = told_languages(docs, F.lit(False))
+    docs = numbered(docs)
+    told = told_languages(docs, F.lit(False), key=ROW)
     return keep(docs, told.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of all documents that share 80% of their five-word shingles."""
-    groups = near_text_groups(docs, percent=80, width=5)
-    return keep(docs, groups.where("doc_id = component_id"))
+    """Keep the one with the lowest doc_id of all documents that share 80% of their five-word shingles."""
+    docs = numbered(docs)
+    named = docs.where("doc_id is not null")
+    groups = near_text_groups(named, percent=80, width=5, key=ROW).join(named.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW)).alias("first"))
+    return keep(docs, first.select(f"first.{ROW}"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the kind of personal data in its place."""
-    found = personal_data(docs.where("doc_id is not null")).where(F.size("spans") > 0)
-    found = saved(found.select("doc_id", F.col("spans").alias("_spans")).dropDuplicates(["doc_id"]), "redactions")
-    text = F.when(F.col("doc_id").isNull(), redacted(F.col("text"), strict_finds(F.coalesce("text", F.lit("")))))
-    text = text.when(F.col("_spans").isNotNull(), redacted(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    cleaned = docs.join(found, "doc_id", "left").withColumn("text", text)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    docs = numbered(docs)
+    found = personal_data(docs, key=ROW).where(F.size("spans") > 0)
+    found = saved(found.select(ROW, F.col("spans").alias("_spans")), "redactions")
+    text = F.when(F.col("_spans").isNotNull(), redacted(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
+    cleaned = docs.join(found, ROW, "left").withColumn("text", text)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns).drop(ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
