@@ -32,6 +32,12 @@ NO_DIGIT = "A-Za-z_@.%+/#:-"
 IDENTIFIER = (
     rf"(?<![0-9{NO_DIGIT}])(?=[0-9A-Za-z_.%+/#:-]*+@|(?:[{NO_DIGIT}]*+[0-9]){{4}})[0-9{NO_DIGIT}]*[A-Za-z0-9]"
 )
+#: Or a number written in groups of digits, with single spaces, signs or brackets between them, such as (030) 555 1234.
+GAP = r"(?:[ ./-]|\)[ -]?| ?\()"
+GROUPED = (
+    rf"(?<![0-9{NO_DIGIT}])(?:\((?=[0-9]++\)))?(?=[0-9](?:{GAP}?[0-9]){{3}})"
+    rf"[0-9]++(?:{GAP}[0-9]++(?![_.@%+/#:-]*+[A-Za-z]|[_@%+#:]++[0-9]))++"
+)
 ROUNDS = 3
 #: A context counts if it is met with this many different known strings, and is trusted to this part.
 SEEDS = 5
@@ -137,12 +143,20 @@ def personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id")
     """
     source = documents.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     others = F.when(F.col("text").rlike("[0-9@]"), matches(F.col("text"), IDENTIFIER, lambda _: F.lit(True)))
-    found = source.select("id", *(spans.alias(kind) for kind, spans in strict_spans(F.col("text")).items()), others.alias("others"))
+    grouped = F.when(F.col("text").rlike(f"[0-9]{GAP}[0-9]"), matches(F.col("text"), GROUPED, lambda _: F.lit(True)))
+    found = source.select(
+        "id", *(spans.alias(kind) for kind, spans in strict_spans(F.col("text")).items()), others.alias("others"),
+        F.coalesce(grouped, F.array().cast(NO_SPANS)).alias("grouped"),
+    )
     found = saved(found.withColumn("row", F.monotonically_increasing_id()), "personal_data")
 
     known = F.concat(*(F.transform(kind, _mentioned(place)) for place, kind in enumerate(KINDS)))
-    apart = F.filter("others", lambda o: ~F.exists("known", lambda s: _overlap(o, s)))
-    mentions = found.select("row", known.alias("known"), "others").select(
+    # A grouped number is one string; its parts count only where it runs into something known.
+    whole = F.filter("grouped", lambda o: ~F.exists("known", lambda s: _overlap(o, s)))
+    apart = F.filter("others", lambda o: ~F.exists("known", lambda s: _overlap(o, s)) & ~F.exists("whole", lambda s: _overlap(o, s)))
+    apart = F.concat("whole", apart)
+    mentions = found.select("row", known.alias("known"), "others", "grouped").withColumn("whole", whole)
+    mentions = mentions.withColumn("others", F.coalesce("others", F.array().cast(NO_SPANS))).select(
         "row", F.explode(F.concat("known", F.transform(F.coalesce(apart, F.array().cast(NO_SPANS)), lambda s: _mention(s, F.lit(None).cast("int"))))).alias("mention")
     )
     mentions = saved(mentions.select("row", "mention.*").where("context is not null"), "mentions")
@@ -197,8 +211,3 @@ def redacted(text: Column, spans: Column) -> Column:
 
     rest = F.aggregate(by_start, begin, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, rest).otherwise(text)
-
-
-def strict_finds(text: Column) -> Column:
-    """What is in a strict form in a text, as an array of kind, start and stop."""
-    return F.concat(*(F.transform(spans, _spanned(place)) for place, spans in enumerate(strict_spans(text).values())))

@@ -232,6 +232,18 @@ def test_personal_data(spark):
     assert {r["doc_id"]: r["text"] for r in clean.collect()}[50] == "My phone number: <phone> call"
 
 
+def test_numbers_in_groups_of_digits(spark):
+    draw = random.Random(3)
+    rows = [(i, f"My phone number: +1 ({draw.randrange(100, 999)}) 555-{draw.randrange(1000, 9999)} call") for i in range(40)]
+    odd = ["030 555 1234", "(040) 555-1234", "(050)555 1234", "060 (555) 1234", "70 12 12 12"]
+    rows += [(50 + i, f"My phone number: {number} call") for i, number in enumerate(odd)]
+    rows += [(60, "My phone number: 080 555 1234 12th floor"), (61, "My phone number: 12345678 1.2.3.4"), (62, "room (12) 34 56")]
+    found = personal.personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = {r["doc_id"]: r["spans"] for r in found.select("doc_id", personal.written(F.col("spans")).alias("spans")).collect()}
+    assert [got[50 + i] for i in range(len(odd))] == [f"phone:17:{17 + len(number)}" for number in odd]
+    assert (got[60], got[61], got[62]) == ("phone:17:29", "ip:26:33,phone:17:25", "")
+
+
 def test_licenses(spark):
     mit = licenses.NOTICES["MIT permission"]
     changed = mit.replace("charge", "cost")
