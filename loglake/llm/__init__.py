@@ -10,6 +10,9 @@
 - ``packing``: pack tokenised texts into sequences of a fixed length.
 - ``near_texts``: group texts that share most of their wording.
 - ``top_vectors``: exact search for the highest inner products.
+- ``url_rules``: judge addresses of web pages by pattern rules.
+- ``phrases``: find the words that stand together most in each language.
+- ``resampling``: draw documents that resemble a target collection.
 
 ``queries`` applies them to the tables of a data folder.  Steps that Spark's functions cannot express run as
 vectorised NumPy code on Arrow batches. Their functions travel with the tasks, so executors need no copy of this package.

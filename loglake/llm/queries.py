@@ -1,4 +1,4 @@
-"""The text operators applied to the tables of a data folder: ``documents`` and ``embeddings``.
+"""The text operators applied to the tables of a data folder: ``documents``, ``embeddings``, ``pages`` and ``benchmark``.
 
 Each function takes a session and the folder, works on the whole table and returns one row for each of its rows (or for each
 find, piece or result), with digests of what the operators return in full.
@@ -11,11 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.llm import languages, licenses, mixing, near_texts, near_vectors, packing, top_vectors, word_model
+from loglake.llm import (
+    languages, licenses, mixing, near_texts, near_vectors, packing, phrases, resampling, top_vectors, url_rules, word_model,
+)
 from loglake.llm import personal_data as personal
 from loglake.sources.tables import read_table
 
 SEQUENCE = 2048
+#: Sites of which it is settled whether to read them.
+SITES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -82,3 +86,19 @@ def group_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest integer inner products of every twentieth embedding with all others."""
     return top_vectors.highest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def judge_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be read, by their addresses."""
+    return url_rules.judged(read_table(spark, data_dir, "pages"), SITES)
+
+
+def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return phrases.strongest_phrases(read_table(spark, data_dir, "documents"), top=2000, least=30)
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn so that their words are those of the benchmark."""
+    documents, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resampled(documents, target, percent=10, longest=1, buckets=10_000, least=20, seed=2024)
