@@ -59,11 +59,11 @@ def test_address_rules(spark):
 
 
 def test_address_patterns(spark):
-    rules = [("a.b/*/c", "block"), ("(.+)/", "block"), ("^x^*/", "block"), ("*/zz", "block"), (r"q\E/", "block")]
-    urls = ["http://a.b/1/c2", "http://a.b/1/2/c", "http://aab/", "http://(.+)/", "http://x-y/", "http://xy/", "http://k/zzz", r"http://q\E/"]
+    rules = [("a.b/*/c", "block"), ("(.+)/", "block"), ("^x^*/", "block"), ("*/zz", "block"), (r"q/\E", "block")]
+    urls = ["http://a.b/1/c2", "http://a.b/1/2/c", "http://aab/", "http://(.+)/", "http://x-y/", "http://xy/", "http://k/zzz", r"http://q/\E1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
     got = {r["page_id"]: r["rule"] for r in url_rules.judged(pages, rules, []).collect()}
-    assert [got[i] for i in range(len(urls))] == ["a.b/*/c", None, None, "(.+)/", "^x^*/", None, "*/zz", r"q\E/"]
+    assert [got[i] for i in range(len(urls))] == ["a.b/*/c", None, None, "(.+)/", "^x^*/", None, "*/zz", r"q/\E"]
     index = url_rules.indexed(
         spark.createDataFrame([("aa.bb/cc", "block"), ("*dd*/", "block")], "rule string, verdict string"),
         spark.createDataFrame([("aa",), ("aa",), ("bb",), ("cc",)], "word string"),
