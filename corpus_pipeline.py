@@ -20,49 +20,51 @@ from loglake.llm.near_texts import near_text_groups
 from loglake.llm.packing import packed_sequences
 from loglake.llm.personal_data import personal_data, redacted
 from loglake.llm.queries import SEQUENCE, tokenizer_file
-from loglake.llm.tables import saved
+from loglake.llm.tables import saved, temporary_tables
+from loglake.operators.store import delete_tree
+from loglake.session import scratch_dir
 from loglake.sources.tables import read_table
 
+#: Stands for a document within a stage, as a doc_id may repeat: a hash of both it and the text.
+DOCUMENT = "_document"
 
-#: Tells rows apart within a stage, as a doc_id may repeat.
-ROW = "_row"
 
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """docs with a number of its own for each row, written so that it lasts."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
-
-
-def keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Numbered documents whose number is in rows, and those without a doc_id; without their numbers."""
-    kept = docs.where("doc_id is not null").join(rows.select(ROW), ROW, "left_semi").select(docs.columns)
-    return kept.unionAll(docs.where("doc_id is null")).drop(ROW)
+def hashed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(DOCUMENT, F.xxhash64("doc_id", "text"))
 
 
 def keep_told_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: without a letter, or where no language is likelier than all others together."""
-    docs = numbered(docs)
-    told = told_languages(docs, F.lit(False), key=ROW)
-    return keep(docs, told.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)))
+    """Drop documents in no language: without a letter, or without anything that a learned language is known to use."""
+    own = hashed(docs)
+    languages = docs.where("lang is not null and text is not null").select("lang").distinct().count()
+    told = told_languages(own.where("doc_id is not null"), F.lit(False), key=DOCUMENT)
+    unsure = (F.col("score") * languages < 1 + 1e-9) & F.lit(languages > 1)  # all languages are equally likely
+    return own.join(told.where((F.col("lang_pred") == UNKNOWN) | unsure), DOCUMENT, "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the one with the lowest doc_id of all documents that share 80% of their five-word shingles."""
-    docs = numbered(docs)
-    named = docs.where("doc_id is not null")
-    groups = near_text_groups(named, percent=80, width=5, key=ROW).join(named.select(ROW, "doc_id"), ROW)
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW)).alias("first"))
-    return keep(docs, first.select(f"first.{ROW}"))
+    own = hashed(docs)
+    named = own.where("doc_id is not null")
+    rows = saved(named.groupBy(DOCUMENT).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")), "rows")
+    groups = saved(near_text_groups(named, percent=80, width=5, key=DOCUMENT).distinct().join(rows, DOCUMENT), "near_copies")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", DOCUMENT)).alias("first"))
+    dropped = groups.select(DOCUMENT).join(first.select(f"first.{DOCUMENT}"), DOCUMENT, "left_anti")
+    repeated = rows.where("rows > 1").select(DOCUMENT)
+    kept = own.join(saved(dropped.unionAll(repeated), "dropped"), DOCUMENT, "left_anti")
+    # Rows that repeat both doc_id and text are few, if any; one of each stays.
+    once = own.join(repeated.join(dropped, DOCUMENT, "left_anti"), DOCUMENT, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionAll(once).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the kind of personal data in its place."""
-    docs = numbered(docs)
-    found = personal_data(docs, key=ROW).where(F.size("spans") > 0)
-    found = saved(found.select(ROW, F.col("spans").alias("_spans")), "redactions")
+    own = hashed(docs)
+    found = personal_data(own, key=DOCUMENT).where(F.size("spans") > 0)
+    found = saved(found.select(DOCUMENT, F.col("spans").alias("_spans")).dropDuplicates([DOCUMENT]), "redactions")
     text = F.when(F.col("_spans").isNotNull(), redacted(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    cleaned = docs.join(found, ROW, "left").withColumn("text", text)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns).drop(ROW)
+    cleaned = own.join(found, DOCUMENT, "left").withColumn("text", text)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -85,10 +87,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder; what each returns is written in the session's checkpoint folder."""
+    """All stages over the documents of a data folder.
+
+    What each returns is written in the session's checkpoint folder, and removed once the next one is done with it.
+    """
     docs = read_table(spark, data_dir, "documents")
+    last = None
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), name.replace(" ", "_"))
+        path = scratch_dir(spark, name.replace(" ", "_"))
+        with temporary_tables(spark):
+            result = stage(spark, docs, data_dir)
+            result.write.parquet(path)
+        if last:
+            delete_tree(spark, last)
+        docs, last = spark.read.schema(result.schema).parquet(path), path
     return docs
 
 

@@ -216,4 +216,4 @@ def mixed(
     rows = documents.select(F.col(key).alias("id"), F.col(source).alias("source"), F.struct("*").alias("document"))
     taken = with_draws(rows, mix).select("id", "document", F.posexplode("draws").alias("time", "shard"))
     order = F.xxhash64(F.lit(1), "id", "time")
-    return taken.repartition(mix.shards, "shard").sortWithinPartitions("shard", order, "id").select("document.*")
+    return taken.repartitionById(mix.shards, F.col("shard").cast("int")).sortWithinPartitions("shard", order, "id").select("document.*")
