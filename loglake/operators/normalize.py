@@ -57,6 +57,12 @@ def normalize_batch(batch: DataFrame, keep: str = "first", value_type: str = "st
     return df.select(*STORE_COLUMNS)
 
 
+def batch_with_turns(batch: DataFrame) -> DataFrame:
+    """All rows of a delivered batch as store rows, with their ``turn`` among those of one key by arrival, from 1."""
+    turn = F.row_number().over(Window.partitionBy(*KEY).orderBy("arrival"))
+    return with_partitions(parse_times(batch).withColumn("turn", turn)).select(*STORE_COLUMNS, "turn")
+
+
 def dedup_with_arrival(batch: DataFrame, keep: str = "first") -> DataFrame:
     """As normalize_batch's dedup, keeping the winner's arrival and no partitions."""
     order = [F.col("arrival").asc()] if keep == "first" else [F.col("arrival").desc()]

@@ -101,8 +101,14 @@ def to_readings(
         *extra,
         *carry,
         F.posexplode("lines").alias("pos", "line"),
-    ).where((F.col("pos") >= 3) & (F.col("line") != ""))
-    df = df.withColumn("cells", csv_cells(F.col("line")))
+    )
+    return line_readings(df, run_at, strict, carry)
+
+
+def line_readings(lines: DataFrame, run_at: str, strict: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+    """Long readings of lines, each with its place ``pos`` (from 0) and its file's layout; see :func:`to_readings`."""
+    carry = list(carry)
+    df = lines.where((F.col("pos") >= 3) & (F.col("line") != "")).withColumn("cells", csv_cells(F.col("line")))
     too_long = F.size("cells") > F.col("width")
     error = (
         F.coalesce(F.col("file_error"), F.when(too_long, F.lit("line longer than the first body line")))
@@ -136,7 +142,7 @@ def to_readings(
         "member",
         "member_no",
         "source_file",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        (F.col("pos") + 1).alias("line_no"),
         cell0.alias("Time"),
         *([error.alias("error")] if error is not None else []),
         *carry,

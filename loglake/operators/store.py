@@ -1,37 +1,36 @@
-"""The readings store: a Parquet folder partitioned by year and month.
-
-Writes go through a staged, month-scoped commit so that a run stopped at any
-point can be finished by running it again with the same arguments:
-
-1. the merged rows of every touched month are written to
-   ``<store>/_runs/<run id>/<attempt>/new`` (a hidden folder);
-2. a ``_READY`` marker that names the attempt appears, by a rename.  This is the
-   switch: from now on :func:`read_store` takes all months of the run from there;
-3. each touched month folder is swapped in: the old folder (if any) moves aside
-   into the run folder, the new one moves into place;
-4. the run folder is removed.
-
-So :func:`read_store` sees either none or all of a run, and no month missing or
-doubled in between.  Without the marker the run never happened and is simply
-redone.  With it, whoever writes next first finishes step 3, whatever stamp it
-runs under.  Only the months of the batch are read and rewritten; all other
-partitions keep their files.  Moves use the Hadoop FileSystem of the store path;
-they are atomic on HDFS and local disks, not on object stores.
+"""The readings store: months of readings in Parquet, and a record of where each month is.
+
+::
+
+    store/year=Y/month=M/               months of a store that began as a plain partitioned folder
+    store/_months/run=R/year=Y/month=M/ months as later runs wrote them
+    store/_versions/run=R/              all readings that a run brought, also those that another one beat
+    store/_files/run=R/                 the files that a run loaded, if it keeps count of them
+    store/_runs/00000001.json           the state after a run: where each month is
+
+A run reads and writes only the months that it changes, into folders of its own. Then its record appears, by one rename;
+that is the switch. Nothing that a record names is ever changed or removed, so a reader sees the store before or after a
+run and never a mix, however long it reads, and the state after any earlier run can be read too. A run that stops before
+its record appears never happened, and is started again.
+
+The store assumes one writer at a time. Earlier states take room: :func:`unused_folders` lists what can be deleted once
+they are no longer wanted.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglake.schema import STORE_COLUMNS, STORE_SCHEMA
 
-RUNS = "_runs"
-READY = "_READY"
-FINISHED = "_FINISHED"
+MONTHS, VERSIONS, FILES, RUNS = "_months", "_versions", "_files", "_runs"
 
 
 # ---------------------------------------------------------------- file system helpers
@@ -102,38 +101,124 @@ def partition_dirs(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-# ---------------------------------------------------------------- reading
+# ---------------------------------------------------------------- runs and what they left
+
+
+@dataclass(frozen=True)
+class State:
+    """A store after a run; number 0 is the plain folder that it began as."""
+
+    number: int = 0
+    run: str = ""  # the name of the folders that the run wrote
+    run_at: str = ""
+    months: dict[str, str] = field(default_factory=dict)  # 'year=Y/month=M' and the run that wrote it, "" for the plain folder
+    changed: list[str] = field(default_factory=list)  # months that differ from the state before
+    brought: bool = False  # whether the run's versions are kept
+    withdrawn: list[list] = field(default_factory=list)  # pairs of a run and a source file taken back so far
+    files: list[str] = field(default_factory=list)  # runs that kept count of the files they met
+    source: int = 0  # for a table derived from a store, the number of the store's state that it shows
 
 
-def waiting_months(spark: SparkSession, store: str) -> list[tuple[str, list[str]]]:
-    """Folders of ready runs, oldest first, with their month folders not yet swapped in."""
+def new_run(spark: SparkSession, store: str) -> str:
+    """A name for the folders of the next run; names are ordered as runs are."""
+    return f"{state_of(spark, store).number + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+
+def _record(store: str, number: int) -> str:
+    return f"{store.rstrip('/')}/{RUNS}/{number:08d}.json"
+
+
+def last_number(spark: SparkSession, store: str) -> int:
+    fs, _ = hadoop_fs(spark, store)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{RUNS}/*.json"))
+    return max((int(f.getPath().getName().split(".")[0]) for f in found or []), default=0)
+
+
+def state_of(spark: SparkSession, store: str, number: int | None = None) -> State:
+    """The state after a run, by its number; the latest by default."""
+    if number is None:
+        number = last_number(spark, store)
+    if number:
+        return State(**json.loads(read_text(spark, _record(store, number))))
+    return State(months={part: "" for part in partition_dirs(spark, store)})
+
+
+def commit(spark: SparkSession, store: str, run: str, run_at: str, months: Sequence[str], **more) -> list[str]:
+    """Make a run's months the live ones. months names all that it rewrote; those left without rows vanish."""
+    before = state_of(spark, store)
+    written = partition_dirs(spark, f"{store.rstrip('/')}/{MONTHS}/run={run}")
+    changed = sorted({*months, *written})
+    kept = {part: own for part, own in before.months.items() if part not in changed}
+    values = {"withdrawn": before.withdrawn, "files": before.files, "source": before.source} | more
+    state = State(before.number + 1, run, run_at, kept | {part: run for part in written}, changed, **values)
+    record = _record(store, state.number)
+    if path_exists(spark, record):
+        raise OSError(f"another run has written {record}")
+    draft = f"{store.rstrip('/')}/{RUNS}/.{run}"
+    write_text(spark, draft, json.dumps(asdict(state)))
+    move_path(spark, draft, record)
+    return changed
+
+
+def unused_folders(spark: SparkSession, store: str, keep: int = 1) -> list[str]:
+    """Folders that none of the last ``keep`` states needs, nor a withdrawal from one of their runs. Nothing is deleted."""
+    last = last_number(spark, store)
+    kept = [state_of(spark, store, number) for number in range(max(0, last - keep + 1), last + 1)]
+    live = {f"{MONTHS}/run={own}/{part}" if own else part for state in kept for part, own in state.months.items()}
+    live |= {f"{VERSIONS}/run={state.run}" for state in kept}
+    fs, _ = hadoop_fs(spark, store)
+    path, root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, store.rstrip("/")
     found = []
-    for run in ready_runs(spark, store):
-        new = f"{_marker(spark, run)[0]}/new"
-        if parts := partition_dirs(spark, new):
-            found.append((new, parts))
-    return found
+    for pattern in ("year=*/month=*", f"{MONTHS}/run=*/year=*/month=*", f"{VERSIONS}/run=*"):
+        depth = pattern.count("/") + 1
+        for status in fs.globStatus(path(f"{root}/{pattern}")) or []:
+            folder = "/".join(status.getPath().toString().split("/")[-depth:])
+            found += [] if folder in live else [f"{root}/{folder}"]
+    return sorted(found)
+
+
+# ---------------------------------------------------------------- reading
 
 
 def has_data(spark: SparkSession, store: str) -> bool:
-    """True when the store holds at least one month, in place or waiting to be swapped in."""
-    return bool(partition_dirs(spark, store) or waiting_months(spark, store))
+    """True when the store holds at least one month."""
+    return bool(state_of(spark, store).months)
+
+
+def read_state(spark: SparkSession, store: str, state: State, schema: T.StructType = STORE_SCHEMA) -> DataFrame:
+    """The rows of a state, or of some of its months, with the columns of schema; year and month are among them."""
+    root = store.rstrip("/")
+    plain = [f"{root}/{part}" for part, run in state.months.items() if not run]
+    written = [f"{root}/{MONTHS}/run={run}/{part}" for part, run in state.months.items() if run]
+    found = []
+    if plain:
+        found.append(spark.read.schema(schema).option("basePath", root).parquet(*plain))
+    if written:
+        found.append(spark.read.schema(T.StructType([*schema, T.StructField("run", T.StringType())])).option("basePath", f"{root}/{MONTHS}").parquet(*written))
+    if not found:
+        return spark.createDataFrame([], schema)
+    rows = [table.select(*schema.names) for table in found]
+    return rows[0] if len(rows) == 1 else rows[0].unionAll(rows[1])
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
+def read_store(spark: SparkSession, store: str, run: int | None = None) -> DataFrame:
     """The store as a DataFrame with the fixed schema; empty when the folder holds no data.
 
-    Months of a run that is ready but not yet in place are read from where they wait.
+    ``run`` is the number of a run after which to read it: 0 for the store as it began, by default the latest.
     """
-    waiting = waiting_months(spark, store)
-    if partition_dirs(spark, store):
-        rows = spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
-    else:
-        rows = spark.createDataFrame([], STORE_SCHEMA)
-    for new, parts in waiting:
-        stale = F.coalesce(month_filter([month_of(part) for part in parts]), F.lit(False))
-        rows = rows.where(~stale).unionAll(spark.read.schema(STORE_SCHEMA).parquet(new).select(*STORE_COLUMNS))
-    return rows
+    return read_state(spark, store, state_of(spark, store, run))
+
+
+def some_months(state: State, months: Sequence[str]) -> State:
+    """A state of which only some months are read."""
+    return State(state.number, state.run, state.run_at, {part: run for part, run in state.months.items() if part in set(months)})
+
+
+def read_versions(spark: SparkSession, store: str, runs: Sequence[str]) -> DataFrame:
+    """All readings that some runs brought, with their ``run`` and their ``turn`` among those of one key, 1 being the winner."""
+    root = f"{store.rstrip('/')}/{VERSIONS}"
+    schema = T.StructType([*STORE_SCHEMA, T.StructField("turn", T.IntegerType()), T.StructField("run", T.StringType())])
+    return spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/run={run}" for run in runs))
 
 
 def month_filter(months: list[tuple[int | None, int | None]]) -> Column:
@@ -180,103 +265,16 @@ def layout_for_write(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return sort_for_write(range_by_key(df, partitions))
 
 
-def write_partitioned(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, max_records_per_file: int | None = None, columns: Sequence[str] = STORE_COLUMNS
+) -> None:
     """Write store rows to a new folder, one subfolder per year and month."""
-    w = df.select(*STORE_COLUMNS).write.mode("errorifexists").partitionBy("year", "month")
+    w = df.select(*columns).write.mode("errorifexists").partitionBy("year", "month")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     w.parquet(path)
 
 
-def run_id(store: str, run_at: str) -> str:
-    """Stable id of a run: the same store and stamp give the same id, so a restart finds its state."""
-    return hashlib.sha1(f"{store}\n{run_at}".encode("utf-8")).hexdigest()[:16]
-
-
-def run_folder(store: str, run_at: str) -> str:
-    return f"{store.rstrip('/')}/{RUNS}/{run_id(store, run_at)}"
-
-
-def _marker(spark: SparkSession, run: str) -> list[str] | None:
-    """Lines of a run folder's ready marker: the attempt folder, then the staged months."""
-    marker = f"{run}/{READY}"
-    if not path_exists(spark, marker):
-        return None
-    return [ln.strip() for ln in read_text(spark, marker).splitlines() if ln.strip()]
-
-
-def ready_runs(spark: SparkSession, store: str) -> list[str]:
-    """Folders of runs with a ready marker, oldest first."""
-    fs, _ = hadoop_fs(spark, store)
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{RUNS}/*/{READY}"))
-    marked = sorted((m.getModificationTime(), m.getPath().getParent().toString()) for m in found or [])
-    return [run for _, run in marked]
-
-
-def pending_attempt(spark: SparkSession, store: str, run_at: str) -> str | None:
-    """The staged attempt of an interrupted run that reached its ready marker, if any."""
-    lines = _marker(spark, run_folder(store, run_at))
-    return lines[0] if lines else None
-
-
-def new_attempt(store: str, run_at: str) -> str:
-    return f"{run_folder(store, run_at)}/attempt-{uuid.uuid4().hex[:12]}"
-
-
-def stage(spark: SparkSession, merged: DataFrame, store: str, run_at: str, attempt: str) -> None:
-    """Write the merged months of a run into its attempt folder and mark it ready.
-
-    The marker names the attempt and its months, so a restart can finish the swap
-    and still report every month of the run.
-    """
-    write_partitioned(merged, f"{attempt}/new")
-    months = staged_months(spark, attempt)
-    write_text(spark, f"{attempt}/marker", "\n".join([attempt, *months]))
-    move_path(spark, f"{attempt}/marker", f"{run_folder(store, run_at)}/{READY}")
-
-
-def staged_months(spark: SparkSession, attempt: str) -> list[str]:
-    """Month folders ('year=Y/month=M') staged in an attempt and not yet swapped in."""
-    return partition_dirs(spark, f"{attempt}/new")
-
-
-def swap_month(spark: SparkSession, store: str, attempt: str, part: str) -> None:
-    """Move one staged month into place; the old folder moves aside.  Idempotent."""
-    src = f"{attempt}/new/{part}"
-    if not path_exists(spark, src):
-        return
-    dst = f"{store.rstrip('/')}/{part}"
-    if path_exists(spark, dst):
-        move_path(spark, dst, f"{attempt}/replaced/{part}")
-    move_path(spark, src, dst)
-
-
-def commit(spark: SparkSession, store: str, run_at: str, attempt: str) -> list[str]:
-    """Swap in every staged month of the attempt, then drop the run's folder.  Returns all months of the run."""
-    lines = _marker(spark, run_folder(store, run_at)) or [attempt]
-    parts = staged_months(spark, attempt)
-    for part in parts:
-        swap_month(spark, store, attempt, part)
-    delete_tree(spark, run_folder(store, run_at))
-    return sorted(set(parts) | set(lines[1:]))
-
-
-def finish_other_runs(spark: SparkSession, store: str, run_at: str) -> None:
-    """Put the months of every ready run in place, oldest first, but for the run with this stamp.
-
-    Every writer calls this before it reads the store.  The folders of such runs stay,
-    with the files that were replaced; only their markers change.
-    """
-    own = run_id(store, run_at)
-    for run in ready_runs(spark, store):
-        if run.rstrip("/").endswith(own):
-            continue
-        attempt = _marker(spark, run)[0]
-        for part in staged_months(spark, attempt):
-            swap_month(spark, store, attempt, part)
-        move_path(spark, f"{run}/{READY}", f"{attempt}/{FINISHED}")
-
-
 def write_store(df: DataFrame, store: str) -> None:
     """Write store rows as a fresh partitioned store (the folder must not exist)."""
     write_partitioned(layout_for_write(df), store)
@@ -292,42 +290,55 @@ def month_of(part: str) -> tuple[int | None, int | None]:
     return as_int(y), as_int(m)
 
 
-def compact(spark: SparkSession, store: str, target_bytes: int = 128 * 1024 * 1024, run_at: str | None = None) -> list[str]:
+def month_part(year: int | None, month: int | None) -> str:
+    """The 'year=Y/month=M' folder of a month; null parts have the default partition name."""
+    return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for name, v in (("year", year), ("month", month)))
+
+
+def write_months(rows: DataFrame, store: str, run: str, columns: Sequence[str] = STORE_COLUMNS) -> None:
+    """Write rows, already laid out, as months of a run. They aren't live before the run is committed."""
+    write_partitioned(rows, f"{store.rstrip('/')}/{MONTHS}/run={run}", columns=columns)
+
+
+def loaded_files(spark: SparkSession, store: str) -> DataFrame:
+    """The paths of all files that runs have met which keep count of them."""
+    files = state_of(spark, store).files
+    if not files:
+        return spark.createDataFrame([], "path string")
+    return spark.read.schema("path string").parquet(*(f"{store.rstrip('/')}/{FILES}/run={run}" for run in files))
+
+
+def compact(spark: SparkSession, store: str, target_bytes: int = 128 * 1024 * 1024, run_at: str = "") -> list[str]:
     """Rewrite months held in too many files into files near ``target_bytes``, sorted by Time and Item.
 
     A month needs compaction when it has more data files than its size calls for
-    (size / target, at least one).  Only those months are read (partition pruning)
-    and rewritten; rows never change.  Each month is swapped in whole, so readers
-    never see it missing or doubled after the commit.  Returns the months rewritten.
+    (size / target, at least one).  Only those months are read and rewritten; rows
+    never change.  Returns the months rewritten.
     """
-    stamp = run_at or f"compact-{uuid.uuid4().hex}"
-    finish_other_runs(spark, store, stamp)
-    attempt = pending_attempt(spark, store, stamp)
-    if attempt is None:
-        fs, _ = hadoop_fs(spark, store)
-        jvm = spark.sparkContext._jvm
-        todo: dict[tuple[int | None, int | None], int] = {}
-        for part in partition_dirs(spark, store):
-            folder = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{part}")
-            summary = fs.getContentSummary(folder)
-            files = [st for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")]
-            needed = max(1, -(-int(summary.getLength()) // target_bytes))
-            if len(files) > needed:
-                todo[month_of(part)] = needed
-        if not todo:
-            return []
-        rows = read_store(spark, store).where(month_filter(list(todo)))
-        # Each month's rows are hashed into as many buckets as its size calls for; a bucket
-        # lands in one task, so a month gets at most that many files.  One entry per month.
-        key = month_key(F.col("year"), F.col("month"))
-        per_month = F.create_map(*[F.lit(v) for (y, m), n in todo.items() for v in (month_key_text(y, m), n)])
-        bucket = F.pmod(F.xxhash64("Time", "Item"), F.element_at(per_month, key))
-        laid = (
-            rows.withColumn("_b", bucket)
-            .repartition(sum(todo.values()), "year", "month", "_b")
-            .drop("_b")
-            .sortWithinPartitions("year", "month", "Time", "Item")
-        )
-        attempt = new_attempt(store, stamp)
-        stage(spark, laid, store, stamp, attempt)
-    return commit(spark, store, stamp, attempt)
+    state = state_of(spark, store)
+    fs, _ = hadoop_fs(spark, store)
+    path, root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, store.rstrip("/")
+    todo: dict[str, int] = {}
+    for part, own in state.months.items():
+        folder = path(f"{root}/{MONTHS}/run={own}/{part}" if own else f"{root}/{part}")
+        files = [st for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")]
+        needed = max(1, -(-sum(int(st.getLen()) for st in files) // target_bytes))
+        if len(files) > needed:
+            todo[part] = needed
+    if not todo:
+        return []
+    rows = read_state(spark, store, some_months(state, list(todo)))
+    # Each month's rows are hashed into as many buckets as its size calls for; a bucket
+    # lands in one task, so a month gets at most that many files.  One entry per month.
+    key = month_key(F.col("year"), F.col("month"))
+    per_month = F.create_map(*[F.lit(v) for part, n in todo.items() for v in (month_key_text(*month_of(part)), n)])
+    bucket = F.pmod(F.xxhash64("Time", "Item"), F.element_at(per_month, key))
+    laid = (
+        rows.withColumn("_b", bucket)
+        .repartition(sum(todo.values()), "year", "month", "_b")
+        .drop("_b")
+        .sortWithinPartitions("year", "month", "Time", "Item")
+    )
+    run = new_run(spark, store)
+    write_months(laid, store, run)
+    return commit(spark, store, run, run_at, list(todo))

@@ -10,18 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.values import number_value
 from loglake.operators import store as st
-from loglake.operators.normalize import keep_one, parse_times, with_partitions
+from loglake.operators.normalize import KEY, keep_one, parse_times, with_partitions
 from loglake.operators.reshape import to_readings
 from loglake.operators.upsert import newest_wins, tag_versions
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS, STORE_COLUMNS
 from loglake.sources.exports import export_sources
-from loglake.sources.files import list_files, selection_glob
+from loglake.sources.files import ListedFile, list_files, listed_files, read_files, select_loose_csv, selection_glob
+from loglake.sources.large import large_readings
 
 
 def now_stamp() -> str:
@@ -40,6 +43,7 @@ class LoadOptions:
     drop_last: str = "always"
     keep: str = "first"
     value_type: str = "string"
+    large_bytes: int = 256 * 1024 * 1024  # loose files of a folder over this size are read in parts
 
 
 def arrival_order(descending: bool = False) -> list:
@@ -59,6 +63,12 @@ def export_readings(files: DataFrame, run_at: str, options: LoadOptions = LoadOp
     return to_readings(sources, run_at, options.drop_last)
 
 
+def with_turns(readings: DataFrame, keep: str = "first") -> DataFrame:
+    """All readings as store rows with their ``turn`` among those of one (Time, Item), by arrival; 1 is the one to keep."""
+    order = Window.partitionBy(*KEY).orderBy(*arrival_order(descending=(keep == "last")))
+    return with_partitions(parse_times(readings, strict=True).withColumn("turn", F.row_number().over(order))).select(*STORE_COLUMNS, "turn")
+
+
 def dedup_readings(readings: DataFrame, keep: str = "first", value_type: str = "string") -> DataFrame:
     """Parse time strictly, keep one row per (Time, Item) by arrival, derive year and month."""
     if keep not in ("first", "last"):
@@ -92,44 +102,67 @@ def read_export_batch_from_folder(
 
 
 def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, run_at: str) -> list[str]:
-    """Merge a normalised batch into the store, rewriting only its months.  Returns the months written.
+    """Merge a batch into the store, rewriting only its months.  Returns the months written.
 
-    The batch is materialised once in the run folder so that its months and the
-    merge see the same rows.  A run that was interrupted after staging is finished
-    from its staged files instead of being recomputed, also by a run with another stamp.
+    A normalised batch has one row for each key. A batch with a column ``turn`` may have more: only those of turn 1 are
+    merged, the others are kept for :func:`withdraw_source_file`.
     """
-    st.finish_other_runs(spark, store, run_at)
-    pending = st.pending_attempt(spark, store, run_at)
-    if pending is not None:
-        return st.commit(spark, store, run_at, pending)
-    attempt = stage_merge(spark, batch, store, run_at)
-    if attempt is None:
-        return []
-    return st.commit(spark, store, run_at, attempt)
+    run = stage_merge(spark, batch, store)
+    return st.commit(spark, store, run, run_at, months_brought(spark, store, run), brought=True) if run else []
 
 
-def stage_merge(spark: SparkSession, batch: DataFrame, store: str, run_at: str) -> str | None:
-    """Write the merged months of a batch into a new attempt of the run and mark it ready.
+def months_brought(spark: SparkSession, store: str, run: str) -> list[str]:
+    # Distinct calendar months of the batch: bounded by the calendar, not by the data.
+    return [st.month_part(*row) for row in st.read_versions(spark, store, [run]).select("year", "month").distinct().collect()]
 
-    Returns the attempt folder, or None for an empty batch (nothing is staged).
+
+def stage_merge(spark: SparkSession, batch: DataFrame, store: str) -> str | None:
+    """Write a batch, and the merged months, into the folders of a new run that isn't live yet.
+
+    The batch is written first, so that its months and the merge see the same rows. Returns the run's name, or None for
+    an empty batch.
     """
-    attempt = st.new_attempt(store, run_at)
-    batch_path = f"{attempt}/batch"
-    batch.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(batch_path)
-    saved = spark.read.schema(batch.select(*STORE_COLUMNS).schema).parquet(batch_path)
-    # Distinct calendar months of the batch: bounded by the calendar, not by the data.
-    months = [(r["year"], r["month"]) for r in saved.select("year", "month").distinct().collect()]
+    run = st.new_run(spark, store)
+    turn = F.col("turn").cast("int") if "turn" in batch.columns else F.lit(1)
+    versions = f"{store.rstrip('/')}/{st.VERSIONS}/run={run}"
+    batch.select(*STORE_COLUMNS, turn.alias("turn")).write.mode("errorifexists").parquet(versions)
+    months = months_brought(spark, store, run)
     if not months:
-        # Nothing to merge: drop the attempt folder this call just made.
-        st.delete_tree(spark, attempt)
+        st.delete_tree(spark, versions)  # made above
         return None
-    existing = st.read_store(spark, store)
-    if st.has_data(spark, store):
-        existing = existing.where(st.month_filter(months))
-    versions = st.range_by_key(tag_versions(existing, saved))
-    merged = st.sort_for_write(newest_wins(versions).select(*STORE_COLUMNS))
-    st.stage(spark, merged, store, run_at, attempt)
-    return attempt
+    existing = st.read_state(spark, store, st.some_months(st.state_of(spark, store), months))
+    versions = tag_versions(existing, st.read_versions(spark, store, [run]).where("turn = 1"))
+    merged = st.sort_for_write(newest_wins(st.range_by_key(versions)).select(*STORE_COLUMNS))
+    st.write_months(merged, store, run)
+    return run
+
+
+def withdraw_source_file(spark: SparkSession, store: str, source_file: str, run: int, run_at: str | None = None) -> list[str]:
+    """Take back what a run got from one source file, as if its batch had never held that file's rows.
+
+    ``run`` is the run's number. Its keys fall back to the next row of the same batch, to the version before, or vanish;
+    versions of later runs stay. Only months that hold readings of the file are rewritten. Returns these months.
+    """
+    runs = [st.state_of(spark, store, number) for number in range(run, st.last_number(spark, store) + 1)]
+    if not runs or not runs[0].brought:
+        return []
+    taken = st.read_versions(spark, store, [runs[0].run]).where(F.col("source_file") == source_file)
+    months = [st.month_part(*row) for row in taken.select("year", "month").distinct().collect()]
+    if not months:
+        return []
+    withdrawn = [*runs[-1].withdrawn, [runs[0].run, source_file]]
+    before = st.read_state(spark, store, st.some_months(st.state_of(spark, store, run - 1), months))
+    versions = st.read_versions(spark, store, [state.run for state in runs if state.brought]).where(
+        st.month_filter([st.month_of(month) for month in months])
+    )
+    for own, name in withdrawn:
+        versions = versions.where(~((F.col("run") == own) & F.col("source_file").eqNullSafe(F.lit(name))))
+    # What is left of each run's batch wins within it as before; then the newest version wins, later runs before earlier ones.
+    versions = keep_one(versions, [F.col("turn")], ["Time", "Item", "run"]).select(*STORE_COLUMNS, "run")
+    merged = keep_one(before.withColumn("run", F.lit("")).unionByName(versions), [F.desc("created_at"), F.desc("run")])
+    own = st.new_run(spark, store)
+    st.write_months(st.layout_for_write(merged.select(*STORE_COLUMNS)), store, own)
+    return st.commit(spark, store, own, run_at or now_stamp(), months, withdrawn=withdrawn)
 
 
 def ingest(
@@ -150,16 +183,57 @@ def ingest(
     """
     if isinstance(files, str):
         opts = options or LoadOptions(folder=files)
-        files = list_files(spark, files, selection_glob(opts.patterns))
-    else:
-        opts = options or LoadOptions()
+        found = listed_files(spark, files, selection_glob(opts.patterns))
+        return _load(spark, found, store, run_at or now_stamp(), opts)
+    return _merge(spark, files, store, run_at or now_stamp(), options or LoadOptions())
+
+
+def ingest_new_files(
+    spark: SparkSession, folder: str, store: str, run_at: str | None = None, options: LoadOptions | None = None
+) -> dict:
+    """As :func:`ingest` on a folder, but loading only the files that no earlier run of this kind has met.
+
+    The store keeps count of them by path, in the same step that makes their readings live. Files met before aren't opened,
+    whatever their names; one that no encoding decodes counts as met.
+    """
+    opts = options or LoadOptions(folder=folder)
+    found = {file.path: file for file in listed_files(spark, folder, selection_glob(opts.patterns))}
+    # Spark's own file listings are held by the driver too.
+    names = spark.createDataFrame(pa.table({"path": pa.array(found, pa.string())}))
+    new = [found[row["path"]] for row in names.join(st.loaded_files(spark, store), "path", "left_anti").collect()]
+    return _load(spark, new, store, run_at or now_stamp(), opts, count=True)
+
+
+def _load(
+    spark: SparkSession, found: Sequence[ListedFile], store: str, stamp: str, opts: LoadOptions, count: bool = False
+) -> dict:
+    """Load listed files: archives and small files whole, each in one task, and large files in parts."""
+    small = [file.length <= opts.large_bytes or file.path.endswith(".zip") for file in found]
+    whole = [file for file, is_small in zip(found, small, strict=True) if is_small]
+    names = spark.createDataFrame([(file.path,) for file, is_small in zip(found, small, strict=True) if not is_small], "path string")
+    large = [row["path"] for row in select_loose_csv(names, opts.folder, opts.patterns, opts.recursive).collect()]
+    parts = [readings for path in large if (readings := large_readings(spark, path, stamp, opts.encodings, opts.drop_last)) is not None]
+    return _merge(spark, read_files(spark, whole), store, stamp, opts, parts, [file.path for file in found] if count else None)
+
+
+def _merge(
+    spark: SparkSession, files: DataFrame, store: str, stamp: str, opts: LoadOptions, parts: Sequence[DataFrame] = (),
+    met: Sequence[str] | None = None,
+) -> dict:
     if opts.value_type != "string":
         raise ValueError("the store keeps values as source text; read typed values with read_export_batch")
-    stamp = run_at or now_stamp()
     sources = export_sources(files, opts.folder, opts.patterns, opts.encodings, opts.recursive)
-    readings = to_readings(sources, stamp, opts.drop_last)
-    batch = dedup_readings(readings, opts.keep, opts.value_type)
-    months = merge_into_store(spark, batch, store, stamp)
+    readings = reduce(DataFrame.unionByName, parts, to_readings(sources, stamp, opts.drop_last))
+    run = stage_merge(spark, with_turns(readings, opts.keep), store)
+    more = {"brought": run is not None}
+    if met:
+        run = run or st.new_run(spark, store)
+        spark.createDataFrame(pa.table({"path": pa.array(met, pa.string())})).write.parquet(f"{store.rstrip('/')}/{st.FILES}/run={run}")
+        more["files"] = [*st.state_of(spark, store).files, run]
+    months = []
+    if run:
+        months = st.commit(spark, store, run, stamp, months_brought(spark, store, run) if more["brought"] else [], **more)
     from loglake.plans.exports import summary_of
 
+    batch = dedup_readings(readings, opts.keep, opts.value_type)
     return {"run_at": stamp, "months": months, "summary": summary_of(files, sources, readings, batch, opts)}

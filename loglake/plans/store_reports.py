@@ -8,13 +8,18 @@ the same result sits beside it (``*_SQL``); tests compare the two.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglake.functions.keys import item_parts
 from loglake.functions.times import epoch_seconds, trunc_hour
 from loglake.functions.values import number_value
+from loglake.operators import store as st
 from loglake.operators.series import forward_fill, previous_row, run_ids
 from loglake.sources.tables import read_table
 
@@ -46,6 +51,34 @@ def monthly_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_month_stats(_store(spark, data_dir))
 
 
+STATS_SCHEMA = "Item string, year int, month int, rows bigint, nulls bigint, numeric bigint, min_value double, max_value double, mean_value double"
+
+
+def read_monthly_stats(spark: SparkSession, table: str) -> DataFrame:
+    """The statistics saved by :func:`refresh_monthly_stats`."""
+    return st.read_state(spark, table, st.state_of(spark, table), T.StructType.fromDDL(STATS_SCHEMA))
+
+
+def refresh_monthly_stats(spark: SparkSession, store: str, table: str) -> list[str]:
+    """Bring saved monthly statistics up to date with a store. Returns the months recomputed.
+
+    The table knows which state of the store it shows. Only months that later runs changed are read; all others stay as
+    they are. A table that doesn't exist yet is filled from the whole store.
+    """
+    shown, now = st.state_of(spark, table), st.state_of(spark, store)
+    if shown.number:
+        months = sorted({part for n in range(shown.source + 1, now.number + 1) for part in st.state_of(spark, store, n).changed})
+    else:
+        months = list(now.months)
+    if not months:
+        return []
+    run = st.new_run(spark, table)
+    stats = item_month_stats(st.read_state(spark, store, st.some_months(now, months)))
+    names = T.StructType.fromDDL(STATS_SCHEMA).names
+    st.write_months(stats.repartition("year", "month").sortWithinPartitions("year", "month", "Item"), table, run, names)
+    return st.commit(spark, table, run, now.run_at, months, source=now.number)
+
+
 MONTHLY_ITEM_STATS_SQL = f"""
 SELECT Item, year, month, count(*) AS rows, count(*) FILTER (WHERE Value IS NULL) AS nulls,
        count(num) AS numeric, min(num) AS min_value, max(num) AS max_value, avg(num) AS mean_value
@@ -53,6 +86,17 @@ FROM (SELECT *, {_NUM} AS num FROM store_readings) GROUP BY Item, year, month
 """
 
 
+# ------------------------------------------------------------------ channel_history
+
+
+def history_of(store: DataFrame, items: Sequence[str]) -> DataFrame:
+    """All readings of some channels, compared as exact text.
+
+    The comparison reaches the Parquet scan, which skips every part of a file whose dictionary of channels lacks them all.
+    """
+    return store.where(reduce(or_, (F.col("Item") == item for item in dict.fromkeys(items)), F.lit(False)))
+
+
 # ------------------------------------------------------------------ hourly_resample
 
 

@@ -9,37 +9,99 @@ file contents are never read for files that are not selected.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.text import base_name
-from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS
+from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, FILES_SCHEMA
+from loglake.session import scratch_dir
 
 
-def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every file below ``root`` at any depth, as a file listing.
+@dataclass(frozen=True)
+class ListedFile:
+    path: str
+    length: int
+    modified: int  # milliseconds since 1970
 
-    Local paths lose their ``file:`` scheme so that folder tests compare plain
-    paths.  Spark's file source skips empty files and names starting with '_' or
-    '.', even when they would match a pattern.
-    """
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's file sources skip a file for its name."""
+    return path.rsplit("/", 1)[-1].startswith(("_", "."))
+
+
+def plain_path(path: str) -> str:
+    """Local paths lose their ``file:`` scheme, so that folder tests compare plain paths."""
+    return re.sub("^file:/+", "/", path)
+
+
+def listed_files(spark: SparkSession, root: str, glob: str | None = None) -> list[ListedFile]:
+    """Every file below root at any depth whose name fits, also those whose names start with '_' or '.'. None is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    return df.select(
-        F.regexp_replace("path", r"^file:(?=/)", "").alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    )
+    visible = reader.load(root).select("path", "length", F.unix_millis("modificationTime").alias("modified")).collect()
+    found = [ListedFile(plain_path(row["path"]), row["length"], row["modified"]) for row in visible]
+    return found + _hidden_files(spark, root, glob)
+
+
+def _hidden_files(spark: SparkSession, root: str, glob: str | None) -> list[ListedFile]:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fits = hadoop.GlobFilter(glob or "*")
+    found, level = [], escaped(root.rstrip("/"))
+    while fs.globStatus(hadoop.Path(f"{level}/*")):
+        for status in fs.globStatus(hadoop.Path(f"{level}/[_.]*")):
+            files = fs.listFiles(status.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                if fits.accept(file.getPath()):
+                    found.append(ListedFile(plain_path(file.getPath().toString()), file.getLen(), file.getModificationTime()))
+        level += "/[!_.]*"
+    return found
+
+
+def read_files(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    """Some files as a file listing with their contents; no other file is opened.
+
+    Spark's file source refuses names that start with '_' or '.'. These files, few as a rule, are copied to the session's
+    checkpoint folder under other names and read there.
+    """
+    tables = [spark.createDataFrame([], FILES_SCHEMA)]
+    listing = [F.regexp_replace("path", "^file:/+", "/").alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"]
+    binary = spark.read.format("binaryFile")
+    if visible := [escaped(file.path) for file in files if not is_hidden(file.path)]:
+        tables.append(binary.load(visible).select(*listing))
+    if hidden := [file for file in files if is_hidden(file.path)]:
+        hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+        folder, names = scratch_dir(spark, "hidden_files"), []
+        for i, file in enumerate(hidden):
+            source, copy = hadoop.Path(file.path), hadoop.Path(f"{folder}/{i}")
+            hadoop.FileUtil.copy(source.getFileSystem(conf), source, copy.getFileSystem(conf), copy, False, conf)
+            names.append((str(i), file.path, file.modified))
+        own = spark.createDataFrame(names, "name string, path string, modified bigint")
+        copies = binary.load(folder).select(base_name(F.col("path")).alias("name"), "length", "content")
+        tables.append(copies.join(own, "name").select("path", F.timestamp_millis("modified").alias("modification_time"), "length", "content"))
+    return reduce(DataFrame.unionAll, tables[1:] or tables)
+
+
+def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Every file below ``root`` at any depth, as a file listing with contents."""
+    return read_files(spark, listed_files(spark, root, glob))
 
 
 _GLOB_SPECIAL = set("\\*?[]{},")
 
 
+def escaped(path: str) -> str:
+    """A path in which no character has a meaning in globs."""
+    return "".join("\\" + ch if ch in _GLOB_SPECIAL else ch for ch in path)
+
+
 def selection_glob(patterns: Sequence[str]) -> str:
     """A file-name glob that keeps CSV names holding a pattern, and archives.
 
@@ -47,7 +109,7 @@ def selection_glob(patterns: Sequence[str]) -> str:
     bytes of files the name filter would drop; the exact selection still runs
     afterwards.  Glob metacharacters in patterns are escaped.
     """
-    esc = ["".join("\\" + ch if ch in _GLOB_SPECIAL else ch for ch in p) for p in patterns]
+    esc = [escaped(p) for p in patterns]
     return "{" + ",".join([f"*{p}*.csv" for p in esc] + ["*.zip"]) + "}"
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("export_files", "batch_readings", "store_readings", "orders", "lineitem", "nation", "events")
+TABLES = ("export_files", "batch_readings", "store_readings", "orders", "lineitem", "nation", "events", "sensor_history")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

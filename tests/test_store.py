@@ -3,17 +3,27 @@
 import datetime as dt
 import io
 import os
+import random
+import shutil
 import zipfile
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+from pyspark.sql import types
 
 from loglake.operators import store as st
 from loglake.operators.normalize import sorted_with_position
-from loglake.plans.ingest import LoadOptions, ingest, merge_into_store, read_export_batch, stage_merge
+from loglake.plans.ingest import (
+    LoadOptions, dedup_readings, ingest, ingest_new_files, merge_into_store, read_export_batch, stage_merge, withdraw_source_file,
+)
+from loglake.plans.store_reports import history_of, item_month_stats, read_monthly_stats, refresh_monthly_stats
 from loglake.schema import STORE_SCHEMA
 from loglake.sources.files import list_files
+from loglake.sources.large import large_readings
 
 T = dt.datetime
+T_SCHEMA = types.StructType([*STORE_SCHEMA, types.StructField("turn", types.IntegerType())])
 
 
 def rows(spark, data):
@@ -91,33 +101,113 @@ def test_only_touched_months_are_rewritten(spark, store):
     assert jan and all(after.get(k) == v for k, v in jan.items())
     nulls = {k: v for k, v in before.items() if "HIVE_DEFAULT" in k}
     assert nulls and all(after.get(k) == v for k, v in nulls.items())
-    runs = os.path.join(store, "_runs")
-    assert not os.path.exists(runs) or os.listdir(runs) == []
+    written = {os.path.dirname(k).split("/", 2)[2] for k in after if k.startswith("_months/") and k.endswith(".parquet")}
+    assert written == {"year=2024/month=2"}
 
 
-def test_interrupted_run_is_finished_by_a_restart(spark, store, tmp_path):
+def test_interrupted_run_is_done_again_by_a_restart(spark, store):
     batch = rows(spark, [
         (T(2024, 1, 1, 0, 0, 1), "a", "x", "g.csv", "2024-06-01T00:00:00", 2024, 1),
         (T(2024, 2, 1, 0, 0, 1), "a", "y", "g.csv", "2024-06-01T00:00:00", 2024, 2),
         (T(2024, 3, 1, 0, 0, 1), "a", "z", "g.csv", "2024-06-01T00:00:00", 2024, 3),
     ])
-    uninterrupted = str(tmp_path / "uninterrupted")
-    st.write_store(rows(spark, STORE_ROWS), uninterrupted)
-    merge_into_store(spark, batch, uninterrupted, "run-4")
-    attempt = stage_merge(spark, batch, store, "run-4")
-    months = st.staged_months(spark, attempt)
-    assert len(months) == 3
-    # The first run stops after one month was swapped in.
-    st.swap_month(spark, store, attempt, months[0])
-    assert merge_into_store(spark, batch, store, "run-4") == months
-    assert as_set(st.read_store(spark, store)) == as_set(st.read_store(spark, uninterrupted))
+    before = as_set(st.read_store(spark, store))
+    assert stage_merge(spark, batch, store)  # the first run stops when all its months are written
+    assert as_set(st.read_store(spark, store)) == before
+    other = (T(2024, 2, 1, 0, 0, 30), "b", "5.0", "h.csv", "2024-07-01T00:00:00", 2024, 2)
+    merge_into_store(spark, rows(spark, [other]), store, "run-5")
+    assert len(merge_into_store(spark, batch, store, "run-4")) == 3
+    wanted = {r for r in before if r[:2] not in {(b["Time"], b["Item"]) for b in batch.collect()}} | as_set(batch) | {other}
+    assert as_set(st.read_store(spark, store)) == wanted
+
+
+def test_readers_see_the_store_before_or_after_a_run(spark, store):
+    """Readers that start at each step of two runs and read on after them."""
+    def batch(value):
+        return rows(spark, [(T(2024, m, 1, 0, 0, 1), "a", value, "g.csv", "2024-06-01T00:00:00", 2024, m) for m in (1, 2, 3)])
+
+    states, readers = [as_set(st.read_store(spark, store))], [(0, st.read_store(spark, store))]
+    for value in ("x", "y"):
+        run = stage_merge(spark, batch(value), store)
+        readers.append((len(states) - 1, st.read_store(spark, store)))
+        st.commit(spark, store, run, "s", [])
+        states.append(as_set(st.read_store(spark, store)))
+        readers.append((len(states) - 1, st.read_store(spark, store)))
+    assert [as_set(reader) for _, reader in readers] == [states[i] for i, _ in readers]
+    assert [as_set(st.read_store(spark, store, run=i)) for i in range(3)] == states and len(set(map(frozenset, states))) == 3
+    old = st.unused_folders(spark, store)
+    assert all(os.path.isdir(folder) for folder in old) and {folder[len(store) + 1 :].split("/")[0] for folder in old} == {"year=2024", "_months", "_versions"}
+    for folder in old:
+        shutil.rmtree(folder)
+    assert as_set(st.read_store(spark, store)) == states[-1]
+
+
+def test_two_writers_do_not_replace_each_other(spark, store, monkeypatch):
+    batch = rows(spark, [(T(2024, 1, 1), "b", "1", "g.csv", "s", 2024, 1)])
+    before = st.state_of(spark, store)
+    merge_into_store(spark, batch, store, "s")
+    monkeypatch.setattr(st, "last_number", lambda *_: before.number)
+    with pytest.raises(OSError, match="another run"):
+        merge_into_store(spark, batch, store, "s")
+
+
+def test_withdrawal_equals_a_history_without_the_file(spark, tmp_path):
+    """Three batches with repeated keys, then files taken back from the first two, against batches that never held them."""
+    draw = random.Random(4)
+
+    def deliver(run):
+        found = [(draw.randrange(12), draw.choice("ab"), draw.choice(["f.csv", "g.csv", None]), draw.choice(["s1", "s2"])) for _ in range(30)]
+        return [
+            (T(2024, 1 + t % 3, 1) if t else None, item, f"{run}-{i}", file, stamp, 2024 if t else None, 1 + t % 3 if t else None, i)
+            for i, (t, item, file, stamp) in enumerate(found)
+        ]
+
+    def merge(data, path):
+        batch = spark.createDataFrame(data, T_SCHEMA)
+        turn = F.row_number().over(Window.partitionBy("Time", "Item").orderBy("turn"))
+        merge_into_store(spark, batch.withColumn("turn", turn), path, "s")
+
+    batches = [deliver(run) for run in range(3)]
+    got, want = str(tmp_path / "got"), str(tmp_path / "want")
+    for path in (got, want):
+        st.write_store(rows(spark, [(T(2024, 1, 1), "a", "old", "f.csv", "s1", 2024, 1), (T(2024, 2, 1), "a", "old", "f.csv", "s3", 2024, 2)]), path)
+    for data in batches:
+        merge(data, got)
+    withdraw_source_file(spark, got, "f.csv", run=1)
+    withdraw_source_file(spark, got, "g.csv", run=2)
+    assert withdraw_source_file(spark, got, "never.csv", run=1) == []
+    for data, file in zip(batches, ["f.csv", "g.csv", "-"]):
+        merge([row for row in data if row[3] != file], want)
+    assert as_set(st.read_store(spark, got)) == as_set(st.read_store(spark, want))
+
+
+def test_statistics_follow_the_store(spark, store, tmp_path):
+    table = str(tmp_path / "statistics")
+    assert len(refresh_monthly_stats(spark, store, table)) == 3
+    assert refresh_monthly_stats(spark, store, table) == []
+    merge_into_store(spark, rows(spark, [(T(2024, 2, 2), "b", "7", "g.csv", "s", 2024, 2)]), store, "s")
+    merge_into_store(spark, rows(spark, [(T(2024, 4, 2), "b", "x", "g.csv", "s", 2024, 4)]), store, "s")
+    assert refresh_monthly_stats(spark, store, table) == ["year=2024/month=2", "year=2024/month=4"]
+    assert as_set(read_monthly_stats(spark, table)) == as_set(item_month_stats(st.read_store(spark, store)))
+
+
+def test_channel_history_skips_parts_without_the_channel(spark, tmp_path):
+    path = str(tmp_path / "store")
+    data = [(T(2024, m, 1, 0, i // 60, i % 60), f"{m}-{i % 5}", "1", "f", "s", 2024, m) for m in (1, 2, 3) for i in range(900)]
+    st.write_store(rows(spark, data), path)
+    found = history_of(st.read_store(spark, path), ["2-1", "2-1", "none"])
+    assert len(found.collect()) == 180
+    plan = found._jdf.queryExecution().executedPlan()
+    scans = plan.collectLeaves()
+    read = sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+    assert 180 <= read <= 900  # the other months' rows were never read
 
 
 def test_empty_batch_leaves_store_alone(spark, store):
     before = snapshot(store)
     assert merge_into_store(spark, rows(spark, []), store, "run-5") == []
     assert snapshot(store) == before
-    assert not os.path.exists(st.run_folder(store, "run-5")) or os.listdir(st.run_folder(store, "run-5")) == []
+    assert st.state_of(spark, store).number == 0
 
 
 def test_compaction_keeps_rows(spark, tmp_path):
@@ -125,11 +215,11 @@ def test_compaction_keeps_rows(spark, tmp_path):
     df = rows(spark, [(T(2024, 1 + i % 3, 1 + i % 20, 0, 0, i % 60), f"i{i % 7}", str(i), "f", "2024-05-01T00:00:00", 2024, 1 + i % 3) for i in range(300)]).dropDuplicates(["Time", "Item"])
     st.write_partitioned(st.layout_for_write(df), path, max_records_per_file=10)
     before = as_set(st.read_store(spark, path))
-    n_before = len([f for f in snapshot(path) if f.endswith(".parquet")])
+    n_before = len(st.read_store(spark, path).inputFiles())
     assert len(st.compact(spark, path)) == 3
     assert as_set(st.read_store(spark, path)) == before
     after = snapshot(path)
-    assert len([f for f in after if f.endswith(".parquet")]) <= 3 < n_before
+    assert len(st.read_store(spark, path).inputFiles()) <= 3 < n_before
     # A compact store is left alone.
     assert st.compact(spark, path) == []
     assert snapshot(path) == after
@@ -284,33 +374,59 @@ def test_store_keeps_text_values(spark, tmp_path):
         ingest(spark, str(tmp_path), str(tmp_path / "store"), options=LoadOptions(folder=str(tmp_path), value_type="double"))
 
 
-def other_run(spark, store, stamp):
-    batch = rows(spark, [(T(2024, 2, 1, 0, 0, 30), "b", "5.0", "h.csv", stamp, 2024, 2)])
-    return merge_into_store(spark, batch, store, stamp)
+def test_each_file_of_a_folder_is_loaded_once(spark, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
+    write_inbox(inbox)
+    first = ingest_new_files(spark, inbox, store, "2025-04-01T00:00:00")
+    assert first["months"] == ["year=2025/month=3"]
+    for name in os.listdir(inbox):  # a malformed time, made up for the test: opening one of the files again would fail
+        if name.endswith("USER.csv"):
+            with open(f"{inbox}/{name}", "w") as f:
+                f.write(",1\n,a\n,-\n2025/02/30 00:00:00,1,\n")
+    before = as_set(st.read_store(spark, store))
+    assert ingest_new_files(spark, inbox, store, "2025-04-02T00:00:00")["months"] == []
+    assert st.state_of(spark, store).number == 1
+    for name, second in (("_x_USER.csv", 1), (".y_USER.csv", 2), ("z [1]{a}_USER.csv", 3)):
+        with open(f"{inbox}/{name}", "w") as f:
+            f.write(f",1\n,a\n,-\n2025/05/01 00:00:0{second},{second},\n")
+    assert ingest_new_files(spark, inbox, store, "2025-04-03T00:00:00")["months"] == ["year=2025/month=5"]
+    new = as_set(st.read_store(spark, store)) - before
+    assert {(r[0].second, r[2], r[3]) for r in new} == {(1, "1", "_x_USER.csv"), (2, "2", ".y_USER.csv"), (3, "3", "z [1]{a}_USER.csv")}
 
 
-@pytest.mark.parametrize("swapped", [0, 1, 2, "half"])
-def test_a_run_stopped_anywhere_is_finished_by_one_with_another_stamp(spark, store, swapped):
-    before = as_set(st.read_store(spark, store))
-    new = [
-        (T(2024, 1, 5), "b", "1", "g.csv", "2024-06-01T00:00:00", 2024, 1),
-        (T(2024, 2, 5), "b", "2", "g.csv", "2024-06-01T00:00:00", 2024, 2),
-    ]
-    attempt = stage_merge(spark, rows(spark, new), store, "2024-06-01T00:00:00")
-    wanted = before | set(new)
-    assert as_set(st.read_store(spark, store)) == wanted  # the marker is the switch
-    months = st.staged_months(spark, attempt)
-    for part in months[: 1 if swapped == "half" else swapped]:
-        if swapped == "half":  # stopped between the two moves of a month
-            st.move_path(spark, f"{store}/{part}", f"{attempt}/replaced/{part}")
-        else:
-            st.swap_month(spark, store, attempt, part)
-        assert as_set(st.read_store(spark, store)) == wanted
-    other_run(spark, store, "2024-07-01T00:00:00")
-    wanted = wanted | {(T(2024, 2, 1, 0, 0, 30), "b", "5.0", "h.csv", "2024-07-01T00:00:00", 2024, 2)}
-    assert as_set(st.read_store(spark, store)) == wanted
-    merge_into_store(spark, rows(spark, new), store, "2024-06-01T00:00:00")
-    assert as_set(st.read_store(spark, store)) == wanted
+@pytest.mark.parametrize("encoding,end", [("utf-8-sig", "\n"), ("shift_jis", "\r\n"), ("cp932", "\r\n")])
+def test_a_large_file_is_read_alike_however_it_is_split(spark, tmp_path, encoding, end):
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    name = "温度①" if encoding == "cp932" else "温度"
+    lines = [",1,2,2,3", f",{name},b,b,c", ",-,-,-,-"]
+    for i in range(3000):
+        lines.append(f"2025/3/{1 + i % 28} 0:{i // 60 % 60}:{i % 60},{i},\"x,{i}\",,9" if i % 50 else "")
+    lines[10:10] = lines[:1] + ["2025/3/1 00:00:01,5"]  # a body line like the header, and a short one
+    with open(f"{inbox}/L_USER.csv", "wb") as f:
+        f.write(end.join(lines).encode(encoding))
+    whole = as_set(read_export_batch(list_files(spark, inbox), "s", LoadOptions(folder=inbox)))
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("1k", "7k", "64m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            parts = large_readings(spark, f"{inbox}/L_USER.csv", "s")
+            assert as_set(dedup_readings(parts)) == whole and len(whole) > 5000
+            assert size == "64m" or parts.rdd.getNumPartitions() > 4
+        store = str(tmp_path / "store")
+        ingest(spark, inbox, store, "s", LoadOptions(folder=inbox, large_bytes=1000))
+        assert as_set(st.read_store(spark, store)) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+
+
+def test_a_large_file_in_no_encoding_is_skipped(spark, tmp_path):
+    path = str(tmp_path / "x_USER.csv")
+    with open(path, "wb") as f:
+        f.write(b",1\n,\x81 \n,-\n2025/03/25 00:00:00,1,2\n")
+    assert large_readings(spark, path, "s") is None
+    open(path, "wb").close()
+    assert large_readings(spark, path, "s").count() == 0
 
 
 def test_a_small_merge_writes_few_files(spark, tmp_path):
@@ -322,4 +438,4 @@ def test_a_small_merge_writes_few_files(spark, tmp_path):
         merge_into_store(spark, rows(spark, month), path, "run")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", kept)
-    assert len([f for f in snapshot(path) if f.endswith(".parquet")]) <= 4
+    assert len(st.read_store(spark, path).inputFiles()) <= 4
