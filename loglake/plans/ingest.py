@@ -7,7 +7,7 @@ rewrites only the months the batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
@@ -21,7 +21,7 @@ from loglake.operators import store as st
 from loglake.operators.normalize import KEY, keep_one, parse_times, with_partitions
 from loglake.operators.reshape import to_readings
 from loglake.operators.upsert import newest_wins, tag_versions
-from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS, STORE_COLUMNS
+from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS, FILES_SCHEMA, STORE_COLUMNS
 from loglake.sources.exports import export_sources
 from loglake.sources.files import ListedFile, list_files, listed_files, read_files, select_loose_csv, selection_glob
 from loglake.sources.large import large_readings
@@ -212,18 +212,21 @@ def _load(
     whole = [file for file, is_small in zip(found, small, strict=True) if is_small]
     names = spark.createDataFrame([(file.path,) for file, is_small in zip(found, small, strict=True) if not is_small], "path string")
     large = [row["path"] for row in select_loose_csv(names, opts.folder, opts.patterns, opts.recursive).collect()]
-    parts = [readings for path in large if (readings := large_readings(spark, path, stamp, opts.encodings, opts.drop_last)) is not None]
+    parts = {path: large_readings(spark, path, stamp, opts.encodings, opts.drop_last) for path in large}
     return _merge(spark, read_files(spark, whole), store, stamp, opts, parts, [file.path for file in found] if count else None)
 
 
 def _merge(
-    spark: SparkSession, files: DataFrame, store: str, stamp: str, opts: LoadOptions, parts: Sequence[DataFrame] = (),
-    met: Sequence[str] | None = None,
+    spark: SparkSession, files: DataFrame, store: str, stamp: str, opts: LoadOptions,
+    parts: Mapping[str, DataFrame | None] | None = None, met: Sequence[str] | None = None,
 ) -> dict:
+    """Merge what a listing holds, and the readings of large files (None for one that no encoding decodes)."""
     if opts.value_type != "string":
         raise ValueError("the store keeps values as source text; read typed values with read_export_batch")
     sources = export_sources(files, opts.folder, opts.patterns, opts.encodings, opts.recursive)
-    readings = reduce(DataFrame.unionByName, parts, to_readings(sources, stamp, opts.drop_last))
+    parts = parts or {}
+    decoded = [readings for readings in parts.values() if readings is not None]
+    readings = reduce(DataFrame.unionByName, decoded, to_readings(sources, stamp, opts.drop_last))
     run = stage_merge(spark, with_turns(readings, opts.keep), store)
     more = {"brought": run is not None}
     if met:
@@ -235,5 +238,10 @@ def _merge(
         months = st.commit(spark, store, run, stamp, months_brought(spark, store, run) if more["brought"] else [], **more)
     from loglake.plans.exports import summary_of
 
-    batch = dedup_readings(readings, opts.keep, opts.value_type)
-    return {"run_at": stamp, "months": months, "summary": summary_of(files, sources, readings, batch, opts)}
+    # Rows are counted where they were written, so that no file is decoded for them again.
+    brought = st.read_versions(spark, store, [run]) if more["brought"] else spark.createDataFrame([], "turn int")
+    if parts:
+        files = files.unionByName(spark.createDataFrame([(path, None, None, None) for path in parts], FILES_SCHEMA))
+        large = [("loose", None if part is None else "in parts") for part in parts.values()]
+        sources = sources.select("origin", "encoding").unionByName(spark.createDataFrame(large, "origin string, encoding string"))
+    return {"run_at": stamp, "months": months, "summary": summary_of(files, sources, brought, brought.where("turn = 1"), opts)}

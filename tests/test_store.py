@@ -414,8 +414,12 @@ def test_a_large_file_is_read_alike_however_it_is_split(spark, tmp_path, encodin
             assert as_set(dedup_readings(parts)) == whole and len(whole) > 5000
             assert size == "64m" or parts.rdd.getNumPartitions() > 4
         store = str(tmp_path / "store")
-        ingest(spark, inbox, store, "s", LoadOptions(folder=inbox, large_bytes=1000))
-        assert as_set(st.read_store(spark, store)) == whole
+        counts = {
+            size: {r["metric"]: r["count"] for r in ingest(spark, inbox, f"{store}{size}", "s", LoadOptions(folder=inbox, large_bytes=size))["summary"].collect()}
+            for size in (1000, 10**9)
+        }
+        assert as_set(st.read_store(spark, f"{store}1000")) == whole
+        assert counts[1000] == counts[10**9] and counts[1000]["files_loaded"] == 1 and counts[1000]["rows_kept"] == len(whole)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
 
