@@ -72,3 +72,16 @@ def epoch_seconds(ts: Column | str) -> Column:
     t = _c(ts)
     days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
     return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def date8(text: Column) -> Column:
+    """A valid calendar date from 8 digits 'yyyyMMdd', else null."""
+    ts = F.try_make_timestamp_ntz(
+        F.substr(text, F.lit(1), F.lit(4)).cast("int"),
+        F.substr(text, F.lit(5), F.lit(2)).cast("int"),
+        F.substr(text, F.lit(7), F.lit(2)).cast("int"),
+        F.lit(0),
+        F.lit(0),
+        F.lit(0),
+    )
+    return F.when(text.rlike(r"^\d{8}$"), F.to_date(ts))

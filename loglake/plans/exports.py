@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglake.functions.text import base_name
-from loglake.functions.times import parse_time, time_is_valid
+from loglake.functions.text import base_name, csv_cells
+from loglake.functions.times import date8, time_is_valid
 from loglake.functions.values import INTEGER_PATTERN, NUMBER_PATTERN
 from loglake.operators.headers import header_keys as _header_keys
 from loglake.operators.headers import key_collisions
@@ -20,7 +20,7 @@ from loglake.operators.normalize import parse_times
 from loglake.operators.reshape import READING_COLUMNS, body_time_texts, to_readings, with_layout
 from loglake.plans.ingest import LoadOptions, dedup_readings, export_readings, read_export_batch
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS
-from loglake.sources.archives import archive_counts, archive_entries, member_listing
+from loglake.sources.archives import archive_counts, archive_entries, member_listing, unreadable_archives
 from loglake.sources.exports import export_sources
 from loglake.sources.files import in_folder, matches_any, select_archives, select_loose_csv
 from loglake.sources.tables import read_table
@@ -36,19 +36,6 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files")
 
 
-def _date8(text) -> F.Column:
-    """A valid calendar date from 8 digits 'yyyyMMdd', else null."""
-    ts = F.try_make_timestamp_ntz(
-        F.substr(text, F.lit(1), F.lit(4)).cast("int"),
-        F.substr(text, F.lit(5), F.lit(2)).cast("int"),
-        F.substr(text, F.lit(7), F.lit(2)).cast("int"),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
-    return F.when(text.rlike(r"^\d{8}$"), F.to_date(ts))
-
-
 # ------------------------------------------------------------------ discovery
 
 
@@ -365,7 +352,7 @@ def missing_days(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
     )
     days = loose.unionByName(members).select(
         F.regexp_extract("name", DAY_FILE_PATTERN, 2).alias("logger"),
-        _date8(F.regexp_extract("name", DAY_FILE_PATTERN, 1)).alias("day"),
+        date8(F.regexp_extract("name", DAY_FILE_PATTERN, 1)).alias("day"),
     ).where(F.col("day").isNotNull()).distinct()
     span = days.groupBy("logger").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     # One row per logger and calendar day of its span: bounded by the calendar, not the data.
@@ -383,7 +370,7 @@ def missing_export_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_files(files: DataFrame, folder: str = DEFAULT_FOLDER, min_lag_days: int = 7) -> DataFrame:
     """Loose day files that landed more than ``min_lag_days`` after the day they cover."""
     name = base_name(F.col("path"))
-    day = _date8(F.regexp_extract(name, r"^(\d{8})_", 1))
+    day = date8(F.regexp_extract(name, r"^(\d{8})_", 1))
     landed = F.date_from_unix_date(F.floor(F.unix_micros("modification_time") / F.lit(86_400_000_000)).cast("int"))
     df = files.where(in_folder(F.col("path"), folder) & name.rlike(r"^\d{8}_")).select(
         "path", day.alias("file_day"), landed.alias("landed")
@@ -399,44 +386,39 @@ def late_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ preflight
 
 
-def flag_problem_files(readings: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readings of files that load cleanly, one row per file a load would refuse and why).
+def file_faults(sources: DataFrame) -> DataFrame:
+    """The first fault of each file or archive member that a load would refuse: path, member, source_file, reason, line_no.
 
-    ``readings`` come from a non-failing reshape (an ``error`` column instead of a
-    failure); a file is refused for an encoding no codec decodes, a malformed
-    time, a line longer than its first body line, or header keys that collide.
-    ``first_line`` is the first offending line (null for file-level reasons).
+    ``reason`` is 'encoding' (no encoding fits), 'header' (keys that collide, even without body lines), or the fault of the
+    first faulty body line: 'width' (more fields than the first one has), else 'time' (neither empty nor a valid time).
     """
-    parsed = readings.withColumn("_t", parse_time(F.col("Time")))
-    bad_row = F.col("error").isNotNull() | (F.col("Time").isNotNull() & F.col("_t").isNull())
-    bad_files = (
-        parsed.where(bad_row)
-        .groupBy("path", "member", "source_file")
-        .agg(
-            F.min_by(F.coalesce(F.col("error"), F.lit("malformed time")), F.col("line_no")).alias("reason"),
-            F.min("line_no").alias("first_line"),
-        )
-    )
-    rejected = sources.where(F.col("encoding").isNull()).select(
-        "path", "member", "source_file", F.lit("encoding").alias("reason"), F.lit(None).cast("int").alias("first_line")
-    )
-    # Colliding keys stop a load even where no body line follows.
-    headers = with_layout(sources, strict=False).where(F.col("file_error").isNotNull() & (F.col("data_lines") == 0)).select(
-        "path", "member", "source_file", F.col("file_error").alias("reason"), F.lit(None).cast("int").alias("first_line")
+    file = ["path", "member", "source_file"]
+    whole = F.when(F.col("encoding").isNull(), "encoding").when(F.col("file_error").isNotNull(), "header")
+    laid = with_layout(sources, strict=False, keep_undecoded=True).select(*file, "lines", "width", whole.alias("whole"))
+    lines = laid.select(*file, "width", "whole", F.posexplode_outer("lines").alias("pos", "line"))
+    lines = lines.withColumn("cells", F.when((F.col("pos") >= 3) & (F.col("line") != ""), csv_cells("line")))
+    fault = F.when(F.size("cells") > F.col("width"), "width").when(~time_is_valid(F.nullif(F.get("cells", F.lit(0)), F.lit(""))), "time")
+    fault, line_no = F.coalesce("whole", fault), F.when(F.col("whole").isNull(), F.col("pos") + 1)
+    # Faults are chosen by the aggregation, not by a filter, which would work out the header's keys or a line's cells again.
+    first = F.min(F.when(fault.isNotNull(), F.struct(line_no.alias("line_no"), fault.alias("reason"))))
+    found = lines.groupBy(*file).agg(first.alias("first")).where(F.col("first").isNotNull())
+    return found.select(*file, "first.reason", "first.line_no")
+
+
+def archive_faults(files: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Selected archives that can't be opened, with the columns of :func:`file_faults`."""
+    unread = unreadable_archives(select_archives(files, options.folder, options.recursive))
+    none = F.lit(None)
+    return unread.select(
+        "path", none.cast("string").alias("member"), base_name("path").alias("source_file"), F.lit("archive").alias("reason"),
+        none.cast("int").alias("line_no"),
     )
-    good = parsed.join(
-        bad_files.select("path", "member"),
-        (parsed.path == bad_files.path) & parsed.member.eqNullSafe(bad_files.member),
-        "left_anti",
-    ).drop("error")
-    return good, bad_files.unionByName(rejected).unionByName(headers)
 
 
 def preflight(files: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
-    """Every selected file or member a load would refuse, with the reason and first offending line."""
+    """Every selected file, member or archive that a load would refuse or skip, with the reason and first offending line."""
     sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive)
-    readings = to_readings(sources, RUN_AT, options.drop_last, strict=False)
-    return flag_problem_files(readings, sources)[1]
+    return file_faults(sources).unionByName(archive_faults(files, options)).withColumnRenamed("line_no", "first_line")
 
 
 def preflight_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,6 +125,16 @@ def archive_counts(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(_counts, COUNT_SCHEMA)
 
 
+def _unreadable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.select(["path"]).filter(pa.array([_open(content.as_py()) is None for content in batch.column("content")], pa.bool_()))
+
+
+def unreadable_archives(archives: DataFrame) -> DataFrame:
+    """The paths of archives that can't be opened."""
+    return archives.select("path", "content").mapInArrow(_unreadable, "path string")
+
+
 def _members_fn(patterns: Sequence[str], encodings: Sequence[str]):
     pats, encs = tuple(patterns), tuple(encodings)
     out_schema = pa.schema([

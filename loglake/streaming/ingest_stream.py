@@ -4,8 +4,9 @@ The stream is a file listing (Spark's ``binaryFile`` stream over the landing
 folder, or any stream with the listing columns) in arrival order.  Each
 micro-batch is read exactly as a batch load reads files, then:
 
-- files with a malformed time, an over-long line or colliding keys are written
-  to a quarantine table and not applied;
+- files with a malformed time, an over-long line, colliding keys or no fitting
+  encoding, and archives that can't be opened, are listed in a quarantine table
+  with their first fault and not applied;
 - per (Time, Item) the row from the last file in stream order wins (the first
   line inside that file), and it beats the store;
 - the batch is merged with the staged, month-scoped store commit.
@@ -28,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake.operators import store as st
-from loglake.operators.normalize import keep_one, with_partitions
+from loglake.operators.normalize import keep_one, parse_times, with_partitions
 from loglake.operators.reshape import to_readings
-from loglake.plans.exports import flag_problem_files
+from loglake.plans.exports import archive_faults, file_faults
 from loglake.plans.ingest import LoadOptions, merge_into_store, now_stamp
 from loglake.schema import FILES_SCHEMA, STORE_COLUMNS
 from loglake.sources.exports import export_sources
@@ -80,26 +81,27 @@ def batch_stamp(base: str, batch_id: int) -> str:
 def file_batch(
     files: DataFrame, stamp: str, options: LoadOptions = LoadOptions(), keep: list | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """(store rows to apply, quarantined files) for one micro-batch of listing rows.
+    """(store rows to apply, files set aside with their first fault) for one micro-batch of listing rows.
 
-    The decoded readings are persisted (memory, then disk) because both results
+    The decoded texts are persisted (memory, then disk) because both results
     read them; they are appended to ``keep`` so the caller can release them.
     """
     sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive, with_mtime=True)
-    readings = to_readings(sources, stamp, options.drop_last, strict=False, carry=["modification_time"])
-    readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
+    sources = sources.persist(StorageLevel.MEMORY_AND_DISK)
     if keep is not None:
-        keep.append(readings)
-    good, quarantined = flag_problem_files(readings, sources)
+        keep.append(sources)
+    faults = file_faults(sources)
+    refused = faults.select(F.col("path").alias("_path"), F.col("member").alias("_member"))
+    sound = sources.join(refused, (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member")), "left_anti")
+    readings = to_readings(sound, stamp, options.drop_last, carry=["modification_time"])
     order = [
         F.col("modification_time").desc_nulls_last(),
         F.col("path").desc(),
         F.col("member_no").desc_nulls_last(),
         F.col("line_no").asc(),
     ]
-    kept = keep_one(good.withColumn("Time", F.col("_t")), order)
-    rows = with_partitions(kept).select(*STORE_COLUMNS)
-    return rows, quarantined
+    rows = with_partitions(keep_one(parse_times(readings), order)).select(*STORE_COLUMNS)
+    return rows, faults.unionByName(archive_faults(files, options)).select("path", "member", "reason", "line_no")
 
 
 def apply_batch_fn(
@@ -110,9 +112,8 @@ def apply_batch_fn(
         cached: list[DataFrame] = []
         try:
             rows, quarantined = file_batch(files, stamp, options, cached)
-            quarantined.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-                f"{quarantine}/batch_id={batch_id}"
-            )
+            # A micro-batch that is redone writes its own folder anew, so each file is listed once.
+            quarantined.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
             merge_into_store(spark, rows, store, stamp)
         finally:
             for df in cached:
@@ -121,6 +122,12 @@ def apply_batch_fn(
     return apply
 
 
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The files that an ingest stream set aside: path, member, reason, line_no, and the micro-batch that met them."""
+    schema = "path string, member string, reason string, line_no int, batch bigint"
+    return spark.read.schema(schema).parquet(quarantine)
+
+
 def start_ingest_stream(
     spark: SparkSession,
     files: DataFrame,

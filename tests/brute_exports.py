@@ -38,9 +38,9 @@ def parse_time(text):
         return "bad"
 
 
-def sources(data_dir: str):
+def sources(data_dir: str, table: str = "export_files"):
     """(origin, path, member, member_no, source_file, encoding, text) for every selected file."""
-    t = pq.read_table(f"{data_dir}/export_files.parquet").to_pylist()
+    t = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
     out = []
     for row in t:
         path = row["path"]
@@ -54,6 +54,7 @@ def sources(data_dir: str):
             try:
                 zf = zipfile.ZipFile(io.BytesIO(row["content"]))
             except zipfile.BadZipFile:
+                out.append(("unread", path, None, None, name, None, None))
                 continue
             for no, info in enumerate(zf.infolist(), start=1):
                 if info.filename.endswith(".csv") and any(p in info.filename for p in PATTERNS):
@@ -83,6 +84,26 @@ def cells(line: str):
     return next(csv.reader([line]))
 
 
+def faults(data_dir: str, table: str):
+    """(path, member, reason, line) of each file that a load would refuse, with its first fault."""
+    out = set()
+    for origin, path, member, _, _, enc, text in sources(data_dir, table):
+        if enc is None:
+            out.add((path, member, "archive" if origin == "unread" else "encoding", None))
+            continue
+        keys, _, lines = header_keys(text)
+        if len(set(keys)) < len(keys):
+            out.add((path, member, "header", None))
+            continue
+        body = [(i, cells(ln)) for i, ln in enumerate(lines, 1) if i > 3 and ln != ""]
+        for i, c in body:
+            wide = len(c) > len(body[0][1])
+            if wide or parse_time(c[0] or None) == "bad":
+                out.add((path, member, "width" if wide else "time", i))
+                break
+    return out
+
+
 def readings(data_dir: str, run_at: str, drop_last: str = "always"):
     out = []
     for origin, path, member, member_no, source_file, enc, text in sources(data_dir):

@@ -200,3 +200,10 @@ def test_layout_changes(spark, data_root, scale):
                 want.add((logger, path, prev_path, tuple(sorted(cur - prev)), tuple(sorted(prev - cur))))
     got = {(r[0], r[1], r[2], tuple(r[3]), tuple(r[4])) for r in exports.header_layout_changes(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("table", ["export_files", "export_arrivals"])
+def test_first_faults(spark, data_root, table):
+    d = f"{data_root}/sf0.01"
+    found = exports.preflight(spark.read.parquet(f"{d}/{table}.parquet")).select("path", "member", "reason", "first_line")
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, brute.faults(d, table)))
