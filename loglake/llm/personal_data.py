@@ -2,9 +2,9 @@
 
 What fits the strict forms below is found in any place. These finds are also the seeds of a bootstrapped extraction,
 which learns the contexts in which a corpus writes such data (say, "phone number:") and finds what stands in the same
-contexts in another form. Contexts and the strings found in them make a graph. In each round a context is trusted as far
-as the strings in it are, and a string is trusted as far as its contexts are; known strings are trusted fully. A string
-in no strict form is reported if a context trusted enough leads to it.
+contexts in another form. Contexts and the strings found in them make a graph. In each round a context is trusted if the
+known strings in it are mostly of one kind, and the other strings in trusted contexts become known, of that kind. A string
+in no strict form is reported where it stands in a trusted context.
 """
 
 from __future__ import annotations
@@ -39,9 +39,11 @@ GROUPED = (
     rf"[0-9]++(?:{GAP}[0-9]++(?![_.@%+/#:-]*+[A-Za-z]|[_@%+#:]++[0-9]))++"
 )
 ROUNDS = 3
-#: A context counts if it is met with this many different known strings, and is trusted to this part.
+#: A context is trusted if it is met with this many different known strings of a kind, and they make up this part of all
+#: strings in it. An unknown string speaks neither for nor against the context, so it counts half.
 SEEDS = 5
 TRUST = 0.8
+UNKNOWN = 0.5
 
 NO_SPANS = "array<struct<start:int,stop:int,found:string,before:string>>"
 
@@ -88,7 +90,25 @@ def matches(text: Column, form: str, keep) -> Column:
             F.when(state["match"] & keep(part), F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
         )
 
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+    def in_blocks(parts: Column) -> Column:
+        """Each step copies the spans so far, so they are gathered in blocks: n parts in about sqrt(n) blocks of that size."""
+        size = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        begin = F.struct(*(start[name].alias(name) for name in ("at", "match", "before")), F.array().cast(f"array<{NO_SPANS}>").alias("blocks"))
+
+        def block(state: Column, first: Column) -> Column:
+            own = F.struct(*(state[name].alias(name) for name in ("at", "match", "before")), none.alias("spans"))
+            return F.aggregate(
+                F.slice(parts, first, size), own, step,
+                lambda end: F.struct(
+                    *(end[name].alias(name) for name in ("at", "match", "before")),
+                    F.concat(state["blocks"], F.array(end["spans"])).alias("blocks"),
+                ),
+            )
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts), size), begin, block, lambda state: F.flatten(state["blocks"]))
+
+    # As an argument of the function, parts are worked out once and not for each block.
+    return F.get(F.transform(F.array(parts), in_blocks), F.lit(0))
 
 
 def strict_spans(text: Column) -> dict[str, Column]:
@@ -110,28 +130,26 @@ def written(spans: Column) -> Column:
 def _discovered(mentions: DataFrame) -> DataFrame:
     """Which strings in which contexts are of which kind though not in its form: context, found, kind.
 
-    mentions: context, found, and kind, null where unknown.
+    mentions: context, found, and kind, null where unknown. Each round takes what the last one has discovered for known, so
+    it can lead to further contexts.
     """
-    pairs = saved(mentions.groupBy("context", "found").agg(F.min("kind").alias("kind"), F.count("*").alias("n")), "contexts")
-    # A context is of the kind most of its known strings are of; only contexts with enough of them matter.
-    kinds = pairs.groupBy("context", "kind").agg(F.count("*").alias("seeds"))
-    first = Window.partitionBy("context").orderBy(F.desc("seeds"), "kind")
-    contexts = kinds.where(F.col("kind").isNotNull() & (F.col("seeds") >= SEEDS)).withColumn("place", F.row_number().over(first))
-    contexts = saved(contexts.where("place = 1").select("context", F.col("kind").alias("of")), "known_contexts")
-    graph = saved(pairs.join(contexts, "context"), "context_graph")
-    trusted = graph.select("context", "found", "of", (F.col("kind") == F.col("of")).cast("double").alias("trust"))
-    trusted = trusted.fillna(0.0, "trust")
+    pairs = saved(mentions.groupBy("context", "found").agg(F.min("kind").alias("kind")), "contexts")
+    known = saved(pairs.where("kind is not null").groupBy("found").agg(F.min("kind").alias("of")), "known_strings")
+    pairs = pairs.select("context", "found", F.col("kind").isNull().alias("open"))
     for _ in range(ROUNDS):
-        trust = saved(trusted.groupBy("context").agg(F.avg("trust").alias("context_trust")), "context_trust")
-        strings = graph.join(trust, "context").groupBy("found", "of").agg(
-            F.max("context_trust").alias("best"), F.max(F.col("kind") == F.col("of")).alias("known")
-        )
-        strings = saved(
-            strings.select("found", "of", F.when(F.col("known"), 1.0).when(F.col("best") >= TRUST, F.col("best")).otherwise(0.0).alias("trust")),
-            "string_trust",
+        counts = pairs.join(known, "found", "left").groupBy("context", "of").agg(F.count("*").alias("n"))
+        # At most a row for each kind and one for unknown strings.
+        kinds = counts.groupBy("context").agg(
+            F.sum("n").alias("all"), F.coalesce(F.sum(F.when(F.col("of").isNull(), F.col("n"))), F.lit(0)).alias("unknown"),
+            F.max(F.when(F.col("of").isNotNull(), F.struct("n", (-F.col("of")).alias("of")))).alias("most"),
         )
-        trusted = graph.select("context", "found", "of", "kind").join(strings, ["found", "of"])
-    return trusted.where(F.col("kind").isNull() & (F.col("trust") >= TRUST)).select("context", "found", F.col("of").alias("kind"))
+        trust = (F.col("most.n") + UNKNOWN * F.col("unknown")) / F.col("all")
+        trusted = kinds.where((F.col("most.n") >= SEEDS) & (trust >= TRUST)).select("context", (-F.col("most.of")).alias("kind"))
+        trusted = saved(trusted, "trusted_contexts")
+        found = pairs.where("open").join(trusted, "context")
+        more = found.join(known, "found", "left_anti").groupBy("found").agg(F.min("kind").alias("of"))
+        known = saved(known.unionByName(more), "known_strings")
+    return found.join(known, "found").where("kind = of").select("context", "found", "kind")
 
 
 def personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -284,3 +284,21 @@ def test_empty_tables(spark):
         except Exception as error:
             failed[name] = str(error)[-300:]
     assert not failed
+
+
+def test_contexts_with_many_unknown_numbers(spark):
+    """Numbers made up for the test: 40 in strict form teach a context, 15 national ones stand in it and lead to a second one."""
+    national = [f"030 555 {1000 + 7 * i}" for i in range(15)]
+    texts = [f"my phone number: +49 30 {5550000 + 13 * i}" for i in range(40)]
+    texts += [f"my phone number: {number}" for number in national] + [f"please ring {number}" for number in national]
+    texts += ["please ring 040 777 1234", "order no. 040 777 1234"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal.personal_data(documents).collect()}
+    assert all(len(found[i]) == 1 for i in range(71)) and not found[71]
+    assert found[70][0]["start"] == len("please ring ")
+
+
+def test_text_with_very_many_addresses(spark):
+    text = " ".join(f"name{i}@example.org" for i in range(3000))
+    spans = personal.personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()["strict"]
+    assert [text[s["start"] : s["stop"]] for s in spans] == text.split(" ")
