@@ -102,8 +102,9 @@ def license_notices(
     wanted = wanted.select("license", F.array_distinct("shingles").alias("wanted"), "shingles").where(F.size("wanted") > 0)
     long = F.size("shingles") >= LONG
     looked_up = F.when(long, windows("shingles", WINDOW, 1, BANDS)).otherwise(windows("shingles", 1, 1, 1))
-    index = wanted.select("license", "wanted", F.size("shingles").alias("length"), F.explode(looked_up).alias("window"))
-    index = index.select("license", "wanted", "length", F.explode("window.keys").alias("band")).distinct()
+    # A key says only which template it leads to, so full license texts can be looked up too.
+    index = wanted.select("license", F.explode(looked_up).alias("window")).select("license", F.explode("window.keys").alias("band")).distinct()
+    wanted = wanted.select("license", "wanted", F.size("shingles").alias("length"))
 
     source = with_shingles(documents.select(F.col(key).alias("id"), text), F.col(text)).select("id", "shingles")
     known = [row["band"] for row in index.select("band").distinct().collect()]
@@ -114,7 +115,7 @@ def license_notices(
         "id", "shingles", "window.start", F.explode("window.keys").alias("band")
     )
     around = F.slice("shingles", F.greatest(F.col("start") - F.col("length"), F.lit(0)) + 1, 2 * F.col("length") + WINDOW)
-    found = keyed.join(F.broadcast(index), "band").select(
+    found = keyed.join(F.broadcast(index), "band").join(F.broadcast(wanted), "license").select(
         "id", "license", "start", (F.size(F.array_intersect("wanted", around)) / F.size("wanted")).alias("contained")
     )
     return (

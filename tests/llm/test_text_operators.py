@@ -262,6 +262,18 @@ def test_unchanged_notices_at_any_place(spark):
     assert got == {i for i, _ in rows}
 
 
+def test_template_as_long_as_a_full_license(spark):
+    """A template of 5,600 random words, found whole and with every 50th word changed, but not by its first half."""
+    draw = random.Random(7)
+    words = [f"w{draw.randrange(2000)}" for _ in range(5600)]
+    changed = [f"other{i}" if i % 50 == 0 else word for i, word in enumerate(words)]
+    rows = [(1, " ".join(["before", *words, "after"])), (2, " ".join(changed)), (3, " ".join(words[:2800]))]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = licenses.license_notices(documents, {"long": " ".join(words)}).collect()
+    got = {r["doc_id"]: r["contained"] for r in found}
+    assert set(got) == {1, 2} and got[1] == 1 and 0.88 < got[2] < 0.92
+
+
 def test_empty_tables(spark):
     documents, vectors = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], VECTORS)
     turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
