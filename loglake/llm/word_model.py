@@ -1,14 +1,16 @@
 """Score texts with a hierarchical Pitman-Yor model of the words of a corpus.
 
-The model seats the corpus in Chinese restaurants. One restaurant for each frequent previous word (a context) predicts
-the words that follow it; all of them share one parent restaurant, which also seats the words that follow a rare word.
-A table in a context's restaurant is a customer of the parent, so the parent predicts the words that are met in many
-contexts. Seatings are sampled by Gibbs: each word's customers are seated anew, context by context and then in the
-parent, given everything else; predictive probabilities are averaged over the last samples.
+The model seats the corpus in Chinese restaurants. Each word is predicted by the restaurant of the word before it (its
+context). The start of a text and each word that makes up at least one in ``COMMON`` of the corpus have a restaurant of
+their own; other words share one with those of the same last letter, as endings tell the language and the kind of word.
+All of them share one parent restaurant. A table in a context's restaurant is a customer of the parent, so the parent
+predicts the words that are met in many contexts. Seatings are sampled by Gibbs: each word's customers are seated anew,
+context by context and then in the parent, given everything else; predictive probabilities are averaged over the last
+samples.
 
 Given the totals of the restaurants, what a word does in all of them is independent of other words. So the counts are
-kept in one row for each word, and a sweep needs no shuffle: tasks sample their words with the totals of the last
-pass, and only new totals (two numbers for each of at most 62 contexts) leave them.
+kept in one row for each word, and a sweep needs no shuffle: tasks sample their words with the totals of the last pass,
+and only new totals (two numbers for each of fewer than 4096 contexts) leave them.
 
 Scoring meets each text's words with the model. Words that make up at least one in ``FREQUENT`` of the corpus (so at
 most ``FREQUENT`` of them) are looked up in the tasks that read the texts; only the others are joined, and none of
@@ -26,37 +28,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.tables import lists, saved, signed
-from loglake.llm.words import hash_words, pieces
+from loglake.llm.words import find_words, hash_ranges, pieces, running_hash
 
-#: Previous words with a restaurant of their own, besides the start of a text.
-CONTEXTS = 30
+#: A word that makes up at least one in COMMON of the corpus has a restaurant of its own, so there are at most COMMON.
+COMMON = 3072
 FREQUENT = 1 << 17
 STRENGTH = 1.0
 PASSES = 3
 SWEEPS = 4
-#: The low bits of a word's number say after which context it stands: 0 for none, 1 for the start of a text.
-CONTEXT_BITS = 6
+#: The low bits of a word's number say after which context it stands: 1 for the start of a text, then one for each last
+#: letter, then the common words. 0 is the parent.
+CONTEXT_BITS = 12
 LOW = np.uint64((1 << CONTEXT_BITS) - 1)
+START = 1
+ENDINGS = 128
 #: The number of the token that ends each text.
 END = np.uint64(0)
 HELD = 1 << 21
 
 
-def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of each text, each text closed by END, and where each text starts."""
-    words, starts = hash_words(data, bounds)
-    return np.insert(words & ~LOW, starts[1:], END), starts + np.arange(len(starts))
+def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of each text, each text closed by END, where each text starts, and the context that each word's ending gives.
+
+    An ending is the low seven bits of a word's last byte, with A-Z lowered.
+    """
+    first, stops = find_words(data, bounds)
+    last = data[stops - 1]
+    last = np.where((last >= 65) & (last <= 90), last + 32, last) % ENDINGS + START + 1
+    starts = np.searchsorted(first, bounds)
+    words = hash_ranges(running_hash(data), first, stops) & ~LOW
+    return np.insert(words, starts[1:], END), starts + np.arange(len(starts)), np.insert(last.astype(np.uint64), starts[1:], START)
 
 
-def with_contexts(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Words with the context they stand in. contexts: the numbers of the words that have a restaurant, sorted."""
-    at = np.searchsorted(contexts, words)
-    known = contexts[np.minimum(at, len(contexts) - 1)] == words
-    after = np.where(known, at + 1, 0).astype(np.uint64)
-    return words | np.concatenate(([1], after[:-1])).astype(np.uint64) if len(words) else words
+def with_contexts(words: np.ndarray, endings: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Words with the context they stand in. common: the numbers of the words that have a restaurant, sorted."""
+    after = endings
+    if len(common):
+        at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+        after = np.where(common[at] == words, at + START + 1 + ENDINGS, endings).astype(np.uint64)
+    return words | np.concatenate(([np.uint64(START)], after[:-1])) if len(words) else words
 
 
-def _count(contexts: np.ndarray | None):
+def _count(common: np.ndarray | None):
     """Counts of words, in their contexts if these are given, summed over many texts before they leave the task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +82,8 @@ def _count(contexts: np.ndarray | None):
 
         for batch in batches:
             for _, data, bounds in pieces(batch.column(0)):
-                words, _ = tokens(data, bounds)
-                held.append(words if contexts is None else with_contexts(words, contexts))
+                words, _, endings = tokens(data, bounds)
+                held.append(words if common is None else with_contexts(words, endings, common))
                 if sum(map(len, held)) > HELD:
                     yield flush()
         if held:
@@ -89,7 +102,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = entries >> CONTEXT_BITS
         start = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
         ends = pa.array(np.append(start, len(words)).astype(np.int32))
-        context = pa.array((entries & int(LOW)).astype(np.int8))
+        context = pa.array((entries & int(LOW)).astype(np.int16))
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(words[start] << CONTEXT_BITS),
@@ -148,18 +161,15 @@ def gibbs(totals: Totals, owner: np.ndarray, context: np.ndarray, n: np.ndarray,
     low, high = totals.discounts
     fresh = STRENGTH + np.where(np.arange(size) > 0, low, high) * totals.tables  # weight of a new table
     uniform = np.full(words, fresh[0] / (totals.words + 1))
-    inner = context > 0
-    direct = np.bincount(owner[~inner], n[~inner], words)
-    owner, context, n = owner[inner], context[inner], n[inner]
     tables = np.ones(len(n))
-    gains, parent_gains, sums = np.zeros(len(inner)), np.zeros(words), np.zeros((2, size))
+    gains, parent_gains, sums = np.zeros(len(n)), np.zeros(words), np.zeros((2, size))
     for sweep in range(SWEEPS):
-        guests = direct + np.bincount(owner, tables, words)
+        guests = np.bincount(owner, tables, words)
         parent_tables = seat(guests.astype(np.int64), uniform, high, draw)
         predicted = (guests - high * parent_tables + uniform) / (STRENGTH + totals.customers[0])
         tables = seat(n, fresh[context] * predicted[owner], low, draw)
         if sweep >= SWEEPS // 2:
-            gains[inner] += (n - low * tables) / (STRENGTH + totals.customers[context])
+            gains += (n - low * tables) / (STRENGTH + totals.customers[context])
             parent_gains += (guests - high * parent_tables) / (STRENGTH + totals.customers[0])
             sums += [np.bincount(context, n, size), np.bincount(context, tables, size)]
             sums[:, 0] += guests.sum(), parent_tables.sum()
@@ -198,64 +208,69 @@ class WordModel:
     """A trained model: a table of words, and what holds for all of them."""
 
     words: DataFrame  # word, n, gain, contexts, gains
-    contexts: np.ndarray
+    common: np.ndarray  # words with a restaurant of their own
     shares: list[float]  # of each restaurant's predictions, what is left to its parent
     tokens: int
     size: int
 
 
+def common_words(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The words that make up at least one in COMMON of all, sorted by their numbers, and how many words there are."""
+    counts = texts.mapInArrow(_count(None), "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n"))
+    counts = saved(counts, "word_counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = counts.where((F.col("n") * COMMON >= total) & (F.col("entry") != int(END))).collect()
+    return np.sort(np.array([row["entry"] & (2**64 - 1) for row in rows], np.uint64)), total
+
+
 def train(texts: DataFrame) -> WordModel:
     """Learn from a column of texts."""
-    frequent = texts.mapInArrow(_count(None), "entry bigint, n bigint").where(F.col("entry") != int(END))
-    top = frequent.groupBy("entry").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "entry").limit(CONTEXTS).collect()
-    contexts = np.sort(np.array([END, *(row["entry"] & (2**64 - 1) for row in top)], np.uint64))
-    counts = texts.mapInArrow(_count(contexts), "entry bigint, n bigint")
+    common, total = common_words(texts)
+    counts = texts.mapInArrow(_count(common), "entry bigint, n bigint")
     words = saved(
         counts.repartition(F.shiftright("entry", CONTEXT_BITS))
         .sortWithinPartitions("entry")
-        .mapInArrow(_gather, "word bigint, n bigint, contexts array<tinyint>, counts array<bigint>"),
+        .mapInArrow(_gather, "word bigint, n bigint, contexts array<smallint>, counts array<bigint>"),
         "words",
     )
     count = F.col("count.counts")
     seen = words.select(F.explode(F.arrays_zip("contexts", "counts")).alias("count")).groupBy("count.contexts").agg(
         F.sum(count).alias("n"), F.count("*").alias("words"), F.count_if(count == 1).alias("once"), F.count_if(count == 2).alias("twice")
     ).collect()
-    customers, tables = np.zeros((2, len(contexts) + 1))
+    customers, tables = np.zeros((2, START + 1 + ENDINGS + len(common)))
     for row in seen:
         customers[row["contexts"]], tables[row["contexts"]] = row["n"], row["words"]
-    size = words.count()
-    total = int(customers.sum())
-    customers[0] += tables[1:].sum()
-    tables[0] = size
-    rates = [
-        (sum(r["once"] for r in part) + 1) / (sum(r["once"] + 2 * r["twice"] for r in part) + 2)
-        for part in ([r for r in seen if r["contexts"]], [r for r in seen if not r["contexts"]])
-    ]
+    met = F.size("contexts")
+    size, once, twice = words.agg(F.count("*"), F.count_if(met == 1), F.count_if(met == 2)).first()
+    customers[0], tables[0] = tables.sum(), size
+    # The usual estimate of a discount, from what was met once and twice.
+    pairs = [sum(row[name] for row in seen) for name in ("once", "twice")]
+    rates = [(one + 1) / (one + 2 * two + 2) for one, two in (pairs, (once, twice))]
     totals = Totals(customers, tables, (rates[0], rates[1]), size)
     for _ in range(PASSES - 1):
         sums = words.mapInArrow(_sample(totals, False), "customers array<double>, tables array<double>").toPandas()
         if len(sums):
             new = (np.sum(sums[c].tolist(), axis=0) for c in ("customers", "tables"))
             totals = Totals(*new, totals.discounts, size)
-    schema = "word bigint, n bigint, gain double, contexts array<tinyint>, gains array<double>"
+    schema = "word bigint, n bigint, gain double, contexts array<smallint>, gains array<double>"
     words = saved(words.mapInArrow(_sample(totals, True), schema), "word_model")
-    shares = np.ones(len(contexts) + 1)
+    shares = np.ones(len(totals.customers))
     shares[0] -= words.agg(F.coalesce(F.sum("gain"), F.lit(0.0))).first()[0]
-    pairs = words.select(F.explode(F.arrays_zip("contexts", "gains")).alias("gain")).where("gain.contexts > 0")
+    pairs = words.select(F.explode(F.arrays_zip("contexts", "gains")).alias("gain"))
     for row in pairs.groupBy("gain.contexts").agg(F.sum("gain.gains").alias("gain")).collect():
         shares[row["contexts"]] -= row["gain"]
-    return WordModel(words, contexts, shares.tolist(), total, size)
+    return WordModel(words, common, shares.tolist(), total, size)
 
 
-def _score(contexts: np.ndarray, lookup: dict[str, np.ndarray]):
+def _score(common: np.ndarray, lookup: dict[str, np.ndarray]):
     """Sums over the frequent words of each text, and its other words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = lookup["keys"]
         for batch in batches:
             for first, data, bounds in pieces(batch.column(1)):
-                words, starts = tokens(data, bounds)
-                context = (with_contexts(words, contexts) & LOW).astype(np.int64)
+                words, starts, endings = tokens(data, bounds)
+                context = (with_contexts(words, endings, common) & LOW).astype(np.int64)
                 at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
                 rare = keys[at] != words
                 predicted = lookup["gains"][context, at] + lookup["shares"][context] * lookup["predicted"][at]
@@ -287,12 +302,11 @@ def frequent_words(model: WordModel) -> dict[str, np.ndarray]:
     gains = np.zeros((len(model.shares), len(keys)), np.float32)
     owner = np.repeat(place, contexts.value_lengths().to_numpy())
     gains[contexts.flatten().to_numpy().astype(np.int64), owner] = values.flatten().to_numpy()
-    gains[0] = 0
     n, gain = n[order], gain[order]
     return {
         "keys": keys[order],
         "gains": gains,
-        "shares": np.array([1.0, *model.shares[1:]]),
+        "shares": np.array(model.shares),
         "predicted": gain + model.shares[0] / (model.size + 1),
         "base": np.log10((n + 0.1) / (model.tokens + 0.1 * (model.size + 1))),
     }
@@ -313,10 +327,10 @@ def score_texts(documents: DataFrame, held_out: Column, text: str = "text", key:
     model = train(source.where(~F.col("held_out")).select("text"))
     id_type = source.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, rest array<bigint>"
-    scored = source.select("id", "text", "held_out").mapInArrow(_score(model.contexts, frequent_words(model)), schema)
+    scored = source.select("id", "text", "held_out").mapInArrow(_score(model.common, frequent_words(model)), schema)
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "text_scores")
     rest = scored.select("row", F.explode("rest").alias("entry")).select(
-        "row", F.expr(f"entry & {-1 << CONTEXT_BITS}L").alias("word"), F.expr(f"cast(entry & {int(LOW)} as tinyint)").alias("context")
+        "row", F.expr(f"entry & {-1 << CONTEXT_BITS}L").alias("word"), F.expr(f"cast(entry & {int(LOW)} as smallint)").alias("context")
     )
     rare = model.words.where(F.col("n") * FREQUENT < model.tokens)
     parent = F.coalesce("gain", F.lit(0.0)) + model.shares[0] / (model.size + 1)
@@ -326,7 +340,7 @@ def score_texts(documents: DataFrame, held_out: Column, text: str = "text", key:
     others = rest.join(rare, "word", "left").groupBy("row").agg(
         F.count("n").alias("more_known"),
         F.sum(F.log10(base)).alias("more_base"),
-        F.sum(F.log10(F.when(F.col("context") == 0, parent).otherwise(gain + share * parent))).alias("more_score"),
+        F.sum(F.log10(gain + share * parent)).alias("more_score"),
     )
     return scored.drop("rest").join(others, "row", "left").select(
         F.col("id").alias(key),

@@ -147,15 +147,33 @@ def test_word_model(spark, documents, texts, monkeypatch):
     words = model.words.toPandas()
     parent = words["gain"] + model.shares[0] / (model.size + 1)
     assert parent.sum() + model.shares[0] / (model.size + 1) == pytest.approx(1)
-    for context, share in enumerate(model.shares[1:4], 1):
+    used = {c for cs in words["contexts"] for c in cs}
+    assert len(used) > 20
+    for context in used:
+        share = model.shares[context]
         gains = sum(g for cs, gs in zip(words["contexts"], words["gains"], strict=True) for c, g in zip(cs, gs, strict=True) if c == context)
         assert gains + share == pytest.approx(1)
 
 
-def test_contexts_are_the_commonest_words_of_all_texts(spark):
-    texts = spark.createDataFrame([(f"w{i}", i) for i in range(40) for _ in range(170 - i)], "text string, place int")
-    common = texts.where("place < 30").select("text").mapInArrow(word_model._count(None), "entry bigint, n bigint").collect()
-    assert set(word_model.train(texts.select("text")).contexts.astype(np.int64)) == {r["entry"] for r in common}
+def test_every_common_word_has_a_restaurant(spark, monkeypatch):
+    monkeypatch.setattr(word_model, "COMMON", 100)
+    texts = spark.createDataFrame([(f"w{i}", i) for i in range(60) for _ in range(150 - 2 * i)], "text string, place int")
+    want = {i for i in range(60) if (150 - 2 * i) * 100 >= 2 * sum(150 - 2 * j for j in range(60))}  # an end for each word
+    common = texts.where(F.col("place").isin(want)).select("text").mapInArrow(word_model._count(None), "entry bigint, n bigint").collect()
+    assert 10 < len(want) < 50
+    assert set(word_model.train(texts.select("text")).common.astype(np.int64)) == {r["entry"] for r in common} - {0}
+
+
+def test_words_after_a_rare_word_are_predicted_from_its_ending(spark):
+    """Made-up words: those that end in a are followed by one set of words, those that end in o by another."""
+    draw = random.Random(8)
+    follow = {"a": [f"x{i}" for i in range(20)], "o": [f"y{i}" for i in range(20)]}
+    texts = [" ".join(f"{draw.randrange(10**6)}{end} {draw.choice(follow[end])}" for end in draw.choices("ao", k=50)) for _ in range(200)]
+    probes = ["newa x1", "newa y1", "newo x1", "newo y1"]
+    rows = [(i, text, i < 4) for i, text in enumerate(probes + texts)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, held boolean")
+    score = {r["doc_id"]: r["score"] for r in word_model.score_texts(table, F.col("held")).where("doc_id < 4").collect()}
+    assert score[0] > score[1] + 1 and score[3] > score[2] + 1
 
 
 def test_languages(documents, texts):
