@@ -18,7 +18,7 @@ from loglake.operators.headers import header_keys as _header_keys
 from loglake.operators.headers import key_collisions
 from loglake.operators.normalize import parse_times
 from loglake.operators.reshape import READING_COLUMNS, body_time_texts, to_readings, with_layout
-from loglake.plans.ingest import LoadOptions, dedup_readings, export_readings, read_export_batch
+from loglake.plans.ingest import LoadOptions, export_readings, read_export_batch
 from loglake.schema import DEFAULT_FOLDER, DEFAULT_PATTERNS, ENCODINGS
 from loglake.sources.archives import archive_counts, archive_entries, member_listing, unreadable_archives
 from loglake.sources.exports import export_sources
@@ -244,11 +244,13 @@ SUMMARY_METRICS = [
 def summary_of(
     files: DataFrame,
     sources: DataFrame,
-    readings: DataFrame,
-    batch: DataFrame,
+    keys: DataFrame,
     options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
-    """Counts of one load from its listing, decoded sources, readings and batch; one row per metric."""
+    """Counts of one load, one row per metric, from its listing, its decoded sources and its readings.
+
+    keys holds numbers of readings, ``read`` and ``kept``, that add up to those of the load.
+    """
     spark = files.sparkSession
     archives = select_archives(files, options.folder, options.recursive)
     parts = [
@@ -276,8 +278,9 @@ def summary_of(
             .alias("metric"),
             F.lit(1).alias("n"),
         ),
-        readings.select(F.lit("rows_read").alias("metric"), F.lit(1).alias("n")),
-        batch.select(F.lit("rows_kept").alias("metric"), F.lit(1).alias("n")),
+        keys.agg(F.sum("read").alias("rows_read"), F.sum("kept").alias("rows_kept")).unpivot(
+            [], ["rows_read", "rows_kept"], "metric", "n"
+        ),
     ]
     df = parts[0]
     for p in parts[1:]:
@@ -292,8 +295,9 @@ def summarize_run(files: DataFrame, run_at: str = RUN_AT, options: LoadOptions =
     """Counts of one load, one row per metric, zeros included."""
     sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive)
     readings = to_readings(sources, run_at, options.drop_last)
-    batch = dedup_readings(readings, options.keep, options.value_type)
-    return summary_of(files, sources, readings, batch, options)
+    # One reading is kept for each time and channel, so one pass counts both those read and those kept.
+    keys = parse_times(readings, strict=True).groupBy("Time", "Item").agg(F.count("*").alias("read"), F.lit(1).alias("kept"))
+    return summary_of(files, sources, keys, options)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -240,8 +240,9 @@ def _merge(
 
     # Rows are counted where they were written, so that no file is decoded for them again.
     brought = st.read_versions(spark, store, [run]) if more["brought"] else spark.createDataFrame([], "turn int")
+    keys = brought.select(F.lit(1).alias("read"), (F.col("turn") == 1).cast("int").alias("kept"))
     if parts:
         files = files.unionByName(spark.createDataFrame([(path, None, None, None) for path in parts], FILES_SCHEMA))
         large = [("loose", None if part is None else "in parts") for part in parts.values()]
         sources = sources.select("origin", "encoding").unionByName(spark.createDataFrame(large, "origin string, encoding string"))
-    return {"run_at": stamp, "months": months, "summary": summary_of(files, sources, brought, brought.where("turn = 1"), opts)}
+    return {"run_at": stamp, "months": months, "summary": summary_of(files, sources, keys, opts)}
