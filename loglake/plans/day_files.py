@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import item_parts
 from loglake.operators import store as st
 from loglake.session import scratch_dir
+from loglake.sources.placed import place_files
 from loglake.sources.tables import read_table
 
 
+# The name of the file for readings whose source file has an empty name.
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _field(value: Column) -> Column:
     """A value as a field of a line: empty if null, in quotes if it holds a comma, a quote or a line break."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -59,18 +62,19 @@ def day_file_lines(readings: DataFrame) -> DataFrame:
 def write_day_files(readings: DataFrame, folder: str) -> DataFrame:
     """Write each source file of some readings as a UTF-8 file of that name in ``folder``. Returns their lines.
 
-    Each file is written by one task, line by line. A file that is already there fails the run.
+    Each file is written by one task, line by line, and under its own name. A file that is already there fails the run.
     """
     spark = readings.sparkSession
     lines = day_file_lines(readings).checkpoint()
-    parts = f"{folder.rstrip('/')}/_parts"
+    name = F.when(F.col("source_file") == "", UNNAMED).otherwise(F.replace("source_file", F.lit("/"), F.lit("%2F")))
+    fs, path = st.hadoop_fs(spark, folder)
+    if fs.exists(path) and (there := [status.getPath().getName() for status in fs.listStatus(path)]):
+        found = spark.createDataFrame([(own,) for own in there], "name string")
+        taken = lines.select(name.alias("name")).join(found, "name", "left_semi").first()
+        if taken:
+            raise OSError(f"{folder} already holds {taken['name']}")
     laid = lines.repartition("source_file").sortWithinPartitions("source_file", "line_no")
-    laid.select("source_file", F.col("line").alias("value")).write.partitionBy("source_file").text(parts)
-    fs, _ = st.hadoop_fs(spark, parts)
-    for part in fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parts}/source_file=*/part-*")) or []:
-        name = unquote(part.getPath().getParent().getName().removeprefix("source_file=")).replace("/", "%2F")
-        st.move_path(spark, part.getPath().toString(), f"{folder.rstrip('/')}/{name}")
-    st.delete_tree(spark, parts)  # made above
+    place_files(laid.select(name.alias("name"), F.concat("line", F.lit("\n")).cast("binary").alias("content")), folder)
     return lines
 
 
