@@ -20,6 +20,20 @@ def listing(spark, texts):
     return spark.createDataFrame([(f"/landing/inbox/{name}", T(2025, 1, 1), len(text), text) for name, text in texts.items()], FILES_SCHEMA)
 
 
+def test_files_of_one_row_group_go_to_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "files")
+    texts = {f"{i:03d}_USER.csv": (",1\n,a\n,-\n" + f"2025/01/01 00:00:{i % 60:02d},{i},\n" * 400).encode() for i in range(200)}
+    listing(spark, texts).coalesce(1).write.option("compression", "none").parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        files = spark.read.parquet(path)
+        assert files.rdd.getNumPartitions() >= 8
+        tasks = spread(files).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(tasks) > 8 and sum(row["count"] for row in tasks) == 200
+
+
 def test_placed_files_hold_their_bytes(spark, tmp_path):
     texts = {"a/1.csv": b"\x82\xa0\r\n", "a/_2.csv": b"", ".3.csv": b"x" * 70000, "4.zip": b"PK\x00"}
     place_files(spark.createDataFrame(list(texts.items()), "name string, content binary"), f"file:{tmp_path}/new")
