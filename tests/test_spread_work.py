@@ -34,6 +34,19 @@ def test_files_of_one_row_group_go_to_many_tasks(spark, tmp_path):
     assert len(tasks) > 8 and sum(row["count"] for row in tasks) == 200
 
 
+def test_conflicts_are_found_without_multiplying_readings(spark):
+    head = b",1,2\n,a,b\n,-,-\n"
+    files = listing(spark, {
+        "1_USER.csv": head + b"2025/01/01 00:00:00,5,6,\n,7,,\n", "2_USER.csv": head + b"2025/1/1 0:0:0,5,,\n,8,,\n", "3_USER.csv": head + b"2025/01/02 00:00:00,5,6,\n",
+    })
+    report = exports.cross_file_report(files)
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    a, b, day = "1<|>a<|>-", "2<|>b<|>-", T(2025, 1, 1)
+    assert {tuple(row) for row in report.collect()} == {
+        (day, a, 2, 1, "1_USER.csv", False), (day, b, 2, 2, "1_USER.csv", False), (None, a, 2, 2, "1_USER.csv", False), (None, b, 2, 1, "1_USER.csv", False),
+    }
+
+
 def test_placed_files_hold_their_bytes(spark, tmp_path):
     texts = {"a/1.csv": b"\x82\xa0\r\n", "a/_2.csv": b"", ".3.csv": b"x" * 70000, "4.zip": b"PK\x00"}
     place_files(spark.createDataFrame(list(texts.items()), "name string, content binary"), f"file:{tmp_path}/new")
