@@ -47,6 +47,18 @@ def test_conflicts_are_found_without_multiplying_readings(spark):
     }
 
 
+def test_a_withdrawal_deals_readings_out_once(spark, tmp_path, monkeypatch):
+    store, plans = str(tmp_path / "store"), []
+    old, new = (T(2025, 1, 1), "a", "1", "old.csv", "s1", 2025, 1), (T(2025, 1, 1), "a", "2", "new.csv", "s2", 2025, 1)
+    st.write_store(spark.createDataFrame([old], STORE_SCHEMA), store)
+    merge_into_store(spark, spark.createDataFrame([new], STORE_SCHEMA), store, "s2")
+    write = st.write_months
+    monkeypatch.setattr(st, "write_months", lambda rows, *rest: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, *rest)))
+    withdraw_source_file(spark, store, "new.csv", run=1)
+    assert plans[0].count("Exchange ") == 1
+    assert [tuple(row) for row in st.read_store(spark, store).collect()] == [old]
+
+
 def test_placed_files_hold_their_bytes(spark, tmp_path):
     texts = {"a/1.csv": b"\x82\xa0\r\n", "a/_2.csv": b"", ".3.csv": b"x" * 70000, "4.zip": b"PK\x00"}
     place_files(spark.createDataFrame(list(texts.items()), "name string, content binary"), f"file:{tmp_path}/new")
