@@ -34,6 +34,11 @@ def test_files_of_one_row_group_go_to_many_tasks(spark, tmp_path):
     assert len(tasks) > 8 and sum(row["count"] for row in tasks) == 200
 
 
+def test_tasks_grow_with_the_bytes_of_files(spark):
+    files = spark.createDataFrame([(f"/landing/inbox/{i}_USER.csv", None, 8 << 20, b"") for i in range(40)], FILES_SCHEMA)
+    assert spread(files.coalesce(1)).rdd.getNumPartitions() == 40
+
+
 def test_conflicts_are_found_without_multiplying_readings(spark):
     head = b",1,2\n,a,b\n,-,-\n"
     files = listing(spark, {
