@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglake.operators import store as st
 from loglake.plans import exports
 from loglake.plans.day_files import write_day_files
-from loglake.plans.ingest import merge_into_store, withdraw_source_file
+from loglake.plans.ingest import merge_into_store, read_export_batch, withdraw_source_file
 from loglake.schema import FILES_SCHEMA, STORE_SCHEMA
 from loglake.sources.exports import spread
 from loglake.sources.placed import place_files
@@ -39,6 +39,12 @@ def test_tasks_grow_with_the_bytes_of_files(spark):
     assert spread(files.coalesce(1)).rdd.getNumPartitions() == 40
 
 
+def test_a_batch_moves_lines_and_not_readings(spark):
+    rows = read_export_batch(listing(spark, {"1_USER.csv": b",1\n,a\n,-\n2025/01/01 00:00:00,5,\n2025/1/1 0:0:0,6,\n"}), "s")
+    assert "hashpartitioning(Time#" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in rows.collect()] == [(T(2025, 1, 1), "1<|>a<|>-", "5", "1_USER.csv", "s", 2025, 1)]
+
+
 def test_conflicts_are_found_without_multiplying_readings(spark):
     head = b",1,2\n,a,b\n,-,-\n"
     files = listing(spark, {
