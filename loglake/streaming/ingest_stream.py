@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake.operators import store as st
-from loglake.operators.normalize import keep_one, parse_times, with_partitions
-from loglake.operators.reshape import to_readings
+from loglake.operators.normalize import keep_one, with_partitions
+from loglake.operators.reshape import dated_readings
 from loglake.plans.exports import archive_faults, file_faults
 from loglake.plans.ingest import LoadOptions, merge_into_store, now_stamp
 from loglake.schema import FILES_SCHEMA, STORE_COLUMNS
-from loglake.sources.exports import export_sources
+from loglake.sources.exports import export_sources, tasks_for
 
 STAMP_FORMAT = "%Y-%m-%dT%H:%M:%S.%f"
 
@@ -83,24 +83,25 @@ def file_batch(
 ) -> tuple[DataFrame, DataFrame]:
     """(store rows to apply, files set aside with their first fault) for one micro-batch of listing rows.
 
-    The decoded texts are persisted (memory, then disk) because both results
-    read them; they are appended to ``keep`` so the caller can release them.
+    The decoded texts and the faults are persisted (memory, then disk) because both
+    results read them; they are appended to ``keep`` so the caller can release them.
     """
     sources = export_sources(files, options.folder, options.patterns, options.encodings, options.recursive, with_mtime=True)
     sources = sources.persist(StorageLevel.MEMORY_AND_DISK)
+    faults = file_faults(sources).persist(StorageLevel.MEMORY_AND_DISK)
     if keep is not None:
-        keep.append(sources)
-    faults = file_faults(sources)
+        keep += [sources, faults]
     refused = faults.select(F.col("path").alias("_path"), F.col("member").alias("_member"))
-    sound = sources.join(refused, (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member")), "left_anti")
-    readings = to_readings(sound, stamp, options.drop_last, carry=["modification_time"])
+    # At most one short row per file, so that no text has to move for the join.
+    sound = sources.join(F.broadcast(refused), (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member")), "left_anti")
+    readings = dated_readings(sound, stamp, tasks_for(files), options.drop_last, carry=["modification_time"])
     order = [
         F.col("modification_time").desc_nulls_last(),
         F.col("path").desc(),
         F.col("member_no").desc_nulls_last(),
         F.col("line_no").asc(),
     ]
-    rows = with_partitions(keep_one(parse_times(readings), order)).select(*STORE_COLUMNS)
+    rows = with_partitions(keep_one(readings, order)).select(*STORE_COLUMNS)
     return rows, faults.unionByName(archive_faults(files, options)).select("path", "member", "reason", "line_no")
 
 

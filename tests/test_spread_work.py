@@ -12,6 +12,7 @@ from loglake.plans.ingest import merge_into_store, read_export_batch, withdraw_s
 from loglake.schema import FILES_SCHEMA, STORE_SCHEMA
 from loglake.sources.exports import spread
 from loglake.sources.placed import place_files
+from loglake.streaming.ingest_stream import file_batch
 
 T = dt.datetime
 
@@ -45,6 +46,15 @@ def test_a_batch_moves_lines_and_not_readings(spark):
     assert [tuple(row) for row in rows.collect()] == [(T(2025, 1, 1), "1<|>a<|>-", "5", "1_USER.csv", "s", 2025, 1)]
 
 
+def test_a_micro_batch_moves_lines_and_not_readings(spark):
+    body, kept = b",1\n,a\n,-\n2025/01/01 00:00:00,%d,\n", []
+    rows, faults = file_batch(listing(spark, {"1_USER.csv": body % 5, "2_USER.csv": body % 6, "3_USER.csv": body % 7 + b"no time,1,\n"}), "s", keep=kept)
+    assert "hashpartitioning(Time#" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [row["Value"] for row in rows.collect()] == ["6"] and [row["reason"] for row in faults.collect()] == ["time"]
+    for table in kept:
+        table.unpersist()
+
+
 def test_conflicts_are_found_without_multiplying_readings(spark):
     head = b",1,2\n,a,b\n,-,-\n"
     files = listing(spark, {
