@@ -13,6 +13,7 @@ from loglake.schema import FILES_SCHEMA, STORE_SCHEMA
 from loglake.sources.exports import spread
 from loglake.sources.placed import place_files
 from loglake.streaming.ingest_stream import file_batch
+from loglake.streaming.sinks import use_rocksdb_state
 
 T = dt.datetime
 
@@ -55,6 +56,15 @@ def test_a_micro_batch_moves_lines_and_not_readings(spark):
         table.unpersist()
 
 
+def test_streaming_state_is_saved_by_its_changes(spark):
+    session, key = spark.newSession(), "spark.sql.streaming.stateStore.rocksdb."
+    session.conf.set(f"{key}trackTotalNumberOfRows", "true")
+    use_rocksdb_state(session)
+    assert session.conf.get(f"{key}changelogCheckpointing.enabled") == session.conf.get(f"{key}trackTotalNumberOfRows") == "true"
+    use_rocksdb_state(other := spark.newSession())
+    assert other.conf.get(f"{key}trackTotalNumberOfRows") == "false"
+
+
 def test_conflicts_are_found_without_multiplying_readings(spark):
     head = b",1,2\n,a,b\n,-,-\n"
     files = listing(spark, {
