@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglake.operators import store as st
 from loglake.plans import exports
 from loglake.plans.day_files import write_day_files
-from loglake.plans.ingest import merge_into_store, read_export_batch, withdraw_source_file
+from loglake.plans.ingest import ingest_new_files, merge_into_store, read_export_batch, withdraw_source_file
 from loglake.schema import FILES_SCHEMA, STORE_SCHEMA
 from loglake.sources.exports import spread
 from loglake.sources.placed import place_files
@@ -56,6 +56,12 @@ def test_a_micro_batch_moves_lines_and_not_readings(spark):
         table.unpersist()
 
 
+def test_a_folder_may_be_named_with_its_scheme(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1_USER.csv").write_text(",1\n,a\n,-\n2025/01/01 00:00:00,5,\n")
+    assert ingest_new_files(spark, f"file://{tmp_path}/inbox", f"file://{tmp_path}/store")["months"] == ["year=2025/month=1"]
+
+
 def test_streaming_state_is_saved_by_its_changes(spark):
     session, key = spark.newSession(), "spark.sql.streaming.stateStore.rocksdb."
     session.conf.set(f"{key}trackTotalNumberOfRows", "true")
