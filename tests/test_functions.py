@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import header_keys_expr, item_parts
-from loglake.functions.text import csv_cells, strip_ws
+from loglake.functions.text import csv_cells, first_cell, strip_ws
 from loglake.functions.times import parse_time, require_time, time_is_valid
 from loglake.functions.values import number_value
 from loglake.sources.decode import decode_bytes
@@ -83,6 +83,12 @@ def test_csv_cells(spark, line, want):
     assert one(spark, csv_cells, line) == want == next(csv.reader([line])) or line == ""
 
 
+@pytest.mark.parametrize("line", ["", ",", "a", "a,b", 'a"b,"c,d"', '"a,b",c', '"a""b"c,d', '"a,b', ' "a,b"', None])
+def test_first_cell_is_that_of_the_whole_line(spark, line):
+    cells = one(spark, csv_cells, line)
+    assert one(spark, first_cell, line) == (cells and cells[0])
+
+
 def test_a_line_of_many_quoted_cells_loads(spark):
     assert one(spark, csv_cells, ",".join(['"a,""b"""'] * 10_000)) == ['a,"b"'] * 10_000
 
