@@ -89,6 +89,11 @@ def test_first_cell_is_that_of_the_whole_line(spark, line):
     assert one(spark, first_cell, line) == (cells and cells[0])
 
 
+def test_a_time_text_is_parsed_once(spark):
+    rows = spark.createDataFrame([("2025/01/01 00:00:00",)], "t string").select(require_time("t").alias("r"))
+    assert rows._jdf.queryExecution().analyzed().toString().count("RLIKE") == 1
+
+
 def test_a_line_of_many_quoted_cells_loads(spark):
     assert one(spark, csv_cells, ",".join(['"a,""b"""'] * 10_000)) == ['a,"b"'] * 10_000
 
